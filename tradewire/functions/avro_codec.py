@@ -1,0 +1,304 @@
+"""Binary Avro datums (no container header, no registry id) for one schema.
+
+The encoder and decoder are compiled once per task from a writer schema and
+then applied per record inside Arrow-batched Spark tasks (see
+``tradewire.sources.avro``). Decoding is strict: a datum must be exactly one
+value of the schema, with every byte consumed.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+from collections.abc import Callable
+from typing import Any
+
+_DOUBLE = struct.Struct("<d")
+_FLOAT = struct.Struct("<f")
+_MIN_LONG, _MAX_LONG = -(1 << 63), (1 << 63) - 1
+
+
+class AvroDecodeError(ValueError):
+    """The bytes are not exactly one datum of the schema."""
+
+
+def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
+    """Zig-zag variable-length long; at most ten bytes."""
+    n = 0
+    shift = 0
+    while True:
+        if pos >= len(buf):
+            raise AvroDecodeError("truncated varint")
+        b = buf[pos]
+        pos += 1
+        n |= (b & 0x7F) << shift
+        if not b & 0x80:
+            break
+        shift += 7
+        if shift > 63:
+            raise AvroDecodeError("varint longer than ten bytes")
+    if n >> 64:
+        raise AvroDecodeError("varint beyond 64 bits")
+    return (n >> 1) ^ -(n & 1), pos
+
+
+def _write_long(out: bytearray, n: int) -> None:
+    if not _MIN_LONG <= n <= _MAX_LONG:
+        raise ValueError("long out of range")
+    n = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    while n > 0x7F:
+        out.append((n & 0x7F) | 0x80)
+        n >>= 7
+    out.append(n)
+
+
+def _take(buf: bytes, pos: int, size: int) -> tuple[bytes, int]:
+    end = pos + size
+    if size < 0 or end > len(buf):
+        raise AvroDecodeError("truncated payload")
+    return buf[pos:end], end
+
+
+def _named(schema: Any, names: dict[str, Any]) -> Any:
+    if isinstance(schema, str) and schema in names:
+        return names[schema]
+    return schema
+
+
+def _register(schema: Any, names: dict[str, Any]) -> None:
+    if isinstance(schema, dict) and schema.get("type") in ("record", "enum", "fixed"):
+        names[schema["name"]] = schema
+        ns = schema.get("namespace")
+        if ns:
+            names[f"{ns}.{schema['name']}"] = schema
+
+
+Reader = Callable[[bytes, int], tuple[Any, int]]
+Writer = Callable[[bytearray, Any], None]
+
+
+def compile_reader(schema: Any, names: dict[str, Any] | None = None) -> Reader:
+    """Build a function ``(buf, pos) -> (value, new_pos)`` for ``schema``."""
+    names = {} if names is None else names
+    schema = _named(schema, names)
+    if isinstance(schema, list):
+        branches = [compile_reader(s, names) for s in schema]
+
+        def read_union(buf, pos):
+            idx, pos = _read_long(buf, pos)
+            if not 0 <= idx < len(branches):
+                raise AvroDecodeError("union branch out of range")
+            return branches[idx](buf, pos)
+        return read_union
+    kind = schema["type"] if isinstance(schema, dict) else schema
+    if isinstance(kind, (dict, list)):
+        return compile_reader(kind, names)
+    if kind == "null":
+        return lambda buf, pos: (None, pos)
+    if kind == "boolean":
+        def read_boolean(buf, pos):
+            raw, pos = _take(buf, pos, 1)
+            if raw[0] > 1:
+                raise AvroDecodeError("bad boolean")
+            return raw[0] == 1, pos
+        return read_boolean
+    if kind in ("int", "long"):
+        return _read_long
+    if kind in ("float", "double"):
+        codec = _FLOAT if kind == "float" else _DOUBLE
+
+        def read_real(buf, pos):
+            raw, pos = _take(buf, pos, codec.size)
+            return codec.unpack(raw)[0], pos
+        return read_real
+    if kind in ("bytes", "string"):
+        as_text = kind == "string"
+
+        def read_bytes(buf, pos):
+            size, pos = _read_long(buf, pos)
+            raw, pos = _take(buf, pos, size)
+            if as_text:
+                try:
+                    return raw.decode("utf-8"), pos
+                except UnicodeDecodeError as err:
+                    raise AvroDecodeError("bad utf-8") from err
+            return raw, pos
+        return read_bytes
+    if kind == "fixed":
+        _register(schema, names)
+        size = schema["size"]
+        return lambda buf, pos: _take(buf, pos, size)
+    if kind == "enum":
+        _register(schema, names)
+        symbols = schema["symbols"]
+
+        def read_enum(buf, pos):
+            idx, pos = _read_long(buf, pos)
+            if not 0 <= idx < len(symbols):
+                raise AvroDecodeError("enum index out of range")
+            return symbols[idx], pos
+        return read_enum
+    if kind in ("array", "map"):
+        item = compile_reader(schema["items" if kind == "array" else "values"], names)
+        is_map = kind == "map"
+
+        def read_blocks(buf, pos):
+            items: list[Any] = []
+            while True:
+                count, pos = _read_long(buf, pos)
+                if count == 0:
+                    break
+                if count < 0:
+                    count = -count
+                    _, pos = _read_long(buf, pos)  # block size in bytes
+                for _ in range(count):
+                    if is_map:
+                        size, pos = _read_long(buf, pos)
+                        key, pos = _take(buf, pos, size)
+                        value, pos = item(buf, pos)
+                        items.append((key.decode("utf-8"), value))
+                    else:
+                        value, pos = item(buf, pos)
+                        items.append(value)
+            return (dict(items) if is_map else items), pos
+        return read_blocks
+    if kind == "record":
+        _register(schema, names)
+        fields = [(f["name"], compile_reader(f["type"], names)) for f in schema["fields"]]
+
+        def read_record(buf, pos):
+            out = {}
+            for name, read in fields:
+                out[name], pos = read(buf, pos)
+            return out, pos
+        return read_record
+    raise ValueError(f"unsupported Avro type {kind!r}")
+
+
+def _matches(schema: Any, value: Any, names: dict[str, Any]) -> bool:
+    schema = _named(schema, names)
+    kind = schema["type"] if isinstance(schema, dict) else schema
+    if isinstance(kind, (dict, list)):
+        return _matches(kind, value, names)
+    if isinstance(schema, list):
+        return any(_matches(s, value, names) for s in schema)
+    return {
+        "null": lambda v: v is None,
+        "boolean": lambda v: isinstance(v, bool),
+        "int": lambda v: isinstance(v, int) and not isinstance(v, bool),
+        "long": lambda v: isinstance(v, int) and not isinstance(v, bool),
+        "float": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
+        "double": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
+        "bytes": lambda v: isinstance(v, (bytes, bytearray)),
+        "fixed": lambda v: isinstance(v, (bytes, bytearray)),
+        "string": lambda v: isinstance(v, str),
+        "enum": lambda v: isinstance(v, str),
+        "array": lambda v: isinstance(v, (list, tuple)),
+        "map": lambda v: isinstance(v, dict),
+        "record": lambda v: isinstance(v, dict),
+    }[kind](value)
+
+
+def compile_writer(schema: Any, names: dict[str, Any] | None = None) -> Writer:
+    """Build a function ``(out, value)`` appending the datum of ``value``.
+
+    Non-empty arrays and maps are written as one block; unions take the first
+    branch the value fits.
+    """
+    names = {} if names is None else names
+    schema = _named(schema, names)
+    if isinstance(schema, list):
+        branches = [(s, compile_writer(s, names)) for s in schema]
+
+        def write_union(out, value):
+            for idx, (branch, write) in enumerate(branches):
+                if _matches(branch, value, names):
+                    _write_long(out, idx)
+                    write(out, value)
+                    return
+            raise ValueError("value fits no union branch")
+        return write_union
+    kind = schema["type"] if isinstance(schema, dict) else schema
+    if isinstance(kind, (dict, list)):
+        return compile_writer(kind, names)
+    if kind == "null":
+        return lambda out, value: None
+    if kind == "boolean":
+        return lambda out, value: out.append(1 if value else 0)
+    if kind in ("int", "long"):
+        return lambda out, value: _write_long(out, int(value))
+    if kind in ("float", "double"):
+        codec = _FLOAT if kind == "float" else _DOUBLE
+        return lambda out, value: out.extend(codec.pack(float(value)))
+    if kind in ("bytes", "string"):
+        def write_bytes(out, value):
+            raw = value.encode("utf-8") if isinstance(value, str) else bytes(value)
+            _write_long(out, len(raw))
+            out.extend(raw)
+        return write_bytes
+    if kind == "fixed":
+        _register(schema, names)
+        return lambda out, value: out.extend(value)
+    if kind == "enum":
+        _register(schema, names)
+        index = {s: i for i, s in enumerate(schema["symbols"])}
+        return lambda out, value: _write_long(out, index[value])
+    if kind in ("array", "map"):
+        item = compile_writer(schema["items" if kind == "array" else "values"], names)
+        is_map = kind == "map"
+
+        def write_blocks(out, value):
+            if value:
+                _write_long(out, len(value))
+                if is_map:
+                    for key, val in value.items():
+                        raw = key.encode("utf-8")
+                        _write_long(out, len(raw))
+                        out.extend(raw)
+                        item(out, val)
+                else:
+                    for val in value:
+                        item(out, val)
+            out.append(0)
+        return write_blocks
+    if kind == "record":
+        _register(schema, names)
+        fields = [(f["name"], compile_writer(f["type"], names)) for f in schema["fields"]]
+
+        def write_record(out, value):
+            for name, write in fields:
+                write(out, value.get(name))
+        return write_record
+    raise ValueError(f"unsupported Avro type {kind!r}")
+
+
+class DatumCodec:
+    """Strict decoder and encoder of bare datums for one writer schema."""
+
+    def __init__(self, schema_json: str):
+        self.schema = json.loads(schema_json)
+        self._read = compile_reader(self.schema)
+        self._write = compile_writer(self.schema)
+
+    def decode(self, datum: bytes) -> Any:
+        """Decode exactly one datum; raise AvroDecodeError otherwise."""
+        try:
+            value, end = self._read(datum, 0)
+        except (IndexError, struct.error, UnicodeDecodeError) as err:
+            raise AvroDecodeError(str(err)) from err
+        if end != len(datum):
+            raise AvroDecodeError("trailing bytes after the datum")
+        return value
+
+    def try_decode(self, datum: bytes | None) -> Any:
+        if datum is None:
+            return None
+        try:
+            return self.decode(datum)
+        except AvroDecodeError:
+            return None
+
+    def encode(self, value: Any) -> bytes:
+        out = bytearray()
+        self._write(out, value)
+        return bytes(out)
