@@ -91,7 +91,7 @@ def decode_payloads(records: DataFrame, keep: list[str], value_col: str = "value
                          for name in field_names])
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return records.select(*keep, value_col).mapInArrow(decode_batches, out_schema)
+    return records.select(*dict.fromkeys(keep + [value_col])).mapInArrow(decode_batches, out_schema)
 
 
 def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value",
