@@ -18,3 +18,23 @@ def ticker_validation(spark: SparkSession, root: str) -> DataFrame:
     """Whether each requested term is exactly a listed symbol."""
     return symbols.validate_terms(read_table(spark, root, "ticker_requests"),
                                   read_table(spark, root, "symbol_directory"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+SYMBOL_SEARCH_SQL = """
+WITH q AS (
+    SELECT request_id, term, lower(regexp_replace(term, '^\\s+|\\s+$', '', 'g')) AS needle
+    FROM ticker_requests),
+d AS (SELECT DISTINCT symbol, description FROM symbol_directory)
+SELECT DISTINCT q.request_id, q.term, d.symbol
+FROM q JOIN d
+  ON length(q.needle) > 0
+ AND (contains(lower(d.symbol), q.needle) OR coalesce(contains(lower(d.description), q.needle), false))
+"""
+
+TICKER_VALIDATION_SQL = """
+SELECT request_id, term,
+       EXISTS (SELECT 1 FROM symbol_directory d WHERE d.symbol = r.term) AS valid
+FROM ticker_requests r
+"""

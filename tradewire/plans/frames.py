@@ -38,3 +38,48 @@ def envelopes(spark: SparkSession, root: str) -> DataFrame:
 def avg_notional_from_frames(spark: SparkSession, root: str) -> DataFrame:
     """Mean price*volume per symbol over the trades of accepted frames."""
     return averages.avg_notional_by_symbol(frame_trades(_frames(spark, root)))
+
+
+# Reference SQL (DuckDB dialect) over ``feed_frames`` registered as a view.
+# JSON value types decide acceptance: numbers for p and v, a string s, an
+# integer t within 64 bits, and c absent, null or a list of strings and nulls.
+
+_TRADE_OK = """(
+    json_type(e) = 'OBJECT'
+    AND coalesce(json_type(e, '$.p') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+    AND coalesce(json_type(e, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+    AND coalesce(json_type(e, '$.s') = 'VARCHAR', false)
+    AND coalesce(json_type(e, '$.t') = 'BIGINT'
+                 OR (json_type(e, '$.t') = 'UBIGINT'
+                     AND TRY_CAST(json_extract_string(e, '$.t') AS BIGINT) IS NOT NULL), false)
+    AND (json_type(e, '$.c') IS NULL OR json_type(e, '$.c') = 'NULL'
+         OR (json_type(e, '$.c') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(
+                     CAST(json_extract(e, '$.c[*]') AS JSON[]),
+                     lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true))))"""
+
+_CHECKED_FRAMES = f"""
+    SELECT frame_id, received_at, body,
+        CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+             WHEN coalesce(json_type(body, '$.data'), '') <> 'ARRAY' THEN 'no_data'
+             WHEN coalesce(json_type(body, '$.type'), '') <> 'VARCHAR' THEN 'no_type'
+             WHEN NOT coalesce(list_bool_and(list_transform(
+                      CAST(json_extract(body, '$.data[*]') AS JSON[]), lambda e: {_TRADE_OK})), true)
+                  THEN 'bad_trade'
+        END AS reason
+    FROM (SELECT frame_id, any_value(received_at) AS received_at, any_value(body) AS body
+          FROM feed_frames GROUP BY frame_id)
+"""
+
+REJECTED_FRAMES_SQL = f"""
+SELECT frame_id, reason, received_at FROM ({_CHECKED_FRAMES}) WHERE reason IS NOT NULL
+"""
+
+AVG_NOTIONAL_FROM_FRAMES_SQL = f"""
+WITH trades AS (
+    SELECT json_extract_string(e, '$.s') AS symbol,
+           CAST(json_extract(e, '$.p') AS DOUBLE) * CAST(json_extract(e, '$.v') AS DOUBLE) AS notional
+    FROM (SELECT unnest(CAST(json_extract(body, '$.data[*]') AS JSON[])) AS e
+          FROM ({_CHECKED_FRAMES}) WHERE reason IS NULL))
+SELECT symbol, avg(notional) AS price_volume_multiply FROM trades GROUP BY symbol
+"""

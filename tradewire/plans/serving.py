@@ -74,3 +74,81 @@ def symbol_averages(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL
 def latest_averages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each symbol's k newest history rows."""
     return serving.averages_latest(_history(spark, root), k)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+# Each states independently what the job above of the same subject returns.
+
+_RESOLVED_WRITES = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, trade_timestamp
+            ORDER BY batch_id DESC, "partition" DESC, "offset" DESC, pos DESC) AS rn
+        FROM trade_writes) WHERE rn = 1
+"""
+
+TRADES_TABLE_SQL = f"""
+SELECT uuid, symbol, trade_conditions, price, volume, trade_timestamp, ingest_timestamp
+FROM ({_RESOLVED_WRITES})
+"""
+
+TRADES_BY_SOURCE_SQL = """
+SELECT uuid, symbol, trade_conditions, price, volume, trade_timestamp, ingest_timestamp,
+       "partition", "offset", pos
+FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset", pos
+                                   ORDER BY batch_id DESC) AS rn
+      FROM trade_writes) WHERE rn = 1
+"""
+
+KEY_COLLISIONS_SQL = f"""
+WITH counted AS (
+    SELECT symbol, trade_timestamp,
+           count(DISTINCT ("partition", "offset", pos)) AS writes
+    FROM trade_writes GROUP BY symbol, trade_timestamp HAVING count(DISTINCT ("partition", "offset", pos)) >= 2)
+SELECT c.symbol, c.trade_timestamp, c.writes, c.writes - 1 AS lost, r.uuid AS kept_uuid
+FROM counted c JOIN ({_RESOLVED_WRITES}) r USING (symbol, trade_timestamp)
+"""
+
+TIME_SLICE_SQL = f"""
+SELECT uuid, symbol, trade_conditions, price, volume, trade_timestamp, ingest_timestamp
+FROM ({_RESOLVED_WRITES})
+WHERE symbol = 'ORBIX:ZQNUSDT'
+  AND trade_timestamp >= TIMESTAMPTZ '2024-06-05 00:00:00+00'
+  AND trade_timestamp < TIMESTAMPTZ '2024-06-06 00:00:00+00'
+"""
+
+LATEST_TRADES_SQL = f"""
+SELECT symbol, CAST(rnk AS INTEGER) AS rank, uuid, trade_timestamp, price, volume, trade_conditions
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_timestamp DESC) AS rnk
+      FROM ({_RESOLVED_WRITES}))
+WHERE rnk <= 10
+"""
+
+_UUID_PATTERN = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+
+TRADE_LOOKUPS_SQL = f"""
+SELECT l.lookup_id, l.uuid, r.symbol IS NOT NULL AS found, r.symbol, r.price, r.volume, r.trade_timestamp
+FROM uuid_lookups l
+LEFT JOIN ({_RESOLVED_WRITES}) r
+  ON regexp_full_match(l.uuid, '{_UUID_PATTERN}') AND lower(l.uuid) = lower(r.uuid)
+"""
+
+AVERAGE_LOOKUPS_SQL = f"""
+SELECT l.lookup_id, l.uuid, h.symbol IS NOT NULL AS found, h.symbol, h.price_volume_multiply,
+       h.ingest_timestamp
+FROM uuid_lookups l
+LEFT JOIN (SELECT DISTINCT uuid, symbol, price_volume_multiply, ingest_timestamp FROM avg_history) h
+  ON regexp_full_match(l.uuid, '{_UUID_PATTERN}') AND lower(l.uuid) = lower(h.uuid)
+"""
+
+SYMBOL_AVERAGES_SQL = """
+SELECT DISTINCT uuid, symbol, price_volume_multiply, ingest_timestamp
+FROM avg_history WHERE symbol = 'ORBIX:ZQNUSDT'
+"""
+
+LATEST_AVERAGES_SQL = """
+SELECT symbol, CAST(rnk AS INTEGER) AS rank, uuid, price_volume_multiply, ingest_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ingest_timestamp DESC, uuid) AS rnk
+      FROM (SELECT DISTINCT uuid, symbol, price_volume_multiply, ingest_timestamp FROM avg_history))
+WHERE rnk <= 10
+"""

@@ -143,3 +143,22 @@ def validated_subscription(spark: SparkSession, root: str) -> DataFrame:
     wanted = symbols.subscription(read_table(spark, root, "ticker_requests"),
                                   read_table(spark, root, "symbol_directory"))
     return _trades(spark, root).join(wanted, "symbol", "left_semi").select(*TRADE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the jobs that need no payload decoding.
+
+PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM (SELECT topic, "partition", "offset", "timestamp", value FROM trade_log
+      UNION ALL
+      SELECT topic, "partition", "offset", "timestamp", value FROM counter_log)
+GROUP BY topic, "partition"
+"""
+
+RESUME_READ_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM trade_log
+"""
