@@ -96,3 +96,20 @@ def previous_in_group(df: DataFrame, group: str, order: list[Column | str], valu
             .withColumn(name, F.when(F.row_number().over(within) == 1, F.col("_carry"))
                         .otherwise(F.lag(value).over(within)))
             .drop("_chunk", "_idx", "_carry"))
+
+
+def number_rows_within(df: DataFrame, group: str, order: list[Column | str], name: str,
+                       chunks: int | None = None) -> DataFrame:
+    """Add ``name``: 0-based position of each row within its ``group`` in ``order``.
+
+    A group larger than a chunk spans several chunks; each piece starts after
+    the rows of the group's earlier pieces.
+    """
+    ck = range_chunks(df, [group, *order], chunks)
+    sizes = ck.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(group, "_chunk").orderBy("_idx")
+    return (ck.join(F.broadcast(starts), [group, "_chunk"])
+            .withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
+            .drop("_chunk", "_idx", "_start"))

@@ -1,0 +1,36 @@
+"""Batch-versioned Parquet tables written from ``foreachBatch``.
+
+Each micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
+so Spark's at-least-once retry of a batch replaces that batch's rows instead of
+adding them again. Readers see the folders as one table partitioned by
+``batch_id``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def batch_folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/batch_id={int(batch_id)}"
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Replace batch ``batch_id`` of ``table`` with ``df``."""
+    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType,
+                 before: int | None = None) -> DataFrame:
+    """All rows of ``table`` with their ``batch_id`` (empty when nothing was
+    written yet); only batches below ``before`` when given."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    try:
+        rows = spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
+    except Exception as err:  # no batch folder yet
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        rows = spark.createDataFrame([], full)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
