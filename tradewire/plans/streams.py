@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewire.functions.columns import json_integer
+from tradewire.plans.frames import _CHECKED_FRAMES
 from tradewire.session import scratch_path
 from tradewire.sources.publish import write_topic_files
 from tradewire.sources.tables import read_table
@@ -177,3 +178,52 @@ def feed_to_trades_table(spark: SparkSession, root: str, partitions: int = 5) ->
     run_to_end(trade_jobs.load_trades_table(records, f"{run}/table", f"{run}/quarantine",
                                             f"{run}/load-checkpoint", DRAIN))
     return trade_jobs.read_trades_table(spark, f"{run}/table").select(*TABLE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the drained outputs that plain SQL can state.
+
+_JSON_COUNTERS = """
+    SELECT "partition", "offset", "timestamp", CAST(json(decode(value)) AS VARCHAR) AS js
+    FROM counter_log WHERE value IS NOT NULL AND json_valid(decode(value))
+"""
+
+COUNTER_RELAY_SQL = f"""
+SELECT row_number() OVER (ORDER BY "timestamp", "partition", "offset") - 1 AS "offset",
+       encode(js) AS value, "partition" AS src_partition, "offset" AS src_offset
+FROM ({_JSON_COUNTERS})
+"""
+
+_INTEGER_COUNTERS = """
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN regexp_full_match(decode(value), '[ \\t\\n\\r]*-?(0|[1-9][0-9]*)[ \\t\\n\\r]*')
+                THEN TRY_CAST(trim(decode(value), ' \\t\\n\\r') AS BIGINT) END AS value
+    FROM counter_log
+"""
+
+COUNTER_ARCHIVE_SQL = f"""
+SELECT "partition", "offset", "timestamp", value FROM ({_INTEGER_COUNTERS}) WHERE value IS NOT NULL
+"""
+
+COUNTER_RELAY_ARCHIVE_SQL = f"""
+WITH relayed AS (
+    SELECT row_number() OVER (ORDER BY "timestamp", "partition", "offset") - 1 AS end_offset,
+           js, "partition", "offset"
+    FROM ({_JSON_COUNTERS}))
+SELECT end_offset, CAST(js AS BIGINT) AS value, "partition" AS src_partition, "offset" AS src_offset
+FROM relayed WHERE regexp_full_match(js, '-?(0|[1-9][0-9]*)') AND TRY_CAST(js AS BIGINT) IS NOT NULL
+"""
+
+FRAMES_STREAM_INGEST_SQL = f"""
+WITH accepted AS (
+    SELECT frame_id, json_extract_string(body, '$.type') AS type,
+           CAST(json_extract(body, '$.data[*]') AS JSON[]) AS elems
+    FROM ({_CHECKED_FRAMES}) WHERE reason IS NULL),
+flat AS (
+    SELECT frame_id, type, unnest(elems) AS e, unnest(range(len(elems))) AS pos FROM accepted)
+SELECT frame_id, CAST(pos AS INTEGER) AS pos, type, json_extract_string(e, '$.s') AS symbol,
+       CAST(json_extract(e, '$.p') AS DOUBLE) AS price, CAST(json_extract(e, '$.v') AS DOUBLE) AS volume,
+       make_timestamptz(CAST(json_extract(e, '$.t') AS BIGINT) * 1000) AS trade_timestamp,
+       CASE WHEN json_type(e, '$.c') = 'ARRAY' THEN CAST(json(json_extract(e, '$.c')) AS VARCHAR) END
+           AS trade_conditions
+FROM flat
+"""
