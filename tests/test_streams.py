@@ -1,8 +1,8 @@
 """Streaming jobs: drained outputs against reference SQL, restarts from a
 checkpoint, and hand-worked multi-batch cases."""
 
-import json
 import math
+import os
 import tempfile
 
 import pyarrow as pa
@@ -88,7 +88,14 @@ def _write_counter_files(folder, batches):
             "timestamp": pa.array([(T0 + (o * 10 + p) * 1000) * 1000 for p, o, _ in rows],
                                   pa.timestamp("us", tz="UTC")),
         })
-        pq.write_table(table, f"{folder}/batch-{i:03d}.parquet")
+        _write_in_order(table, f"{folder}/batch-{i:03d}.parquet", i)
+
+
+def _write_in_order(table, path, i):
+    """Write a batch file whose modification time orders it after earlier batches
+    (the file source takes files oldest first)."""
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
 
 
 def test_ordered_relay_hand_case_across_batches(spark):
@@ -133,10 +140,9 @@ def test_relay_resumes_from_checkpoint_without_loss_or_repeats(spark):
     q = counter_jobs.relay_counters(records, f"{run}/end", f"{run}/q", f"{run}/ck", DRAIN)
     q.awaitTermination()
     # More data lands after the stop; the restarted query picks up only the new file.
-    pq.write_table(pq.read_table(f"{folder}/batch-000.parquet").slice(0, 0), f"{folder}/empty.parquet")
     more = tempfile.mkdtemp(prefix="relay-more-")
     _write_counter_files(more, [[(1, 2, "5"), (2, 2, "17.5")]])
-    pq.write_table(pq.read_table(f"{more}/batch-000.parquet"), f"{folder}/batch-900.parquet")
+    _write_in_order(pq.read_table(f"{more}/batch-000.parquet"), f"{folder}/batch-900.parquet", 90)
     q = counter_jobs.relay_counters(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
                                     f"{run}/end", f"{run}/q", f"{run}/ck", DRAIN)
     q.awaitTermination()
@@ -167,7 +173,7 @@ def _write_trade_files(folder, batches):
             "timestamp": pa.array([(T0 + i * 1000) * 1000] * n, pa.timestamp("us", tz="UTC")),
         })
         offset += n
-        pq.write_table(table, f"{folder}/batch-{i:03d}.parquet")
+        _write_in_order(table, f"{folder}/batch-{i:03d}.parquet", i)
 
 
 FOUR_BATCHES = [

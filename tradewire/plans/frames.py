@@ -17,12 +17,12 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
 def frame_trades(landed: DataFrame) -> DataFrame:
     """One row per trade of an accepted frame; a frame landed twice counts once.
 
-    Copies are removed on (frame_id, pos) after flattening, which shuffles the
-    narrow trade rows instead of whole JSON bodies.
+    Rejected frames carry no ``data`` and so explode to nothing. Copies are
+    identical rows, removed with a hash distinct after flattening, which
+    shuffles narrow trade rows instead of whole JSON bodies.
     """
-    accepted = frames.accepted_envelopes(landed, dedupe=False)
-    return (flatten_envelopes(accepted, keep=["frame_id", "type"])
-            .dropDuplicates(["frame_id", "pos"]))
+    checked = frames.check_frames(landed)
+    return flatten_envelopes(checked, keep=["frame_id", "type"]).distinct()
 
 
 def rejected_frames(spark: SparkSession, root: str) -> DataFrame:

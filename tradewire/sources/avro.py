@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradewire.functions.avro_codec import AvroDecodeError, DatumCodec
+from tradewire.operators.partitioning import spread
 from tradewire.schemas import TRADE_ENVELOPE_AVSC
 
 _PRIMITIVES = {
@@ -91,7 +92,8 @@ def decode_payloads(records: DataFrame, keep: list[str], value_col: str = "value
                          for name in field_names])
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return records.select(*dict.fromkeys(keep + [value_col])).mapInArrow(decode_batches, out_schema)
+    columns = records.select(*dict.fromkeys(keep + [value_col]))
+    return spread(columns).mapInArrow(decode_batches, out_schema)
 
 
 def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value",
@@ -115,4 +117,5 @@ def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value",
             arrays = [batch.column(c) for c in keep] + [pa.array(values, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return rows.select(*dict.fromkeys(keep + field_names)).mapInArrow(encode_batches, out_schema)
+    columns = rows.select(*dict.fromkeys(keep + field_names))
+    return spread(columns).mapInArrow(encode_batches, out_schema)

@@ -70,21 +70,30 @@ def _trade_struct(e: Column) -> Column:
 
 def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
     """All frame columns plus ``reason`` (NULL when accepted) and, for accepted
-    frames, the typed envelope as ``data`` and ``type``."""
+    frames, the typed envelope as ``data`` and ``type``.
+
+    Each body is parsed once and each trade element is checked and typed in
+    one pass; the three projections keep Catalyst from repeating the work.
+    """
     parsed = frames.withColumn("_v", F.try_parse_json(F.col(body_col)))
     v = F.col("_v")
-    elements = _as_array(v, "$.data")
-    reason = (F.when(_as_object(v).isNull(), F.lit("malformed"))
-              .when(elements.isNull(), F.lit("no_data"))
-              .when(~_is_kind(_field(v, "type"), "STRING"), F.lit("no_type"))
-              .when(~F.forall(elements, _trade_ok), F.lit("bad_trade")))
-    checked = parsed.withColumn("reason", reason)
+    staged = parsed.withColumn("_is_object", _as_object(v).isNotNull()) \
+        .withColumn("_elements", _as_array(v, "$.data")) \
+        .withColumn("_type_ok", _is_kind(_field(v, "type"), "STRING"))
+    checked = staged.withColumn(
+        "_trades", F.transform("_elements", lambda e: F.struct(_trade_ok(e).alias("ok"),
+                                                              _trade_struct(e).alias("trade"))))
+    reason = (F.when(~F.col("_is_object"), F.lit("malformed"))
+              .when(F.col("_elements").isNull(), F.lit("no_data"))
+              .when(~F.col("_type_ok"), F.lit("no_type"))
+              .when(~F.forall("_trades", lambda x: x["ok"]), F.lit("bad_trade")))
+    with_reason = checked.withColumn("reason", reason)
     accepted = F.col("reason").isNull()
-    return (checked
-            .withColumn("data", F.when(accepted, F.transform(_as_array(v, "$.data"), _trade_struct))
+    return (with_reason
+            .withColumn("data", F.when(accepted, F.transform("_trades", lambda x: x["trade"]))
                         .cast(ENVELOPE["data"].dataType))
             .withColumn("type", F.when(accepted, F.variant_get(v, "$.type", "string")))
-            .drop("_v"))
+            .drop("_v", "_is_object", "_elements", "_type_ok", "_trades"))
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
@@ -97,9 +106,13 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 def accepted_envelopes(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     """frame_id, received_at, data and type of every accepted frame.
 
-    ``dedupe`` keeps one row per frame_id (a frame landed twice is the same
-    row twice).
+    Accepted frames are kept by a generator rather than a filter: a filter on
+    ``reason`` would be pushed below earlier projections with the whole
+    validation inlined, evaluating it twice. ``dedupe`` keeps one row per
+    frame_id (a frame landed twice is the same row twice).
     """
-    rows = (check_frames(frames).where(F.col("reason").isNull())
-            .select("frame_id", "received_at", "data", "type"))
+    checked = check_frames(frames)
+    kept = F.when(F.col("reason").isNull(),
+                  F.array(F.struct("frame_id", "received_at", "data", "type")))
+    rows = checked.select(F.inline(kept))
     return rows.dropDuplicates(["frame_id"]) if dedupe else rows
