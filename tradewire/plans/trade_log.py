@@ -11,7 +11,7 @@ from tradewire.operators import averages, symbols
 from tradewire.operators.ordering import running_max_before
 from tradewire.operators.upsert import resolve_writes
 from tradewire.sources import topics
-from tradewire.sources.avro import decode_payloads, encode_payloads
+from tradewire.sources.avro import reencode_payloads
 from tradewire.sources.tables import read_table
 from tradewire.sources.trade_topic import TRADE_COLUMNS, decode_trade_log, trade_log_trades
 
@@ -86,10 +86,7 @@ def trade_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def avro_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Re-encode every decodable envelope and compare it with the original bytes."""
-    decoded = decode_payloads(_records(spark, root), keep=["partition", "offset", "value"]).where("ok")
-    again = encode_payloads(decoded, keep=["partition", "offset", "value"], value_col="reencoded")
-    return again.select("partition", "offset", "reencoded",
-                        (F.col("reencoded") == F.col("value")).alias("same"))
+    return reencode_payloads(_records(spark, root), keep=["partition", "offset"])
 
 
 def resume_read(spark: SparkSession, root: str, committed: dict[int, int] | None = None,

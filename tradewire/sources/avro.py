@@ -119,3 +119,39 @@ def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value",
 
     columns = rows.select(*dict.fromkeys(keep + field_names))
     return spread(columns).mapInArrow(encode_batches, out_schema)
+
+
+def reencode_payloads(records: DataFrame, keep: list[str], value_col: str = "value",
+                      out_col: str = "reencoded", schema_json: str = TRADE_ENVELOPE_AVSC) -> DataFrame:
+    """Decode each value and encode the decoded record again, in one pass.
+
+    Returns ``keep`` columns, ``out_col`` (the datum written back, non-empty
+    arrays as one block) and ``same`` (byte-equal to the original). Values
+    that do not decode give no row.
+    """
+    out_schema = T.StructType([records.schema[c] for c in keep]
+                              + [T.StructField(out_col, T.BinaryType(), True),
+                                 T.StructField("same", T.BooleanType(), True)])
+
+    def reencode_batches(batches):
+        codec = DatumCodec(schema_json)
+        arrow_schema = to_arrow_schema(out_schema)
+        for batch in batches:
+            rows, again, same = [], [], []
+            for i, datum in enumerate(batch.column(value_col).to_pylist()):
+                if datum is None:
+                    continue
+                try:
+                    encoded = codec.encode(codec.decode(datum))
+                except AvroDecodeError:
+                    continue
+                rows.append(i)
+                again.append(encoded)
+                same.append(encoded == datum)
+            picked = batch.take(pa.array(rows, pa.int64()))
+            arrays = ([picked.column(c) for c in keep] + [pa.array(again, pa.binary()),
+                                                          pa.array(same, pa.bool_())])
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    columns = records.select(*dict.fromkeys(keep + [value_col]))
+    return spread(columns).mapInArrow(reencode_batches, out_schema)
