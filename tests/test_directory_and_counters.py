@@ -16,9 +16,36 @@ CASES = [
     (frames.avg_notional_from_frames, frames.AVG_NOTIONAL_FROM_FRAMES_SQL),
     (trade_log.partition_summary, trade_log.PARTITION_SUMMARY_SQL),
     (trade_log.resume_read, trade_log.RESUME_READ_SQL),
+    (frames.duplicate_frames, frames.DUPLICATE_FRAMES_SQL),
 ]
 
 
+def test_json_encode_writes_json_scalars(spark):
+    from pyspark.sql import functions as F
+
+    from tradewire.functions.columns import json_encode, json_integer
+
+    row = spark.range(1).select(
+        json_encode(F.lit(17)).alias("i"), json_encode(F.lit('a"b')).alias("s"),
+        json_encode(F.lit(None).cast("int")).alias("n"),
+        json_integer(json_encode(F.lit(-42))).alias("back")).first()
+    assert (bytes(row.i), bytes(row.s), bytes(row.n), row.back) == (b"17", b'"a\\"b"', b"null", -42)
+
+
+def test_json_integer_rules(spark):
+    from pyspark.sql import functions as F
+
+    from tradewire.functions.columns import json_integer
+
+    # Made-up payloads: integers with JSON white space, and values that are not integers.
+    cases = {" 17\n": 17, "-0": 0, "9223372036854775807": 9223372036854775807,
+             "9223372036854775808": None, "17.5": None, '"17"': None, "null": None, "": None,
+             "+1": None, "017": None, "1e2": None, "17\u2028": None, "x": None}
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    got = {r.v: r.n for r in df.select("v", json_integer(F.encode("v", "UTF-8")).alias("n")).collect()}
+    assert got == cases
+
+
 @pytest.mark.parametrize("subset", SETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, subset, job, sql):

@@ -29,6 +29,17 @@ def conditions_text(conditions: Column) -> Column:
     return F.to_json(conditions)
 
 
+def json_encode(value: Column) -> Column:
+    """A value as UTF-8 JSON bytes (the counter producers' message format).
+
+    Any Spark value is written as the JSON text ``to_json`` gives it inside a
+    one-element array, without the brackets: numbers stay bare, strings are
+    quoted and escaped, NULL becomes ``null``.
+    """
+    wrapped = F.to_json(F.array(value))
+    return F.encode(wrapped.substr(F.lit(2), F.length(wrapped) - 2), "UTF-8")
+
+
 def json_value(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL when it is not one JSON document."""
     return F.try_parse_json(text)

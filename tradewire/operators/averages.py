@@ -54,14 +54,18 @@ def avg_notional_trailing(trades: DataFrame, keys: list[str], span_ms: int = 15_
     base = trades.select(*keys, "symbol", "trade_timestamp",
                          epoch_ms(F.col("trade_timestamp")).alias("_t"),
                          _notional().alias("_x"))
-    bucket = F.floor(F.col("_t") / bucket_ms)
-    own = base.withColumn("_b", bucket).withColumn("_target", F.lit(True))
-    # Trades in the last span of a bucket also belong to the next bucket's frames.
-    spill = (base.where((F.col("_t") % bucket_ms) >= bucket_ms - span_ms + 1)
-             .withColumn("_b", bucket + 1).withColumn("_target", F.lit(False)))
+    t = F.col("_t")
+    bucket = (t - F.pmod(t, F.lit(bucket_ms))) / bucket_ms
+    home = F.struct(bucket.cast("long").alias("_b"), F.lit(True).alias("_target"))
+    # Trades in the last span of a bucket also belong to the next bucket's frames;
+    # one generator emits both copies, so the input is read once.
+    spill = F.struct((bucket + 1).cast("long").alias("_b"), F.lit(False).alias("_target"))
+    copies = F.when(F.pmod(t, F.lit(bucket_ms)) >= bucket_ms - span_ms + 1, F.array(home, spill)) \
+        .otherwise(F.array(home))
+    placed = base.select("*", F.inline(copies))
     frame = (Window.partitionBy("symbol", "_b").orderBy("_t")
              .rangeBetween(-(span_ms - 1), 0))
-    return (own.unionByName(spill)
+    return (placed
             .withColumn("avg_notional_15s", F.avg("_x").over(frame))
             .where("_target")
             .select(*keys, "symbol", "trade_timestamp", "avg_notional_15s"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewire.operators import averages
 from tradewire.operators.trades import flatten_envelopes
@@ -83,3 +84,22 @@ WITH trades AS (
           FROM ({_CHECKED_FRAMES}) WHERE reason IS NULL))
 SELECT symbol, avg(notional) AS price_volume_multiply FROM trades GROUP BY symbol
 """
+
+
+def duplicate_frames(spark: SparkSession, root: str) -> DataFrame:
+    """frame_ids landed more than once, with the number of copies and the span
+    of their landing times (how wide a streaming dedupe window must be)."""
+    return (_frames(spark, root).groupBy("frame_id")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"))
+            .where(F.col("copies") > 1)
+            .withColumn("span_ms", F.unix_millis("last_received_at") - F.unix_millis("first_received_at")))
+
+
+DUPLICATE_FRAMES_SQL = """
+SELECT frame_id, count(*) AS copies, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       epoch_ms(max(received_at)) - epoch_ms(min(received_at)) AS span_ms
+FROM feed_frames GROUP BY frame_id HAVING count(*) > 1
+"""

@@ -159,3 +159,17 @@ GROUP BY topic, "partition"
 RESUME_READ_SQL = """
 SELECT "partition", "offset", "timestamp", value FROM trade_log
 """
+
+
+def ingest_latency(spark: SparkSession, root: str, delay_ms: int = 15_000) -> DataFrame:
+    """Per symbol, how far record time trails trade time: trades, mean and
+    greatest delay in milliseconds, an approximate 99th percentile, and the
+    share of trades later than ``delay_ms`` (what a watermark of that delay
+    would hold back or drop)."""
+    delay = epoch_ms(F.col("log_timestamp")) - epoch_ms(F.col("trade_timestamp"))
+    return (_trades(spark, root).withColumn("_d", delay).groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.avg("_d").alias("mean_delay_ms"),
+                 F.max("_d").alias("max_delay_ms"),
+                 F.percentile_approx("_d", 0.99).alias("p99_delay_ms"),
+                 (F.count_if(F.col("_d") > delay_ms) / F.count(F.lit(1))).alias("share_over_delay")))

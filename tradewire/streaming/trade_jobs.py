@@ -217,3 +217,9 @@ def run_market_job(spark: SparkSession, records: DataFrame, table: str, quaranti
     for query in queries:
         if query.exception():
             raise query.exception()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late in its last batch."""
+    progress = query.lastProgress or {}
+    return sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in progress.get("stateOperators", []))
