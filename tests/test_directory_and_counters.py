@@ -51,3 +51,21 @@ def test_json_integer_rules(spark):
 def test_matches_reference_sql(spark, data_dir, subset, job, sql):
     root = f"{data_dir}/{subset}"
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_replay_commits_and_resumes(spark, data_dir, tmp_path):
+    from tradewire.sources.tables import read_table
+    from tradewire.sources.topics import load_committed, read_from_offsets, replay
+
+    records = read_table(spark, f"{data_dir}/sf0.01", "trade_log")
+    store = str(tmp_path / "offsets")
+    seen = []
+    first = replay(spark, records.where("offset < 100"), store, lambda df: seen.append(df.count()))
+    second = replay(spark, records, store, lambda df: seen.append(df.count()))
+    total = records.count()
+    assert seen[0] == records.where("offset < 100").count()
+    assert seen[0] + seen[1] == total
+    assert all(second[p] > first[p] for p in first)
+    assert load_committed(spark, store)[0] == second
+    assert read_from_offsets(records, second).count() == 0
+    assert read_from_offsets(records, {0: 5}, "latest").count() == records.where("partition = 0 and offset >= 5").count()

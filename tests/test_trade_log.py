@@ -200,3 +200,77 @@ def test_windows_on_hand_cases(spark):
                     for r in averages.avg_notional_trailing(df, ["pos"], bucket_ms=bucket_ms).collect()}
         assert trailing == pytest.approx({(1, "A"): 20, (3, "A"): 210, (14, "A"): 460 / 3, (50, "A"): 40,
                                           (60, "A"): 65, (61, "A"): 140 / 3, (2, "B"): 5})
+
+
+def _directory(root):
+    return {r["symbol"] for r in pq.read_table(f"{root}/symbol_directory.parquet").to_pylist()
+            if r["symbol"] is not None}
+
+
+def test_symbol_validation_and_subscriptions(case):
+    spark, root, rows, _ = case
+    listed = _directory(root)
+    flags = {(r.partition, r.offset, r.pos): r.valid for r in trade_log.trade_symbol_validation(spark, root).collect()}
+    assert flags == {(r["partition"], r["offset"], r["pos"]): r["symbol"] in listed for r in rows}
+
+    sums, counts = defaultdict(float), defaultdict(int)
+    for r in rows:
+        if r["symbol"] in listed:
+            sums[r["symbol"]] += r["price"] * r["volume"]
+            counts[r["symbol"]] += 1
+    got = {r.symbol: (r.price_volume_multiply, r.trades) for r in trade_log.validated_avg_notional(spark, root).collect()}
+    assert set(got) == set(sums)
+    for s in sums:
+        assert got[s][1] == counts[s] and math.isclose(got[s][0], sums[s] / counts[s], rel_tol=1e-9)
+
+    terms = {r["term"] for r in pq.read_table(f"{root}/ticker_requests.parquet").to_pylist()}
+    subscribed = terms & listed
+    keys = {(r.partition, r.offset, r.pos) for r in trade_log.validated_subscription(spark, root).collect()}
+    assert keys == {(r["partition"], r["offset"], r["pos"]) for r in rows if r["symbol"] in subscribed}
+
+    keys = {(r.partition, r.offset, r.pos) for r in trade_log.subscribed_trades(spark, root).collect()}
+    assert keys == {(r["partition"], r["offset"], r["pos"]) for r in rows if r["symbol"] == "ORBIX:ZQNUSDT"}
+    assert trade_log.subscribed_trades(spark, root, []).count() == 0
+
+
+def test_backfill_keeps_last_trade_by_log_position(case):
+    spark, root, rows, _ = case
+    best = {}
+    for r in rows:
+        key = (r["symbol"], r["t"])
+        order = (r["log_us"], r["partition"], r["offset"], r["pos"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, r)
+    table = trade_log.backfill_trades_table(spark, root).collect()
+    assert len(table) == len(best) == len({r.uuid for r in table})
+    for row in table:
+        _, want = best[(row.symbol, _ms(row.trade_timestamp))]
+        assert (row.price, row.volume) == (want["price"], want["volume"])
+
+
+def test_published_frames_decode_to_accepted_envelopes(spark, data_dir):
+    from tradewire.plans import frames as frame_plans
+    from tradewire.plans import streams
+
+    root = f"{data_dir}/odd"
+    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
+    published = streams.feed_to_trade_topic(spark, root).collect()
+    envelopes = {r.frame_id: r for r in frame_plans.envelopes(spark, root).collect()}
+    assert sorted(r.frame_id for r in published) == sorted(envelopes)
+    for r in published:
+        env = envelopes[r.frame_id]
+        decoded = codec.decode(bytes(r.value))
+        assert decoded["type"] == env.type
+        assert decoded["data"] == [t.asDict() for t in env.data]
+    log = pq.read_table(f"{root}/trade_log.parquet").to_pylist()
+    ends = defaultdict(lambda: -1)
+    for r in log:
+        ends[r["partition"]] = max(ends[r["partition"]], r["offset"])
+    by_partition = defaultdict(list)
+    for r in published:
+        assert r.partition in ends
+        by_partition[r.partition].append((r.offset, r.frame_id))
+    for p, items in by_partition.items():
+        items.sort()
+        assert [o for o, _ in items] == list(range(ends[p] + 1, ends[p] + 1 + len(items)))
+        assert [f for _, f in items] == sorted(f for _, f in items)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewire.schemas import TOPIC_RECORD
+from tradewire.streaming.sinks import read_batches, write_batch
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
 
@@ -96,3 +98,41 @@ def partition_summary(records: DataFrame) -> DataFrame:
                     (F.col("max_offset") - F.col("min_offset") + 1 - F.col("_distinct"))
                     .alias("missing_offsets"),
                     "min_timestamp", "max_timestamp", "null_values"))
+
+
+_COMMITTED = T.StructType([T.StructField("partition", T.IntegerType(), True),
+                           T.StructField("next_offset", T.LongType(), True)])
+
+
+def load_committed(spark: SparkSession, store: str) -> tuple[dict[int, int], int]:
+    """Latest committed next offsets of a reader (one per topic partition) and
+    their version; ``({}, -1)`` before the first commit."""
+    versions = read_batches(spark, store, _COMMITTED)
+    latest = versions.agg(F.max("batch_id").alias("v")).first().v
+    if latest is None:
+        return {}, -1
+    rows = versions.where(F.col("batch_id") == latest).collect()  # one row per topic partition
+    return {int(r.partition): int(r.next_offset) for r in rows}, int(latest)
+
+
+def replay(spark: SparkSession, records: DataFrame, store: str, consume,
+           reset: str = "earliest") -> dict[int, int]:
+    """Read the records after the reader's committed offsets, hand them to
+    ``consume`` and, once it returns, commit the next offset per partition as a
+    new version of ``store``. A failed consume commits nothing, so the same
+    records are read again (at-least-once; idempotent consumers make it exact).
+    Returns the newly committed offsets."""
+    committed, version = load_committed(spark, store)
+    batch = read_from_offsets(records, committed, reset).persist()
+    try:
+        consume(batch)
+        offsets = next_offsets(batch, committed)
+        if reset == "latest":
+            # Partitions never read still start at their end from now on.
+            ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+            offsets = (ends.join(offsets, "partition", "left")
+                       .select("partition", F.coalesce("next_offset", "_end").alias("next_offset")))
+        write_batch(offsets.select("partition", F.col("next_offset").cast("long")), store, version + 1)
+    finally:
+        batch.unpersist()
+    return load_committed(spark, store)[0]
