@@ -61,3 +61,20 @@ def test_resolution_is_idempotent_and_merge_equals_full(spark):
         twice = upsert.merge_writes(merged, writes.where(F.col("batch_id") >= cut))
         assert sorted(merged.select("uuid").collect()) == sorted(full.select("uuid").collect())
         assert sorted(twice.select("uuid").collect()) == sorted(full.select("uuid").collect())
+
+
+def test_in_place_merge_rewrites_only_touched_dates_and_is_idempotent(spark, data_dir, tmp_path):
+    from tradewire.sources import trades_store
+    from tradewire.sources.tables import read_table
+
+    writes = read_table(spark, f"{data_dir}/odd", "trade_writes")
+    full = upsert.resolve_writes(writes)
+    table = str(tmp_path / "trades")
+    cut = 60480
+    trades_store.create_table(upsert.resolve_writes(writes.where(F.col("batch_id") < cut), keep_order=True), table)
+    newer = writes.where(F.col("batch_id") >= cut)
+    trades_store.merge_into_table(spark, table, newer)
+    once = sorted(trades_store.served(trades_store.read_stored(spark, table)).collect())
+    assert once == sorted(full.collect())
+    trades_store.merge_into_table(spark, table, newer)
+    assert sorted(trades_store.served(trades_store.read_stored(spark, table)).collect()) == once

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.operators import serving, upsert
+from tradewire.session import scratch_path
+from tradewire.sources import trades_store
 from tradewire.sources.tables import read_table
 
 DEFAULT_SYMBOL = "ORBIX:ZQNUSDT"
@@ -28,11 +30,14 @@ def trades_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_trades_table(spark: SparkSession, root: str, cut: int = DEFAULT_MERGE_CUT) -> DataFrame:
-    """The table resolved from batches before ``cut``, merged with the later ones."""
+    """Store the table resolved from batches before ``cut``, merge the later
+    batches into it in place, and return the stored table."""
     writes = _writes(spark, root)
-    table = upsert.resolve_writes(writes.where(F.col("batch_id") < cut), keep_order=True)
-    merged = upsert.merge_writes(table, writes.where(F.col("batch_id") >= cut))
-    return merged.select(*upsert.TRADES_TABLE_COLUMNS)
+    table = scratch_path(spark, "trades-table")
+    trades_store.create_table(upsert.resolve_writes(writes.where(F.col("batch_id") < cut), keep_order=True),
+                              table)
+    trades_store.merge_into_table(spark, table, writes.where(F.col("batch_id") >= cut))
+    return trades_store.served(trades_store.read_stored(spark, table))
 
 
 def trades_by_source(spark: SparkSession, root: str) -> DataFrame:
