@@ -1,4 +1,4 @@
-"""Symbol directory jobs, counter jobs, frames and topic summaries against reference SQL."""
+"""Symbol directory jobs, counter jobs, frames and topic summaries against expected-result SQL."""
 
 import pytest
 
@@ -48,7 +48,7 @@ def test_json_integer_rules(spark):
 
 @pytest.mark.parametrize("subset", SETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, subset, job, sql):
+def test_matches_duckdb_sql(spark, data_dir, subset, job, sql):
     root = f"{data_dir}/{subset}"
     assert_matches_sql(job(spark, root), root, sql)
 

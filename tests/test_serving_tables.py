@@ -1,4 +1,4 @@
-"""Keyed trades table, average history and id lookups against reference SQL."""
+"""Keyed trades table, average history and id lookups against expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("subset", SETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, subset, job, sql):
+def test_matches_duckdb_sql(spark, data_dir, subset, job, sql):
     root = f"{data_dir}/{subset}"
     assert_matches_sql(job(spark, root), root, sql)
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: drained outputs against reference SQL, restarts from a
+"""Streaming jobs: drained outputs against expected-result SQL, restarts from a
 checkpoint, and hand-worked multi-batch cases."""
 
 import math
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("subset", SETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_drained_output_matches_reference_sql(spark, data_dir, subset, job, sql):
+def test_drained_output_matches_duckdb_sql(spark, data_dir, subset, job, sql):
     root = f"{data_dir}/{subset}"
     assert_matches_sql(job(spark, root), root, sql)
 

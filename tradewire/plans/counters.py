@@ -22,7 +22,7 @@ def sorted_counters(spark: SparkSession, root: str) -> DataFrame:
     return counters.sort_counters(_records(spark, root))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+# Expected-result SQL (DuckDB dialect) over the tables registered as views by name.
 # A value is kept when its UTF-8 text is a JSON integer that fits 64 bits.
 
 _DECODED = """

@@ -20,7 +20,7 @@ def ticker_validation(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "symbol_directory"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+# Expected-result SQL (DuckDB dialect) over the tables registered as views by name.
 
 SYMBOL_SEARCH_SQL = """
 WITH q AS (

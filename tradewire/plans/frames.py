@@ -41,7 +41,7 @@ def avg_notional_from_frames(spark: SparkSession, root: str) -> DataFrame:
     return averages.avg_notional_by_symbol(frame_trades(_frames(spark, root)))
 
 
-# Reference SQL (DuckDB dialect) over ``feed_frames`` registered as a view.
+# Expected-result SQL (DuckDB dialect) over ``feed_frames`` registered as a view.
 # JSON value types decide acceptance: numbers for p and v, a string s, an
 # integer t within 64 bits, and c absent, null or a list of strings and nulls.
 

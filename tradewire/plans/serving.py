@@ -81,7 +81,7 @@ def latest_averages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return serving.averages_latest(_history(spark, root), k)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+# Expected-result SQL (DuckDB dialect) over the tables registered as views by name.
 # Each states independently what the job above of the same subject returns.
 
 _RESOLVED_WRITES = """

@@ -180,7 +180,7 @@ def feed_to_trades_table(spark: SparkSession, root: str, partitions: int = 5) ->
     return trade_jobs.read_trades_table(spark, f"{run}/table").select(*TABLE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the drained outputs that plain SQL can state.
+# Expected-result SQL (DuckDB dialect) for the drained outputs that plain SQL can state.
 
 _JSON_COUNTERS = """
     SELECT "partition", "offset", "timestamp", CAST(json(decode(value)) AS VARCHAR) AS js

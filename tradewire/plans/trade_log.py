@@ -142,7 +142,7 @@ def validated_subscription(spark: SparkSession, root: str) -> DataFrame:
     return _trades(spark, root).join(wanted, "symbol", "left_semi").select(*TRADE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the jobs that need no payload decoding.
+# Expected-result SQL (DuckDB dialect) for the jobs that need no payload decoding.
 
 PARTITION_SUMMARY_SQL = """
 SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset,

@@ -59,12 +59,14 @@ def _trade_ok(e: Column) -> Column:
 
 
 def _trade_struct(e: Column) -> Column:
+    """Typed trade of an element; ``try_`` casts because elements of rejected
+    frames are typed too before the frame's verdict is known."""
     return F.struct(
-        F.variant_get(e, "$.c", "array<string>").alias("c"),
-        F.variant_get(e, "$.p", "double").alias("p"),
-        F.variant_get(e, "$.s", "string").alias("s"),
-        F.variant_get(e, "$.t", "bigint").alias("t"),
-        F.variant_get(e, "$.v", "double").alias("v"),
+        F.try_variant_get(e, "$.c", "array<string>").alias("c"),
+        F.try_variant_get(e, "$.p", "double").alias("p"),
+        F.try_variant_get(e, "$.s", "string").alias("s"),
+        F.try_variant_get(e, "$.t", "bigint").alias("t"),
+        F.try_variant_get(e, "$.v", "double").alias("v"),
     )
 
 
@@ -92,7 +94,7 @@ def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
     return (with_reason
             .withColumn("data", F.when(accepted, F.transform("_trades", lambda x: x["trade"]))
                         .cast(ENVELOPE["data"].dataType))
-            .withColumn("type", F.when(accepted, F.variant_get(v, "$.type", "string")))
+            .withColumn("type", F.when(accepted, F.try_variant_get(v, "$.type", "string")))
             .drop("_v", "_is_object", "_elements", "_type_ok", "_trades"))
 
 
