@@ -212,3 +212,59 @@ def test_window_stream_with_late_row(spark, mode):
                                      (2, "A", 60): 50, (3, "A", 45): 40})
     else:
         assert got == pytest.approx({(2, "A", 0): 30, (2, "B", 0): 5})
+
+
+def _split_topic(data_dir, subset, parts):
+    """Copy of a stored topic split into ``parts`` files, oldest first (test input)."""
+    table = pq.read_table(f"{data_dir}/{subset}/trade_log.parquet")
+    folder = tempfile.mkdtemp(prefix="topic-split-")
+    size = math.ceil(table.num_rows / parts)
+    paths = []
+    for i in range(parts):
+        path = f"{folder}/part-{i:03d}.parquet"
+        paths.append((table.slice(i * size, size), path, i))
+    return folder, paths
+
+
+def test_trade_table_load_resumes_without_loss_or_repeats(spark, data_dir):
+    folder, parts = _split_topic(data_dir, "sf0.01", 3)
+    run = tempfile.mkdtemp(prefix="load-run-")
+    for table, path, i in parts[:2]:
+        _write_in_order(table, path, i)
+
+    def load():
+        q = trade_jobs.load_trades_table(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
+                                         f"{run}/table", f"{run}/q", f"{run}/ck", DRAIN)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    load()
+    table, path, i = parts[2]
+    _write_in_order(table, path, i)
+    load()
+    writes = trade_jobs.read_trade_writes(spark, f"{run}/table")
+    trades = trade_log.trades(spark, f"{data_dir}/sf0.01")
+    assert writes.count() == trades.count() == writes.select("partition", "offset", "pos").distinct().count()
+    assert sorted(writes.select("batch_id").distinct().collect()) == [(0,), (1,), (2,)]
+    resolved = trade_jobs.read_trades_table(spark, f"{run}/table")
+    assert resolved.count() == trades.select("symbol", "trade_timestamp").distinct().count()
+
+
+def test_landing_resumes_exactly_once(spark, data_dir):
+    folder, parts = _split_topic(data_dir, "sf0.01", 3)
+    run = tempfile.mkdtemp(prefix="landing-run-")
+    for table, path, i in parts[:1]:
+        _write_in_order(table, path, i)
+
+    def land():
+        q = trade_jobs.land_topic(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
+                                  f"{run}/landed", f"{run}/ck", DRAIN)
+        q.awaitTermination()
+
+    land()
+    for table, path, i in parts[1:]:
+        _write_in_order(table, path, i)
+    land()
+    landed = spark.read.parquet(f"{run}/landed")
+    total = pq.read_table(f"{data_dir}/sf0.01/trade_log.parquet").num_rows
+    assert landed.count() == total == landed.select("partition", "offset").distinct().count()
