@@ -24,6 +24,9 @@ class AvroDecodeError(ValueError):
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     """Zig-zag variable-length long; at most ten bytes."""
+    b = buf[pos]
+    if b < 0x80:  # one-byte values (small counts, lengths and branch indexes)
+        return (b >> 1) ^ -(b & 1), pos + 1
     n = 0
     shift = 0
     while True:
@@ -83,6 +86,20 @@ def compile_reader(schema: Any, names: dict[str, Any] | None = None) -> Reader:
     schema = _named(schema, names)
     if isinstance(schema, list):
         branches = [compile_reader(s, names) for s in schema]
+        if len(schema) == 2 and "null" in schema:
+            # Nullable value: the branch index is one byte (0x00 or 0x02).
+            null_byte = 2 * schema.index("null")
+            value_byte = 2 - null_byte
+            read_value = branches[1 - schema.index("null")]
+
+            def read_optional(buf, pos):
+                b = buf[pos]
+                if b == null_byte:
+                    return None, pos + 1
+                if b == value_byte:
+                    return read_value(buf, pos + 1)
+                raise AvroDecodeError("union branch out of range")
+            return read_optional
 
         def read_union(buf, pos):
             idx, pos = _read_long(buf, pos)
@@ -107,16 +124,26 @@ def compile_reader(schema: Any, names: dict[str, Any] | None = None) -> Reader:
     if kind in ("float", "double"):
         codec = _FLOAT if kind == "float" else _DOUBLE
 
+        unpack_from, size = codec.unpack_from, codec.size
+
         def read_real(buf, pos):
-            raw, pos = _take(buf, pos, codec.size)
-            return codec.unpack(raw)[0], pos
+            if pos + size > len(buf):
+                raise AvroDecodeError("truncated payload")
+            return unpack_from(buf, pos)[0], pos + size
         return read_real
     if kind in ("bytes", "string"):
         as_text = kind == "string"
 
         def read_bytes(buf, pos):
-            size, pos = _read_long(buf, pos)
-            raw, pos = _take(buf, pos, size)
+            b = buf[pos]
+            if b < 0x80:
+                size, pos = (b >> 1) ^ -(b & 1), pos + 1
+            else:
+                size, pos = _read_long(buf, pos)
+            end = pos + size
+            if size < 0 or end > len(buf):
+                raise AvroDecodeError("truncated payload")
+            raw, pos = buf[pos:end], end
             if as_text:
                 try:
                     return raw.decode("utf-8"), pos
@@ -169,7 +196,8 @@ def compile_reader(schema: Any, names: dict[str, Any] | None = None) -> Reader:
         def read_record(buf, pos):
             out = {}
             for name, read in fields:
-                out[name], pos = read(buf, pos)
+                value, pos = read(buf, pos)
+                out[name] = value
             return out, pos
         return read_record
     raise ValueError(f"unsupported Avro type {kind!r}")
