@@ -12,7 +12,7 @@ from tradewire.sources import trades_store
 from tradewire.sources.tables import read_table
 
 DEFAULT_SYMBOL = "ORBIX:ZQNUSDT"
-DEFAULT_SLICE = ("2024-06-05 00:00:00", "2024-06-06 00:00:00")
+DEFAULT_SLICE = ("2024-06-05T00:00:00Z", "2024-06-06T00:00:00Z")  # UTC, whatever the session zone
 DEFAULT_MERGE_CUT = 60480
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewire.schemas import TOPIC_RECORD
-from tradewire.streaming.sinks import read_batches, write_batch
+from tradewire.sources.versioned import read_batches, write_batch
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
 

@@ -1,4 +1,4 @@
-"""Batch-versioned Parquet tables written from ``foreachBatch``.
+"""Batch-versioned Parquet tables (one folder per batch id, replaced on retry).
 
 Each micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
 so Spark's at-least-once retry of a batch replaces that batch's rows instead of

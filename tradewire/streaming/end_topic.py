@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewire.operators.ordering import number_rows
-from tradewire.streaming.sinks import read_batches, write_batch
+from tradewire.sources.versioned import read_batches, write_batch
 
 END_RECORD = T.StructType([
     T.StructField("partition", T.IntegerType(), True),

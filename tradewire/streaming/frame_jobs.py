@@ -13,7 +13,7 @@ from tradewire.schemas import FEED_FRAME, TOPIC_RECORD
 from tradewire.sources import frames
 from tradewire.sources.avro import encode_payloads
 from tradewire.sources.publish import assign_partitions, topic_ends, with_offsets, write_topic_files
-from tradewire.streaming.sinks import read_batches, write_batch
+from tradewire.sources.versioned import read_batches, write_batch
 from tradewire.streaming.trade_jobs import Trigger
 
 FRAME_TRADE = T.StructType([

@@ -21,7 +21,7 @@ from tradewire.operators.trades import flatten_envelopes
 from tradewire.operators.upsert import resolve_writes
 from tradewire.schemas import AVERAGE_HISTORY, TRADE_ENVELOPE_AVSC, TRADE_WRITE
 from tradewire.sources.avro import decode_payloads
-from tradewire.streaming.sinks import read_batches, write_batch
+from tradewire.sources.versioned import read_batches, write_batch
 
 RECORD_KEEP = ["topic", "partition", "offset", "timestamp", "value"]
 
