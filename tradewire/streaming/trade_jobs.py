@@ -200,6 +200,7 @@ def run_market_job(spark: SparkSession, records: DataFrame, table: str, quaranti
     """One trade stream feeding the keyed trades table and the running-average
     history, each with its own checkpoint. The job ends when either query ends:
     the other is stopped, unless both are draining a bounded source."""
+    spark.streams.resetTerminated()  # forget queries that ended before this job
     loads = load_trades_table(records, table, quarantine, f"{checkpoints}/trades", trigger)
     averages = append_running_average_history(records, history, f"{checkpoints}/averages",
                                               history_trigger)
