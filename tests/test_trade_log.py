@@ -274,3 +274,14 @@ def test_published_frames_decode_to_accepted_envelopes(spark, data_dir):
         items.sort()
         assert [o for o, _ in items] == list(range(ends[p] + 1, ends[p] + 1 + len(items)))
         assert [f for _, f in items] == sorted(f for _, f in items)
+
+
+def test_backfill_rerun_replaces_table_and_validation_splits(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    table = str(tmp_path / "trades")
+    first = trade_log.backfill_trades_table(spark, root, table).count()
+    assert trade_log.backfill_trades_table(spark, root, table).count() == first
+    flagged = trade_log.trade_symbol_validation(spark, root, str(tmp_path / "valid"), str(tmp_path / "unlisted"))
+    valid = flagged.where("valid").count()
+    assert spark.read.parquet(str(tmp_path / "valid")).count() == valid
+    assert spark.read.parquet(str(tmp_path / "unlisted")).count() == flagged.count() - valid

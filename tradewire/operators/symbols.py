@@ -45,6 +45,11 @@ def drop_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return rows.join(listed_symbols(directory), "symbol", "left_anti")
 
 
+def split_listed(rows: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose symbol is listed, rows whose symbol is not) for storing and quarantine."""
+    return keep_listed(rows, directory), drop_listed(rows, directory)
+
+
 def subscribe(trades: DataFrame, symbols: list[str]) -> DataFrame:
     """Trades of the listed symbols, compared byte for byte; an empty list keeps none."""
     if not symbols:

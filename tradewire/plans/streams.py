@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tradewire.functions.columns import json_integer
 from tradewire.plans.frames import _CHECKED_FRAMES
 from tradewire.session import scratch_path
-from tradewire.sources.publish import write_topic_files
 from tradewire.sources.tables import read_table
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
@@ -160,9 +159,9 @@ def feed_to_trade_topic(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "feed-to-topic")
     existing = read_table(spark, root, "trade_log")
     partitions = [r.partition for r in existing.select("partition").distinct().collect()]
-    appended = frame_jobs.publish_frames(read_table(spark, root, "feed_frames"), f"{run}/topic",
-                                         partitions, existing)
-    write_topic_files(appended, f"{run}/topic")
+    appended = frame_jobs.publish_frames(read_table(spark, root, "feed_frames"), partitions, existing,
+                                         rejects=f"{run}/rejects")
+    frame_jobs.write_records(appended, f"{run}/topic", extra=["frame_id"])
     return spark.read.parquet(f"{run}/topic").select("frame_id", "partition", "offset", "value")
 
 

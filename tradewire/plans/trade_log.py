@@ -103,11 +103,17 @@ def partition_summary(spark: SparkSession, root: str) -> DataFrame:
         topics.partition_summary(read_table(spark, root, "counter_log")))
 
 
-def backfill_trades_table(spark: SparkSession, root: str) -> DataFrame:
+def backfill_trades_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The keyed trades table rebuilt from the whole topic in one batch: last
-    write per (symbol, trade_timestamp) by log position."""
+    write per (symbol, trade_timestamp) by log position. With ``table``, the
+    result replaces whatever that folder held (a rerun never adds to it) and
+    the stored rows are returned."""
     rows = trade_log_trades(_records(spark, root), extra=["topic"])
-    return backfill_table(rows)
+    resolved = backfill_table(rows)
+    if table is None:
+        return resolved
+    resolved.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def backfill_table(rows: DataFrame) -> DataFrame:
@@ -129,9 +135,20 @@ def validated_avg_notional(spark: SparkSession, root: str) -> DataFrame:
     return averages.avg_notional_by_symbol(listed, with_count=True)
 
 
-def trade_symbol_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every trade flagged ``valid`` when its symbol is listed."""
-    marked = symbols.mark_listed(_trades(spark, root), read_table(spark, root, "symbol_directory"))
+def trade_symbol_validation(spark: SparkSession, root: str, table: str | None = None,
+                            quarantine: str | None = None) -> DataFrame:
+    """Every trade flagged ``valid`` when its symbol is listed. With output
+    folders, listed trades are stored in ``table`` and unlisted ones are set
+    aside in ``quarantine``."""
+    trades_ = _trades(spark, root)
+    directory = read_table(spark, root, "symbol_directory")
+    if table or quarantine:
+        listed, unlisted = symbols.split_listed(trades_, directory)
+        if table:
+            listed.write.mode("overwrite").parquet(table)
+        if quarantine:
+            unlisted.write.mode("overwrite").parquet(quarantine)
+    marked = symbols.mark_listed(trades_, directory)
     return marked.select("partition", "offset", "pos", "symbol", "valid")
 
 

@@ -84,10 +84,14 @@ def frames_to_records(accepted: DataFrame, partitions: list[int], ends: DataFram
     return with_offsets(placed, ends, ["frame_id"])
 
 
-def publish_frames(landed: DataFrame, topic: str, partitions: list[int],
-                   existing: DataFrame | None = None, max_records_per_file: int = 1000) -> DataFrame:
-    """Validate landed frames and append each accepted frame_id once to the topic
-    kept as files in ``topic``; returns the appended records with frame_id."""
+def publish_frames(landed: DataFrame, partitions: list[int], existing: DataFrame | None = None,
+                   rejects: str | None = None) -> DataFrame:
+    """Validate landed frames and turn each accepted frame_id, once, into a
+    record appended after the existing topic's ends; returns the records with
+    frame_id (write them with ``write_records``). Rejected frames are written
+    to ``rejects`` with their reason when given."""
+    if rejects:
+        frames.frame_rejects(landed).write.mode("overwrite").parquet(rejects)
     accepted = frames.accepted_envelopes(landed).select("frame_id", "received_at", "data", "type")
     ends = topic_ends(existing) if existing is not None else None
     records = frames_to_records(accepted, partitions, ends)
@@ -144,6 +148,8 @@ def read_topic_batches(spark: SparkSession, topic: str) -> DataFrame:
             .drop("batch_id"))
 
 
-def write_records(records: DataFrame, topic: str, max_records_per_file: int = 1000) -> None:
-    """Append published records (Kafka record columns) to a file topic."""
-    write_topic_files(records.select(*TOPIC_RECORD.fieldNames()), topic, max_records_per_file)
+def write_records(records: DataFrame, topic: str, max_records_per_file: int = 1000,
+                  extra: list[str] | None = None) -> None:
+    """Append published records (Kafka record columns, plus ``extra``) to a file topic."""
+    write_topic_files(records.select(*TOPIC_RECORD.fieldNames(), *(extra or [])), topic,
+                      max_records_per_file)
