@@ -268,3 +268,28 @@ def test_landing_resumes_exactly_once(spark, data_dir):
     landed = spark.read.parquet(f"{run}/landed")
     total = pq.read_table(f"{data_dir}/sf0.01/trade_log.parquet").num_rows
     assert landed.count() == total == landed.select("partition", "offset").distinct().count()
+
+
+@pytest.mark.parametrize("parts", [3, 5])
+def test_ordered_relay_sorted_for_any_batching(spark, data_dir, parts):
+    # A topic delivers each partition in offset order; the stored copy is
+    # shuffled, so split it in record-time order (time rises with offset).
+    table = pq.read_table(f"{data_dir}/odd/counter_log.parquet").sort_by("timestamp")
+    folder = tempfile.mkdtemp(prefix="relay-split-")
+    size = math.ceil(table.num_rows / parts)
+    for i in range(parts):
+        _write_in_order(table.slice(i * size, size), f"{folder}/part-{i:03d}.parquet", i)
+    run = tempfile.mkdtemp(prefix="relay-run-")
+    q = counter_jobs.ordered_relay(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
+                                   f"{run}/end", f"{run}/state", f"{run}/q", f"{run}/ck", trigger=DRAIN)
+    q.awaitTermination()
+    assert q.exception() is None
+    released_before_flush = read_end_topic(spark, f"{run}/end").count()
+    counter_jobs.flush_ordered_relay(spark, f"{run}/end", f"{run}/state")
+    out = read_end_topic(spark, f"{run}/end").orderBy("offset").collect()
+    archived = streams.counter_archive(spark, f"{data_dir}/odd").collect()
+    values = [int(bytes(r.value)) for r in out]
+    assert [r.offset for r in out] == list(range(len(out)))
+    assert values == sorted(r.value for r in archived)
+    assert sorted((r.src_partition, r.src_offset) for r in out) == sorted((r.partition, r.offset) for r in archived)
+    assert 0 < released_before_flush < len(out)
