@@ -13,7 +13,6 @@ chunk count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +41,7 @@ def range_chunks(df: DataFrame, order: list[Column | str], chunks: int | None =
     ordered = (df.repartitionByRange(chunk_count(df, chunks), *order)
                .sortWithinPartitions(*order)
                .withColumn("_rid", F.monotonically_increasing_id()))
-    # Persisted first so that writing the checkpoint reuses the sorted chunks
-    # instead of computing them a second time.
-    ordered.persist(StorageLevel.MEMORY_AND_DISK)
     stamped = ordered.checkpoint(eager=True)
-    ordered.unpersist()
     return (stamped
             .withColumn("_chunk", F.shiftright("_rid", _INDEX_BITS).cast("int"))
             .withColumn("_idx", F.col("_rid").bitwiseAND((1 << _INDEX_BITS) - 1))
