@@ -13,9 +13,13 @@ def flatten_envelopes(envelopes: DataFrame, keep: list[str], data_col: str = "da
     index) and the trade as symbol, price, volume, trade_timestamp (epoch
     milliseconds, exact) and trade_conditions (compact JSON text).
 
-    A null or empty array gives no rows.
+    A null or empty array gives no rows. The outer generator plus a filter on
+    its own output is used because Spark infers a ``size(data) > 0`` filter
+    from a plain explode and pushes it below earlier projections, repeating
+    whatever computed ``data`` (such as frame validation) at the scan.
     """
-    exploded = envelopes.select(*keep, F.posexplode(data_col).alias("pos", "_trade"))
+    exploded = (envelopes.select(*keep, F.posexplode_outer(data_col).alias("pos", "_trade"))
+                .where(F.col("pos").isNotNull()))
     trade = F.col("_trade")
     return exploded.select(
         *keep,

@@ -159,9 +159,8 @@ def feed_to_trade_topic(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "feed-to-topic")
     existing = read_table(spark, root, "trade_log")
     partitions = [r.partition for r in existing.select("partition").distinct().collect()]
-    appended = frame_jobs.publish_frames(read_table(spark, root, "feed_frames"), partitions, existing,
-                                         rejects=f"{run}/rejects")
-    frame_jobs.write_records(appended, f"{run}/topic", extra=["frame_id"])
+    frame_jobs.publish_frames(read_table(spark, root, "feed_frames"), f"{run}/topic", partitions,
+                              existing, rejects=f"{run}/rejects")
     return spark.read.parquet(f"{run}/topic").select("frame_id", "partition", "offset", "value")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewire.operators.partitioning import spread
 from tradewire.schemas import ENVELOPE
 
 # Rejection reasons, in the order they are tested.
@@ -77,7 +78,7 @@ def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
     Each body is parsed once and each trade element is checked and typed in
     one pass; the three projections keep Catalyst from repeating the work.
     """
-    parsed = frames.withColumn("_v", F.try_parse_json(F.col(body_col)))
+    parsed = spread(frames).withColumn("_v", F.try_parse_json(F.col(body_col)))
     v = F.col("_v")
     staged = parsed.withColumn("_is_object", _as_object(v).isNotNull()) \
         .withColumn("_elements", _as_array(v, "$.data")) \
@@ -98,23 +99,34 @@ def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
             .drop("_v", "_is_object", "_elements", "_type_ok", "_trades"))
 
 
-def frame_rejects(frames: DataFrame) -> DataFrame:
-    """Each rejected frame_id once, with the first failing reason."""
-    return (check_frames(frames).where(F.col("reason").isNotNull())
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """Each rejected frame_id once, with its reason, from ``check_frames`` output."""
+    return (checked.where(F.col("reason").isNotNull())
             .select("frame_id", "reason", "received_at")
             .dropDuplicates(["frame_id"]))
 
 
-def accepted_envelopes(frames: DataFrame, dedupe: bool = True) -> DataFrame:
-    """frame_id, received_at, data and type of every accepted frame.
+def accepted_of(checked: DataFrame, dedupe: bool = True) -> DataFrame:
+    """frame_id, received_at, data and type of the accepted frames of
+    ``check_frames`` output.
 
-    Accepted frames are kept by a generator rather than a filter: a filter on
-    ``reason`` would be pushed below earlier projections with the whole
-    validation inlined, evaluating it twice. ``dedupe`` keeps one row per
-    frame_id (a frame landed twice is the same row twice).
+    Accepted frames are kept by an outer generator and a filter on its own
+    output, not by a filter on ``reason`` (or a plain generator, from which
+    Spark infers one): such a filter is pushed below earlier projections with
+    the whole validation inlined, evaluating it twice. ``dedupe`` keeps one
+    row per frame_id (a frame landed twice is the same row twice).
     """
-    checked = check_frames(frames)
     kept = F.when(F.col("reason").isNull(),
-                  F.array(F.struct("frame_id", "received_at", "data", "type")))
-    rows = checked.select(F.inline(kept))
+                  F.array(F.struct(F.lit(True).alias("_kept"), "frame_id", "received_at", "data", "type")))
+    rows = checked.select(F.inline_outer(kept)).where(F.col("_kept")).drop("_kept")
     return rows.dropDuplicates(["frame_id"]) if dedupe else rows
+
+
+def frame_rejects(frames: DataFrame) -> DataFrame:
+    """Each rejected frame_id once, with the first failing reason."""
+    return rejects_of(check_frames(frames))
+
+
+def accepted_envelopes(frames: DataFrame, dedupe: bool = True) -> DataFrame:
+    """frame_id, received_at, data and type of every accepted frame."""
+    return accepted_of(check_frames(frames), dedupe)

@@ -84,20 +84,25 @@ def frames_to_records(accepted: DataFrame, partitions: list[int], ends: DataFram
     return with_offsets(placed, ends, ["frame_id"])
 
 
-def publish_frames(landed: DataFrame, partitions: list[int], existing: DataFrame | None = None,
-                   rejects: str | None = None) -> DataFrame:
-    """Validate landed frames and turn each accepted frame_id, once, into a
-    record appended after the existing topic's ends; returns the records with
-    frame_id (write them with ``write_records``). Rejected frames are written
-    to ``rejects`` with their reason when given."""
-    if rejects:
-        frames.frame_rejects(landed).write.mode("overwrite").parquet(rejects)
-    accepted = frames.accepted_envelopes(landed).select("frame_id", "received_at", "data", "type")
-    ends = topic_ends(existing) if existing is not None else None
-    records = frames_to_records(accepted, partitions, ends)
-    return records.select(F.lit(None).cast("binary").alias("key"), "value",
-                         F.lit("trades").alias("topic"), "partition", "offset",
-                         F.current_timestamp().alias("timestamp"), "frame_id")
+def publish_frames(landed: DataFrame, topic: str, partitions: list[int],
+                   existing: DataFrame | None = None, rejects: str | None = None,
+                   max_records_per_file: int = 1000) -> None:
+    """Validate landed frames once, append each accepted frame_id once to the
+    file topic ``topic`` (after the existing topic's ends, with its frame_id
+    beside the record columns) and write rejected frames with their reason to
+    ``rejects`` when given."""
+    checked = frames.check_frames(landed).persist()
+    try:
+        if rejects:
+            frames.rejects_of(checked).write.mode("overwrite").parquet(rejects)
+        accepted = frames.accepted_of(checked).select("frame_id", "received_at", "data", "type")
+        ends = topic_ends(existing) if existing is not None else None
+        records = frames_to_records(accepted, partitions, ends).select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit("trades").alias("topic"),
+            "partition", "offset", F.current_timestamp().alias("timestamp"), "frame_id")
+        write_records(records, topic, max_records_per_file, extra=["frame_id"])
+    finally:
+        checked.unpersist()
 
 
 def publish_frames_stream(landed: DataFrame, topic: str, rejects: str, checkpoint: str,
@@ -114,7 +119,7 @@ def publish_frames_stream(landed: DataFrame, topic: str, rejects: str, checkpoin
         checked = frames.check_frames(batch).persist()
         write_batch(checked.where(F.col("reason").isNotNull()).select(*REJECT.fieldNames()),
                     rejects, batch_id)
-        accepted = checked.where(F.col("reason").isNull()).select("frame_id", "received_at", "data", "type")
+        accepted = frames.accepted_of(checked).select("frame_id", "received_at", "data", "type")
         ends = _ends_before(spark, topic, batch_id)
         records = frames_to_records(accepted, partitions, ends).select(
             F.lit(None).cast("binary").alias("key"), "value", F.lit("trades").alias("topic"),
