@@ -8,7 +8,6 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
 from tradewire.functions.avro_codec import DatumCodec

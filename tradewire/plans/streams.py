@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradewire.functions.columns import json_integer
 from tradewire.plans.frames import _CHECKED_FRAMES
+from tradewire.schemas import TOPIC_RECORD
 from tradewire.session import scratch_path
 from tradewire.sources.tables import read_table
 from tradewire.sources.topics import read_file_topic_stream
@@ -171,7 +172,7 @@ def feed_to_trades_table(spark: SparkSession, root: str, partitions: int = 5) ->
     run_to_end(frame_jobs.publish_frames_stream(landed, f"{run}/topic", f"{run}/rejects",
                                                 f"{run}/publish-checkpoint", list(range(partitions)),
                                                 trigger=DRAIN))
-    records = (spark.readStream.schema(frame_jobs.TOPIC_RECORD).option("recursiveFileLookup", "true")
+    records = (spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
                .parquet(f"{run}/topic"))
     run_to_end(trade_jobs.load_trades_table(records, f"{run}/table", f"{run}/quarantine",
                                             f"{run}/load-checkpoint", DRAIN))

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewire.functions.columns import json_compact, json_integer
-from tradewire.operators.ordering import number_rows, previous_in_group
+from tradewire.operators.ordering import previous_in_group
+from tradewire.sources.versioned import read_batches, write_batch
 from tradewire.streaming.end_topic import (END_RECORD, append_batch, end_offset_before,
                                            last_batch)
-from tradewire.sources.versioned import read_batches, write_batch
 from tradewire.streaming.trade_jobs import Trigger
 
 ARRIVAL = ["timestamp", "partition", "offset"]
