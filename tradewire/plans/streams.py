@@ -159,6 +159,7 @@ def feed_to_trade_topic(spark: SparkSession, root: str) -> DataFrame:
     records."""
     run = scratch_path(spark, "feed-to-topic")
     existing = read_table(spark, root, "trade_log")
+    # The topic's partition numbers: one row per partition.
     partitions = [r.partition for r in existing.select("partition").distinct().collect()]
     frame_jobs.publish_frames(read_table(spark, root, "feed_frames"), f"{run}/topic", partitions,
                               existing, rejects=f"{run}/rejects")
