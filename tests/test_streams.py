@@ -203,6 +203,7 @@ def test_window_stream_with_late_row(spark, mode):
     q = trade_jobs.append_window_history(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
                                          f"{run}/h", f"{run}/ck", output_mode=mode, trigger=DRAIN)
     q.awaitTermination()
+    assert trade_jobs.rows_dropped_by_watermark(q) == 1
     rows = trade_jobs.read_window_history(spark, f"{run}/h").collect()
     got = {(r.batch_id, r.symbol, (int(r.window_start.timestamp() * 1000) - T0) // 1000): r.price_volume_multiply
            for r in rows}

@@ -221,6 +221,8 @@ def run_market_job(spark: SparkSession, records: DataFrame, table: str, quaranti
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late in its last batch."""
-    progress = query.lastProgress or {}
-    return sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in progress.get("stateOperators", []))
+    """Rows the query's stateful operators dropped as late over its recent
+    batches (the progress Spark keeps for the query)."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0))
+               for progress in query.recentProgress
+               for op in progress.get("stateOperators", []))
