@@ -69,3 +69,31 @@ def test_replay_commits_and_resumes(spark, data_dir, tmp_path):
     assert load_committed(spark, store)[0] == second
     assert read_from_offsets(records, second).count() == 0
     assert read_from_offsets(records, {0: 5}, "latest").count() == records.where("partition = 0 and offset >= 5").count()
+
+
+@pytest.mark.parametrize("subset", SETS)
+def test_symbol_search_ngram_path_equals_broadcast_path(spark, data_dir, subset):
+    from tradewire.operators.symbols import search_symbols
+    from tradewire.sources.tables import read_table
+
+    root = f"{data_dir}/{subset}"
+    requests = read_table(spark, root, "ticker_requests")
+    directory = read_table(spark, root, "symbol_directory")
+    broadcast = sorted(search_symbols(requests, directory).collect())
+    ngram = sorted(search_symbols(requests, directory, broadcast_rows=0).collect())
+    assert ngram == broadcast and len(broadcast) > 0
+
+
+def test_symbol_search_short_and_odd_terms(spark):
+    from tradewire.operators.symbols import search_symbols
+
+    # Made-up directory rows and search terms for the test.
+    directory = spark.createDataFrame(
+        [("ABC", "alpha corp"), ("ABC", "alpha corp"), ("xyz.X", None), ("ΣΑΣ", "greek İstanbul row")],
+        "symbol string, description string")
+    requests = spark.createDataFrame(
+        [(1, " b "), (2, "ALPHA"), (3, None), (4, "   "), (5, "σασ"), (6, "i̇st"), (7, "ist"), (8, "Ｘ")],
+        "request_id bigint, term string")
+    for limit in (100, 0):
+        got = sorted((r.request_id, r.symbol) for r in search_symbols(requests, directory, limit).collect())
+        assert got == [(1, "ABC"), (1, "ΣΑΣ"), (2, "ABC"), (5, "ΣΑΣ"), (7, "ΣΑΣ")]
