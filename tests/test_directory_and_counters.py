@@ -97,3 +97,17 @@ def test_symbol_search_short_and_odd_terms(spark):
     for limit in (100, 0):
         got = sorted((r.request_id, r.symbol) for r in search_symbols(requests, directory, limit).collect())
         assert got == [(1, "ABC"), (1, "ΣΑΣ"), (2, "ABC"), (5, "ΣΑΣ"), (7, "ΣΑΣ")]
+
+
+def test_resume_read_records_next_offsets(spark, data_dir, tmp_path):
+    from tradewire.plans import trade_log
+    from tradewire.sources.topics import load_committed
+
+    root = f"{data_dir}/sf0.01"
+    store = str(tmp_path / "offsets")
+    first = trade_log.resume_read(spark, root, {0: 10, 1: 0}, "latest", store)
+    committed, version = load_committed(spark, store)
+    assert version == 0 and set(committed) == {0, 1}
+    assert first.count() == first.where("partition in (0, 1)").count()
+    again = trade_log.resume_read(spark, root, committed, "latest", store)
+    assert again.count() == 0 and load_committed(spark, store) == (committed, 1)

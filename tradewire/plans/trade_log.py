@@ -10,7 +10,9 @@ from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators import averages, symbols
 from tradewire.operators.ordering import running_max_before
 from tradewire.operators.upsert import resolve_writes
+from tradewire.session import scratch_path
 from tradewire.sources import topics
+from tradewire.sources.versioned import write_batch
 from tradewire.sources.avro import reencode_payloads
 from tradewire.sources.tables import read_table
 from tradewire.sources.trade_topic import TRADE_COLUMNS, decode_trade_log, trade_log_trades
@@ -90,10 +92,19 @@ def avro_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_read(spark: SparkSession, root: str, committed: dict[int, int] | None = None,
-                reset: str = "earliest") -> DataFrame:
-    """Records from each partition's committed offset (or per ``reset``)."""
-    return (topics.read_from_offsets(_records(spark, root), committed, reset)
-            .select("partition", "offset", "timestamp", "value"))
+                reset: str = "earliest", store: str | None = None) -> DataFrame:
+    """Records from each partition's committed offset (or per ``reset``).
+
+    The next offset per partition after this read is recorded as a new
+    version of the offsets ``store`` (a fresh one under the checkpoint root
+    when not given), where the next read can resume.
+    """
+    read = topics.read_from_offsets(_records(spark, root), committed, reset)
+    store = store or scratch_path(spark, "trade-log-offsets")
+    _, version = topics.load_committed(spark, store)
+    write_batch(topics.next_offsets(read, committed).select("partition", F.col("next_offset").cast("long")),
+                store, version + 1)
+    return read.select("partition", "offset", "timestamp", "value")
 
 
 def partition_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,7 @@ def ingest_frames(landed: DataFrame, trades: str, rejects: str, checkpoint: str,
 def read_frame_trades(spark: SparkSession, trades: str) -> DataFrame:
     """Ingested trades, one per (frame_id, pos): a frame landed again in a later
     batch counts once."""
-    return read_batches(spark, trades, FRAME_TRADE).dropDuplicates(["frame_id", "pos"]).drop("batch_id")
+    return read_batches(spark, trades, FRAME_TRADE).drop("batch_id").distinct()
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
