@@ -64,3 +64,48 @@ def test_trades_count_a_twice_landed_frame_once(landed):
     assert sorted((r.frame_id, r.pos) for r in rows) == [(0, 0), (1, 0), (24, 0), (25, 0)]
     conditions = {r.frame_id: r.trade_conditions for r in rows}
     assert conditions == {0: '["1",null]', 1: None, 24: None, 25: "[]"}
+
+
+def _python_verdict(body):
+    """Acceptance rule written directly over Python's json module."""
+    import json
+
+    if not body:
+        return None
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("data"), list) or not isinstance(doc.get("type"), str):
+        return None
+
+    def number(x):
+        return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+    for e in doc["data"]:
+        if not isinstance(e, dict) or not all(k in e for k in "pstv"):
+            return None
+        c = e.get("c")
+        if not (number(e["p"]) and number(e["v"]) and isinstance(e["s"], str)
+                and isinstance(e["t"], int) and not isinstance(e["t"], bool) and -(1 << 63) <= e["t"] < (1 << 63)
+                and (c is None or (isinstance(c, list) and all(x is None or isinstance(x, str) for x in c)))):
+            return None
+    return doc
+
+
+@pytest.mark.parametrize("subset", ["sf0.01", "odd"])
+def test_envelopes_match_python_json(spark, data_dir, subset):
+    import pyarrow.parquet as pq
+
+    from tradewire.plans import frames as frame_plans
+
+    root = f"{data_dir}/{subset}"
+    expected = {}
+    for r in pq.read_table(f"{root}/feed_frames.parquet").to_pylist():
+        doc = _python_verdict(r["body"])
+        if doc is not None:
+            expected[r["frame_id"]] = (
+                [(t.get("c"), float(t["p"]), t["s"], t["t"], float(t["v"])) for t in doc["data"]], doc["type"])
+    got = {r.frame_id: ([(t.c, t.p, t.s, t.t, t.v) for t in r.data], r.type)
+           for r in frame_plans.envelopes(spark, root).collect()}
+    assert got == expected

@@ -293,3 +293,29 @@ def test_ordered_relay_sorted_for_any_batching(spark, data_dir, parts):
     assert values == sorted(r.value for r in archived)
     assert sorted((r.src_partition, r.src_offset) for r in out) == sorted((r.partition, r.offset) for r in archived)
     assert 0 < released_before_flush < len(out)
+
+
+def test_market_job_loads_both_sinks(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    summary = {r.symbol: r for r in streams.market_stream_job(spark, root).collect()}
+    stored = {}
+    for r in trade_log.trades(spark, root).select("symbol", "trade_timestamp").distinct().collect():
+        stored[r.symbol] = stored.get(r.symbol, 0) + 1
+    averages = {r.symbol: r.price_volume_multiply for r in trade_log.avg_notional_by_symbol(spark, root).collect()}
+    assert {s: r.stored_trades for s, r in summary.items()} == stored
+    for s, v in averages.items():
+        assert math.isclose(summary[s].price_volume_multiply, v, rel_tol=1e-9)
+
+
+def test_feed_to_trades_table_keeps_one_whole_trade_per_key(spark, data_dir):
+    from tradewire.plans import frames as frame_plans
+
+    root = f"{data_dir}/odd"
+    table = streams.feed_to_trades_table(spark, root).collect()
+    by_key = {}
+    for t in frame_plans.frame_trades(spark.read.parquet(f"{root}/feed_frames.parquet")).collect():
+        by_key.setdefault((t.symbol, t.trade_timestamp), set()).add((t.price, t.volume, t.trade_conditions))
+    assert {(r.symbol, r.trade_timestamp) for r in table} == set(by_key)
+    assert len(table) == len({r.uuid for r in table})
+    for r in table:
+        assert (r.price, r.volume, r.trade_conditions) in by_key[(r.symbol, r.trade_timestamp)]

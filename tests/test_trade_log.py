@@ -285,3 +285,18 @@ def test_backfill_rerun_replaces_table_and_validation_splits(spark, data_dir, tm
     valid = flagged.where("valid").count()
     assert spark.read.parquet(str(tmp_path / "valid")).count() == valid
     assert spark.read.parquet(str(tmp_path / "unlisted")).count() == flagged.count() - valid
+
+
+def test_ingest_latency(case):
+    spark, root, rows, _ = case
+    delays = defaultdict(list)
+    for r in rows:
+        delays[r["symbol"]].append(r["log_us"] // 1000 - r["t"])
+    got = {r.symbol: r for r in trade_log.ingest_latency(spark, root).collect()}
+    assert set(got) == set(delays)
+    for s, d in delays.items():
+        g = got[s]
+        assert g.trades == len(d) and g.max_delay_ms == max(d)
+        assert math.isclose(g.mean_delay_ms, sum(d) / len(d), rel_tol=1e-9)
+        assert math.isclose(g.share_over_delay, sum(x > 15_000 for x in d) / len(d), rel_tol=1e-9)
+        assert min(d) <= g.p99_delay_ms <= max(d)
