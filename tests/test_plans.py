@@ -41,10 +41,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_trailing_window_is_partitioned_by_symbol_and_bucket(spark, data_dir):
-    plan = _plan(trade_log.avg_notional_trailing(spark, f"{data_dir}/sf0.001"))
+    df = trade_log.avg_notional_trailing(spark, f"{data_dir}/sf0.001")
+    df.collect()  # the final adaptive plan shows what ran (reuse, joins dropped for an empty hot table)
+    plan = _plan(df).split("== Initial Plan ==")[0]
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
     assert windows and all(w.startswith("symbol") and "_b" in w for w in windows)
-    assert plan.count("MapInArrow") == 1  # the trade log is decoded once
+    assert plan.count("MapInArrow") <= 1  # the trade log is decoded at most once
+    assert plan.count("BroadcastExchange") <= 1 or "ReusedExchange" in plan
 
 
 def test_top_k_limits_before_the_shuffle(spark, data_dir):

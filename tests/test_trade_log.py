@@ -300,3 +300,26 @@ def test_ingest_latency(case):
         assert math.isclose(g.mean_delay_ms, sum(d) / len(d), rel_tol=1e-9)
         assert math.isclose(g.share_over_delay, sum(x > 15_000 for x in d) / len(d), rel_tol=1e-9)
         assert min(d) <= g.p99_delay_ms <= max(d)
+
+
+@pytest.mark.parametrize("hot_rows,bucket_ms,min_piece_ms", [(3, 60_000, 1_000), (1, 15_000, 1), (50, 20_000, 700)])
+def test_trailing_average_with_hot_buckets_split(case, hot_rows, bucket_ms, min_piece_ms):
+    from tradewire.operators.averages import avg_notional_trailing
+
+    spark, root, rows, _ = case
+    by_symbol = defaultdict(list)
+    for r in rows:
+        by_symbol[r["symbol"]].append((r["t"], r["price"] * r["volume"]))
+    for pts in by_symbol.values():
+        pts.sort()
+    result = avg_notional_trailing(trade_log.trades(spark, root), ["partition", "offset", "pos"],
+                                   bucket_ms=bucket_ms, hot_rows=hot_rows, min_piece_ms=min_piece_ms)
+    got = {(r.partition, r.offset, r.pos): r.avg_notional_15s for r in result.collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        pts = by_symbol[r["symbol"]]
+        lo = bisect.bisect_left(pts, (r["t"] - 14_999, -math.inf))
+        hi = bisect.bisect_right(pts, (r["t"], math.inf))
+        vals = [x for _, x in pts[lo:hi]]
+        assert math.isclose(got[(r["partition"], r["offset"], r["pos"])], sum(vals) / len(vals),
+                            rel_tol=1e-9, abs_tol=1e-12)

@@ -10,7 +10,7 @@ from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators import averages, symbols
 from tradewire.operators.ordering import running_max_before
 from tradewire.operators.upsert import resolve_writes
-from tradewire.session import scratch_path
+from tradewire.session import checkpoint_root, scratch_path
 from tradewire.sources import topics
 from tradewire.sources.versioned import write_batch
 from tradewire.sources.avro import reencode_payloads
@@ -54,8 +54,16 @@ def avg_notional_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_notional_trailing(spark: SparkSession, root: str) -> DataFrame:
-    """Per trade, its symbol's mean price*volume over the trailing 15 s."""
-    return averages.avg_notional_trailing(_trades(spark, root), ["partition", "offset", "pos"])
+    """Per trade, its symbol's mean price*volume over the trailing 15 s.
+
+    The decoded trades are read twice (hot-bucket counts, then the windows), so
+    they are materialised once in the checkpoint folder instead of decoding the
+    topic twice.
+    """
+    checkpoint_root(spark)
+    trades_ = _trades(spark, root).select("partition", "offset", "pos", "symbol", "trade_timestamp",
+                                          "price", "volume").checkpoint(eager=True)
+    return averages.avg_notional_trailing(trades_, ["partition", "offset", "pos"])
 
 
 def late_trades(spark: SparkSession, root: str, delay_ms: int = 15_000) -> DataFrame:
