@@ -319,3 +319,31 @@ def test_feed_to_trades_table_keeps_one_whole_trade_per_key(spark, data_dir):
     assert len(table) == len({r.uuid for r in table})
     for r in table:
         assert (r.price, r.volume, r.trade_conditions) in by_key[(r.symbol, r.trade_timestamp)]
+
+
+def test_running_averages_resume_with_state(spark, data_dir):
+    folder, parts = _split_topic(data_dir, "sf0.01", 3)
+    run = tempfile.mkdtemp(prefix="avg-resume-")
+
+    def run_once():
+        q = trade_jobs.append_running_average_history(
+            read_file_topic_stream(spark, folder, max_files_per_trigger=1), f"{run}/h", f"{run}/ck", DRAIN)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    for table, path, i in parts[:2]:
+        _write_in_order(table, path, i)
+    run_once()
+    table, path, i = parts[2]
+    _write_in_order(table, path, i)
+    run_once()  # restarted: the running totals must carry on from the checkpointed state
+    history = trade_jobs.read_average_history(spark, f"{run}/h")
+    final = {r.symbol: r for r in trade_jobs.latest_per_symbol(history).collect()}
+    expected = {r.symbol: r.price_volume_multiply
+                for r in trade_log.avg_notional_by_symbol(spark, f"{data_dir}/sf0.01").collect()}
+    assert set(final) == set(expected)
+    for s, v in expected.items():
+        assert math.isclose(final[s].price_volume_multiply, v, rel_tol=1e-9)
+    # Two batches before the stop and at least one after it (a stateful query may
+    # also run batches that receive no data).
+    assert len(history.select("batch_id").distinct().collect()) >= 3
