@@ -59,7 +59,7 @@ _TRADE_OK = """(
                      CAST(json_extract(e, '$.c[*]') AS JSON[]),
                      lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true))))"""
 
-_CHECKED_FRAMES = f"""
+CHECKED_FRAMES_SQL = f"""
     SELECT frame_id, received_at, body,
         CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
              WHEN coalesce(json_type(body, '$.data'), '') <> 'ARRAY' THEN 'no_data'
@@ -73,7 +73,7 @@ _CHECKED_FRAMES = f"""
 """
 
 REJECTED_FRAMES_SQL = f"""
-SELECT frame_id, reason, received_at FROM ({_CHECKED_FRAMES}) WHERE reason IS NOT NULL
+SELECT frame_id, reason, received_at FROM ({CHECKED_FRAMES_SQL}) WHERE reason IS NOT NULL
 """
 
 AVG_NOTIONAL_FROM_FRAMES_SQL = f"""
@@ -81,7 +81,7 @@ WITH trades AS (
     SELECT json_extract_string(e, '$.s') AS symbol,
            CAST(json_extract(e, '$.p') AS DOUBLE) * CAST(json_extract(e, '$.v') AS DOUBLE) AS notional
     FROM (SELECT unnest(CAST(json_extract(body, '$.data[*]') AS JSON[])) AS e
-          FROM ({_CHECKED_FRAMES}) WHERE reason IS NULL))
+          FROM ({CHECKED_FRAMES_SQL}) WHERE reason IS NULL))
 SELECT symbol, avg(notional) AS price_volume_multiply FROM trades GROUP BY symbol
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewire.functions.columns import json_integer
-from tradewire.plans.frames import _CHECKED_FRAMES
+from tradewire.plans.frames import CHECKED_FRAMES_SQL
 from tradewire.schemas import TOPIC_RECORD
 from tradewire.session import scratch_path
 from tradewire.sources.tables import read_table
@@ -217,7 +217,7 @@ FRAMES_STREAM_INGEST_SQL = f"""
 WITH accepted AS (
     SELECT frame_id, json_extract_string(body, '$.type') AS type,
            CAST(json_extract(body, '$.data[*]') AS JSON[]) AS elems
-    FROM ({_CHECKED_FRAMES}) WHERE reason IS NULL),
+    FROM ({CHECKED_FRAMES_SQL}) WHERE reason IS NULL),
 flat AS (
     SELECT frame_id, type, unnest(elems) AS e, unnest(range(len(elems))) AS pos FROM accepted)
 SELECT frame_id, CAST(pos AS INTEGER) AS pos, type, json_extract_string(e, '$.s') AS symbol,

@@ -8,6 +8,7 @@ adding them again. Readers see the folders as one table partitioned by
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,8 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
     try:
         rows = spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
-    except Exception as err:  # no batch folder yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], full)
+        rows = spark.createDataFrame([], full)  # no batch written yet
     return rows if before is None else rows.where(F.col("batch_id") < before)
