@@ -323,3 +323,15 @@ def test_trailing_average_with_hot_buckets_split(case, hot_rows, bucket_ms, min_
         vals = [x for _, x in pts[lo:hi]]
         assert math.isclose(got[(r["partition"], r["offset"], r["pos"])], sum(vals) / len(vals),
                             rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_envelope_subscription_keeps_the_same_trades(case):
+    from tradewire.operators.symbols import subscribe_envelopes
+    from tradewire.operators.trades import flatten_envelopes
+
+    spark, root, rows, _ = case
+    decoded = trade_log.decoded_records(spark, root).where("ok")
+    for wanted in (["ORBIX:ZQNUSDT"], ["RQP", "nope"], []):
+        kept = flatten_envelopes(subscribe_envelopes(decoded, wanted), keep=["partition", "offset"]).collect()
+        assert sorted((r.symbol, r.price, r.volume) for r in kept) == sorted(
+            (r["symbol"], r["price"], r["volume"]) for r in rows if r["symbol"] in wanted)

@@ -57,6 +57,13 @@ def subscribe(trades: DataFrame, symbols: list[str]) -> DataFrame:
     return trades.where(F.col("symbol").isin(list(symbols)))
 
 
+def subscribe_envelopes(envelopes: DataFrame, symbols: list[str], data_col: str = "data") -> DataFrame:
+    """Envelopes with their trades of unsubscribed symbols removed (byte-exact
+    match), before any unnesting; positions of kept trades are renumbered."""
+    wanted = F.array(*[F.lit(s) for s in symbols]) if symbols else F.array().cast("array<string>")
+    return envelopes.withColumn(data_col, F.filter(data_col, lambda t: F.array_contains(wanted, t["s"])))
+
+
 def validate_terms(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Each request with ``valid``: the term is exactly a listed symbol."""
     return mark_listed(requests, directory, column="term", flag="valid") \
