@@ -79,8 +79,8 @@ def test_symbol_search_ngram_path_equals_broadcast_path(spark, data_dir, subset)
     root = f"{data_dir}/{subset}"
     requests = read_table(spark, root, "ticker_requests")
     directory = read_table(spark, root, "symbol_directory")
-    broadcast = sorted(search_symbols(requests, directory).collect())
-    ngram = sorted(search_symbols(requests, directory, broadcast_rows=0).collect())
+    broadcast = sorted(search_symbols(requests, directory, broadcast_rows=10**9).collect())
+    ngram = sorted(search_symbols(requests, directory).collect())
     assert ngram == broadcast and len(broadcast) > 0
 
 

@@ -8,14 +8,15 @@ threshold, and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions.columns import simple_lower
 
-# Above this many distinct directory rows the substring search switches from a
-# broadcast nested-loop match to an n-gram equi-join.
-SEARCH_BROADCAST_ROWS = 200_000
+# Substring search compares every term with every directory row only when the
+# caller allows it for a directory of at most this many distinct rows; by
+# default it always joins on a shared n-gram, which never evaluates all pairs.
+SEARCH_BROADCAST_ROWS = 0
 _GRAM = 3
 
 
@@ -81,10 +82,11 @@ def search_symbols(requests: DataFrame, directory: DataFrame,
     """For each request, the distinct directory symbols whose symbol or
     description contains the trimmed term, both lower-cased (simple mapping).
 
-    A null or blank term matches nothing. A directory small enough (counted,
-    not assumed) is broadcast and matched against each term; a larger one is
-    joined on a shared n-gram of the term before the substring check, which
-    avoids comparing every term with every directory row.
+    A null or blank term matches nothing. Terms are joined to directory rows
+    on a shared n-gram (the term's first n-gram, n = min(3, its length))
+    before the substring check, so no term is compared with every row. With
+    ``broadcast_rows`` > 0, a directory of at most that many distinct rows
+    (counted, not assumed) is instead broadcast and matched against each term.
     """
     terms = (requests.select("request_id", "term",
                              simple_lower(F.regexp_replace("term", r"(?U)^\s+|\s+\z", "")).alias("_q"))
@@ -93,27 +95,25 @@ def search_symbols(requests: DataFrame, directory: DataFrame,
                .select("symbol", simple_lower(F.col("symbol")).alias("_s"),
                        simple_lower(F.col("description")).alias("_d")))
     found = F.col("_s").contains(F.col("_q")) | F.coalesce(F.col("_d").contains(F.col("_q")), F.lit(False))
-    if entries.count() <= broadcast_rows:
+    if broadcast_rows > 0 and entries.count() <= broadcast_rows:
         matched = terms.join(F.broadcast(entries), found, "inner")
     else:
         matched = _gram_join(terms, entries).where(found)
     return matched.select("request_id", "term", "symbol").distinct()
 
 
+def _grams(text: Column, size: int) -> Column:
+    """All substrings of ``text`` of exactly ``size`` characters."""
+    text = F.coalesce(text, F.lit(""))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.filter(F.transform(starts, lambda i: F.substring(text, i, size)),
+                    lambda g: F.length(g) == size)
+
+
 def _gram_join(terms: DataFrame, entries: DataFrame) -> DataFrame:
     """Candidate pairs sharing the term's first n-gram (n = min(3, term length))."""
     probe = terms.withColumn("_g", F.substring("_q", 1, _GRAM))
-
-    def grams(col: str, size: int) -> DataFrame:
-        text = F.coalesce(F.col(col), F.lit(""))
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-        return (entries.select("symbol", "_s", "_d",
-                               F.explode(F.transform(starts, lambda i: F.substring(text, i, size))).alias("_g"))
-                .where(F.length("_g") == size))
-
-    index = None
-    for size in range(1, _GRAM + 1):
-        for col in ("_s", "_d"):
-            part = grams(col, size)
-            index = part if index is None else index.unionByName(part)
-    return probe.join(index.distinct(), "_g")
+    every_gram = F.array_distinct(F.flatten(F.array(
+        *[_grams(F.col(c), size) for size in range(1, _GRAM + 1) for c in ("_s", "_d")])))
+    index = entries.select("symbol", "_s", "_d", F.explode(every_gram).alias("_g"))
+    return probe.join(index, "_g")
