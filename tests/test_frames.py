@@ -66,7 +66,7 @@ def test_trades_count_a_twice_landed_frame_once(landed):
     assert conditions == {0: '["1",null]', 1: None, 24: None, 25: "[]"}
 
 
-def _python_verdict(body):
+def _python_acceptance(body):
     """Acceptance rule written directly over Python's json module."""
     import json
 
@@ -102,7 +102,7 @@ def test_envelopes_match_python_json(spark, data_dir, subset):
     root = f"{data_dir}/{subset}"
     expected = {}
     for r in pq.read_table(f"{root}/feed_frames.parquet").to_pylist():
-        doc = _python_verdict(r["body"])
+        doc = _python_acceptance(r["body"])
         if doc is not None:
             expected[r["frame_id"]] = (
                 [(t.get("c"), float(t["p"]), t["s"], t["t"], float(t["v"])) for t in doc["data"]], doc["type"])

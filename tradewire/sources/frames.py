@@ -61,7 +61,7 @@ def _trade_ok(e: Column) -> Column:
 
 def _trade_struct(e: Column) -> Column:
     """Typed trade of an element; ``try_`` casts because elements of rejected
-    frames are typed too before the frame's verdict is known."""
+    frames are typed too before the frame is accepted or rejected."""
     return F.struct(
         F.try_variant_get(e, "$.c", "array<string>").alias("c"),
         F.try_variant_get(e, "$.p", "double").alias("p"),
