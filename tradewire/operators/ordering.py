@@ -57,12 +57,25 @@ def _chunk_prefix(summary: DataFrame, value: str, agg, out: str) -> DataFrame:
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position",
                 chunks: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order``, over the whole table."""
+    return number_rows_counted(df, order, name, chunks)[0]
+
+
+def number_rows_counted(df: DataFrame, order: list[Column | str], name: str = "position",
+                        chunks: int | None = None) -> tuple[DataFrame, int]:
+    """``number_rows`` plus the number of rows, known from the per-chunk sizes
+    (one row per chunk, collected) without another pass over the rows."""
     ck = range_chunks(df, order, chunks)
-    sizes = ck.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    starts = _chunk_prefix(sizes, "_n", F.sum, "_start")
-    return (ck.join(F.broadcast(starts), "_chunk")
-            .withColumn(name, F.coalesce(F.col("_start"), F.lit(0)) + F.col("_idx"))
-            .drop("_chunk", "_idx", "_start"))
+    sizes = sorted((r._chunk, r._n) for r in
+                   ck.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for chunk, n in sizes:
+        starts.append((chunk, total))
+        total += n
+    table = ck.sparkSession.createDataFrame(starts, "_chunk int, _start long")
+    numbered = (ck.join(F.broadcast(table), "_chunk")
+                .withColumn(name, F.col("_start") + F.col("_idx"))
+                .drop("_chunk", "_idx", "_start"))
+    return numbered, total
 
 
 def running_max_before(df: DataFrame, order: list[Column | str], value: str, name: str,

@@ -11,7 +11,7 @@ from tradewire.functions.columns import json_compact, json_integer
 from tradewire.operators.ordering import previous_in_group
 from tradewire.sources.versioned import read_batches, write_batch
 from tradewire.streaming.end_topic import (END_RECORD, append_batch, end_offset_before,
-                                           last_batch)
+                                           last_batch, progress_before)
 from tradewire.streaming.trade_jobs import Trigger
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -98,13 +98,11 @@ _MAXIMA = T.StructType([
 ])
 
 
-def _snapshot(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Latest state snapshot written before ``batch_id`` (empty when none)."""
-    rows = read_batches(spark, folder, schema, before=batch_id)
-    latest = rows.agg(F.max("batch_id").alias("b")).first().b
-    if latest is None:
+def _snapshot(spark: SparkSession, folder: str, schema: T.StructType, at: int) -> DataFrame:
+    """The state snapshot written by batch ``at`` (empty when ``at`` is -1)."""
+    if at < 0:
         return spark.createDataFrame([], schema)
-    return rows.where(F.col("batch_id") == latest).drop("batch_id")
+    return read_batches(spark, folder, schema).where(F.col("batch_id") == at).drop("batch_id")
 
 
 def ordered_relay_batch(batch: DataFrame, batch_id: int, end_topic: str, state: str,
@@ -123,8 +121,11 @@ def ordered_relay_batch(batch: DataFrame, batch_id: int, end_topic: str, state:
                 quarantine, batch_id)
     kept = decoded.where(F.col("_v").isNotNull()).select("partition", "offset", "timestamp",
                                                          F.col("_v").alias("value"))
-    held = _snapshot(spark, f"{state}/held", _HELD, batch_id)
-    maxima = _snapshot(spark, f"{state}/maxima", _MAXIMA, batch_id)
+    # Every batch (and the flush) writes progress, held values and maxima, so the
+    # last progress record names the snapshot to continue from.
+    previous, start = progress_before(spark, end_topic, batch_id)
+    held = _snapshot(spark, f"{state}/held", _HELD, previous)
+    maxima = _snapshot(spark, f"{state}/maxima", _MAXIMA, previous)
 
     carried = maxima.select("partition", F.lit(-1).cast("long").alias("offset"),
                             F.lit(None).cast("timestamp").alias("timestamp"),
@@ -148,18 +149,18 @@ def ordered_relay_batch(batch: DataFrame, batch_id: int, end_topic: str, state:
     else:
         release = pending.where(F.col("value") <= frontier)
         keep = pending.where(F.col("value") > frontier)
-    _emit(release, end_topic, batch_id)
+    _emit(release, end_topic, batch_id, start)
     write_batch(keep, f"{state}/held", batch_id)
     write_batch(new_maxima, f"{state}/maxima", batch_id)
     new_maxima.unpersist()
     decoded.unpersist()
 
 
-def _emit(release: DataFrame, end_topic: str, batch_id: int) -> None:
+def _emit(release: DataFrame, end_topic: str, batch_id: int, start: int) -> None:
     rows = release.select("partition", "offset", "timestamp",
                           F.encode(F.col("value").cast("string"), "UTF-8").alias("value"),
                           F.col("value").alias("_n"))
-    append_batch(rows, end_topic, batch_id, ["_n", "timestamp", "partition", "offset"])
+    append_batch(rows, end_topic, batch_id, ["_n", "timestamp", "partition", "offset"], start)
 
 
 def ordered_relay(records: DataFrame, end_topic: str, state: str, quarantine: str,
@@ -177,8 +178,11 @@ def ordered_relay(records: DataFrame, end_topic: str, state: str, quarantine: st
 
 def flush_ordered_relay(spark: SparkSession, end_topic: str, state: str) -> int:
     """Release every held value in order after a bounded run ends."""
-    flush_id = last_batch(spark, end_topic) + 1
-    held = _snapshot(spark, f"{state}/held", _HELD, flush_id)
-    _emit(held, end_topic, flush_id)
+    previous, start = progress_before(spark, end_topic, last_batch(spark, end_topic) + 1)
+    flush_id = previous + 1
+    held = _snapshot(spark, f"{state}/held", _HELD, previous)
+    maxima = _snapshot(spark, f"{state}/maxima", _MAXIMA, previous)
+    _emit(held, end_topic, flush_id, start)
     write_batch(held.where(F.lit(False)), f"{state}/held", flush_id)
+    write_batch(maxima, f"{state}/maxima", flush_id)
     return end_offset_before(spark, end_topic, flush_id + 1)

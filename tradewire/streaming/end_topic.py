@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewire.operators.ordering import number_rows
+from tradewire.operators.ordering import number_rows_counted
 from tradewire.sources.versioned import read_batches, write_batch
 
 END_RECORD = T.StructType([
@@ -30,24 +30,31 @@ def _offsets(topic: str) -> str:
     return f"{topic.rstrip('/')}/_offsets"
 
 
+def progress_before(spark: SparkSession, topic: str, batch_id: int) -> tuple[int, int]:
+    """(last batch id before ``batch_id``, or -1; the next offset it left, or 0)."""
+    progress = read_batches(spark, _offsets(topic), _PROGRESS, before=batch_id)
+    last = progress.orderBy(F.col("batch_id").desc()).first()
+    return (int(last.batch_id), int(last.next_offset)) if last else (-1, 0)
+
+
 def end_offset_before(spark: SparkSession, topic: str, batch_id: int) -> int:
     """Next offset of the topic as left by the batches before ``batch_id``."""
-    progress = read_batches(spark, _offsets(topic), _PROGRESS, before=batch_id)
-    last = progress.orderBy(F.col("batch_id").desc()).select("next_offset").first()
-    return int(last.next_offset) if last else 0
+    return progress_before(spark, topic, batch_id)[1]
 
 
-def append_batch(rows: DataFrame, topic: str, batch_id: int, order: list[Column | str]) -> int:
+def append_batch(rows: DataFrame, topic: str, batch_id: int, order: list[Column | str],
+                 start: int | None = None) -> int:
     """Append ``rows`` (partition, offset, timestamp, value of the source record)
-    in ``order`` as batch ``batch_id``; returns the number of rows written."""
+    in ``order`` as batch ``batch_id``, from offset ``start`` (by default where
+    the earlier batches ended); returns the number of rows written."""
     spark = rows.sparkSession
-    start = end_offset_before(spark, topic, batch_id)
-    numbered = number_rows(rows, order, "_pos")
+    if start is None:
+        start = end_offset_before(spark, topic, batch_id)
+    numbered, written = number_rows_counted(rows, order, "_pos")
     out = numbered.select(F.lit(0).alias("partition"), (F.lit(start) + F.col("_pos")).alias("offset"),
                           "timestamp", "value", F.col("partition").alias("src_partition"),
                           F.col("offset").alias("src_offset"))
     write_batch(out, topic, batch_id)
-    written = read_batches(spark, topic, END_RECORD).where(F.col("batch_id") == batch_id).count()
     write_batch(spark.createDataFrame([(start + written,)], _PROGRESS), _offsets(topic), batch_id)
     return written
 
