@@ -347,3 +347,29 @@ def test_running_averages_resume_with_state(spark, data_dir):
     # Two batches before the stop and at least one after it (a stateful query may
     # also run batches that receive no data).
     assert len(history.select("batch_id").distinct().collect()) >= 3
+
+
+def test_frame_publisher_across_batches(spark, data_dir):
+    from tradewire.plans import frames as frame_plans
+    from tradewire.streaming import frame_jobs
+
+    landed = pq.read_table(f"{data_dir}/odd/feed_frames.parquet").sort_by("received_at")
+    folder = tempfile.mkdtemp(prefix="frames-split-")
+    run = tempfile.mkdtemp(prefix="publish-run-")
+    size = math.ceil(landed.num_rows / 3)
+    for i in range(3):
+        _write_in_order(landed.slice(i * size, size), f"{folder}/part-{i:03d}.parquet", i)
+    # A copy of an early frame lands again in a later file (test input).
+    _write_in_order(landed.slice(0, 1), f"{folder}/part-003.parquet", 3)
+    q = frame_jobs.publish_frames_stream(frame_jobs.read_frames_stream(spark, folder, max_files_per_trigger=1),
+                                         f"{run}/topic", f"{run}/rejects", f"{run}/ck", [0, 1, 2], trigger=DRAIN)
+    q.awaitTermination()
+    assert q.exception() is None
+    records = frame_jobs.read_topic_batches(spark, f"{run}/topic").collect()
+    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
+    accepted = {r.frame_id: r for r in frame_plans.envelopes(spark, f"{data_dir}/odd").collect()}
+    assert len(records) == len(accepted)
+    assert sorted(codec.decode(bytes(r.value))["type"] for r in records) == sorted(e.type for e in accepted.values())
+    for p in {r.partition for r in records}:
+        offsets = sorted(r.offset for r in records if r.partition == p)
+        assert offsets == list(range(len(offsets)))
