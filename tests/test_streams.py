@@ -373,3 +373,29 @@ def test_frame_publisher_across_batches(spark, data_dir):
     for p in {r.partition for r in records}:
         offsets = sorted(r.offset for r in records if r.partition == p)
         assert offsets == list(range(len(offsets)))
+
+
+def test_frame_ingest_resumes_without_loss_or_repeats(spark, data_dir):
+    from tradewire.plans import frames as frame_plans
+    from tradewire.streaming import frame_jobs
+
+    landed = pq.read_table(f"{data_dir}/sf0.01/feed_frames.parquet")
+    folder = tempfile.mkdtemp(prefix="frames-resume-")
+    run = tempfile.mkdtemp(prefix="ingest-run-")
+    half = landed.num_rows // 2
+
+    def ingest():
+        q = frame_jobs.ingest_frames(frame_jobs.read_frames_stream(spark, folder, max_files_per_trigger=1),
+                                     f"{run}/trades", f"{run}/rejects", f"{run}/ck", DRAIN)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    _write_in_order(landed.slice(0, half), f"{folder}/part-000.parquet", 0)
+    ingest()
+    _write_in_order(landed.slice(half), f"{folder}/part-001.parquet", 1)
+    ingest()
+    got = frame_jobs.read_frame_trades(spark, f"{run}/trades")
+    expected = frame_plans.frame_trades(spark.read.parquet(f"{data_dir}/sf0.01/feed_frames.parquet"))
+    assert got.count() == expected.count() == got.select("frame_id", "pos").distinct().count()
+    assert frame_jobs.read_rejects(spark, f"{run}/rejects").count() == \
+        frame_plans.rejected_frames(spark, f"{data_dir}/sf0.01").count()
