@@ -399,3 +399,24 @@ def test_frame_ingest_resumes_without_loss_or_repeats(spark, data_dir):
     assert got.count() == expected.count() == got.select("frame_id", "pos").distinct().count()
     assert frame_jobs.read_rejects(spark, f"{run}/rejects").count() == \
         frame_plans.rejected_frames(spark, f"{data_dir}/sf0.01").count()
+
+
+def test_archive_resumes_without_loss_or_repeats(spark, data_dir):
+    table = pq.read_table(f"{data_dir}/odd/counter_log.parquet").sort_by("timestamp")
+    folder = tempfile.mkdtemp(prefix="archive-in-")
+    run = tempfile.mkdtemp(prefix="archive-run-")
+    half = table.num_rows // 2
+
+    def archive():
+        q = counter_jobs.archive_counters(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
+                                          f"{run}/archive", f"{run}/q", f"{run}/ck", DRAIN)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    _write_in_order(table.slice(0, half), f"{folder}/part-000.parquet", 0)
+    archive()
+    _write_in_order(table.slice(half), f"{folder}/part-001.parquet", 1)
+    archive()
+    got = sorted((r.partition, r.offset, r.value) for r in counter_jobs.read_archive(spark, f"{run}/archive").collect())
+    want = sorted((r.partition, r.offset, r.value) for r in streams.counter_archive(spark, f"{data_dir}/odd").collect())
+    assert got == want
