@@ -1,9 +1,9 @@
 """The symbol directory: search, exact validation and subscription filters.
 
-The directory is a dimension table of listed symbols. Joins against it are
-equi-joins on the symbol (validation) or a substring match (search); Spark
-broadcasts the directory when its measured size is under the broadcast
-threshold, and falls back to a shuffle join otherwise.
+The directory is a dimension table of listed symbols. Validation is an
+equi-join on the symbol; search is an equi-join on a shared n-gram followed by
+the substring check. Spark broadcasts the directory side when its measured
+size is under the broadcast threshold, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def split_listed(rows: DataFrame, directory: DataFrame) -> tuple[DataFrame, Data
 
 
 def subscribe(trades: DataFrame, symbols: list[str]) -> DataFrame:
-    """Trades of the listed symbols, compared byte for byte; an empty list keeps none."""
+    """Trades of the given symbols, compared byte for byte; an empty list keeps none."""
     if not symbols:
         return trades.where(F.lit(False))
     return trades.where(F.col("symbol").isin(list(symbols)))
