@@ -111,3 +111,16 @@ def test_resume_read_records_next_offsets(spark, data_dir, tmp_path):
     assert first.count() == first.where("partition in (0, 1)").count()
     again = trade_log.resume_read(spark, root, committed, "latest", store)
     assert again.count() == 0 and load_committed(spark, store) == (committed, 1)
+
+
+def test_json_compact_rules(spark):
+    from pyspark.sql import functions as F
+
+    from tradewire.functions.columns import json_compact
+
+    # Made-up payloads: JSON values with padding, and texts that are not JSON.
+    cases = {" 17\n": "17", "null": "null", "17.5": "17.5", '"x"': '"x"', " [1, 2] ": "[1,2]",
+             '{"a": 1}': '{"a":1}', "{oops": None, "": None, "x": None}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")
+    got = {r.v: r.j for r in df.select("v", json_compact(F.col("v")).alias("j")).collect()}
+    assert got == {**cases, None: None}
