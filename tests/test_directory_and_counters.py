@@ -124,3 +124,15 @@ def test_json_compact_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")
     got = {r.v: r.j for r in df.select("v", json_compact(F.col("v")).alias("j")).collect()}
     assert got == {**cases, None: None}
+
+
+def test_event_time_is_exact_and_guarded(spark):
+    from pyspark.sql import functions as F
+
+    from tradewire.functions.columns import epoch_ms, event_time
+
+    # Made-up epoch milliseconds: ordinary, negative, and beyond the timestamp range.
+    values = [1704067200123, -1, 0, 9_223_372_036_854_775_807, -9_223_372_036_854_775_808]
+    df = spark.createDataFrame([(v,) for v in values], "t long")
+    got = [r.back for r in df.select(epoch_ms(event_time(F.col("t"))).alias("back")).collect()]
+    assert got == [1704067200123, -1, 0, None, None]
