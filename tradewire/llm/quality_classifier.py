@@ -70,8 +70,8 @@ class ByteNetwork:
         return pa.array(np.concatenate(parts))
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 4, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fits the network by Adam on whole texts in batches of about 128 kB."""
+def train(texts: list[str], labels: list[int], steps: int = 240, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+    """Fits the network by Adam on whole texts in batches of about 128 kB, for about so many steps."""
     rng = np.random.default_rng(seed)
     net = ByteNetwork(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                       rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), 0.0)
@@ -80,8 +80,8 @@ def train(texts: list[str], labels: list[int], epochs: int = 4, rate: float = 0.
         return net
     params = {"filters": net.filters, "bias": net.bias, "weights": net.weights, "intercept": np.zeros(1, np.float32)}
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in params.items()}
-    step = 0
-    for epoch in range(epochs):
+    step, epochs = 0, max(2, round(steps * (1 << 17) / max(1, sum(len(t.encode()) for t in texts))))
+    for epoch in range(min(epochs, steps)):
         order = rng.permutation(len(texts))
         truth = np.array(labels, np.float32)[order]
         for row, data, offsets in text_blocks(pa.array([texts[i] for i in order], pa.large_string()), 1 << 17):
