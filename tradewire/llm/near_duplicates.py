@@ -102,20 +102,20 @@ def common_shingles(docs: DataFrame, most: int = COMMON) -> tuple[np.ndarray, np
 
 
 def _sets_with_prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(_doc, _text, n, set_id, prefix, known): ``known`` tells which prefix shingles are common ones."""
+    """(_doc, _text, n, set_id, prefix, rare): the first ``rare`` shingles of the prefix are no common ones."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(common)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, times = shared.value
         for batch in batches:
-            sizes, ids, firsts, known = [], [], [], []
+            sizes, ids, firsts, rare = [], [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 if not len(shingles):
                     ids.append(None)
                     firsts.append(shingles)
-                    known.append(shingles)
+                    rare.append(0)
                     continue
                 ids.append(int((mix(shingles * _ORDERS[2]).sum() ^ np.uint64(len(shingles))).view(np.int64)))
                 frequency = np.zeros(len(shingles), np.int64)
@@ -124,23 +124,23 @@ def _sets_with_prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray])
                     frequency = np.where(names[at] == shingles, times[at], 0)
                 places = _prefix(shingles, _ORDERS[0], frequency)
                 firsts.append(shingles[places])
-                known.append((frequency[places] > 0).astype(np.uint64))
+                rare.append(int((frequency[places] == 0).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch["_doc"], batch["_text"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(firsts), _lists(known)],
-                ["_doc", "_text", "n", "set_id", "prefix", "known"])
+                [batch["_doc"], batch["_text"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(firsts), pa.array(rare, pa.int64())],
+                ["_doc", "_text", "n", "set_id", "prefix", "rare"])
 
     return docs.select(*[c.alias(k) for k, c in row_key().items()], "text").mapInArrow(
-        prefixes, "_doc long, _text long, n long, set_id long, prefix array<long>, known array<long>")
+        prefixes, "_doc long, _text long, n long, set_id long, prefix array<long>, rare long")
 
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """(shingle, place, n, set_id) for prefix shingles that more than one set may have."""
     classes = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.any_value("n").alias("n"), F.any_value(F.arrays_zip("prefix", "known")).alias("prefix"))
-    postings = (stored(classes).select("set_id", "n", F.posexplode("prefix").alias("place", "_p"))
-                .select(F.col("_p.prefix").alias("shingle"), "place", "n", "set_id", F.col("_p.known").alias("known")))
-    rare = postings.where("known = 0").withColumn("_sets", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
-    return stored(postings.where("known = 1").drop("known").union(rare.where("_sets > 1").drop("known", "_sets")))
+        F.any_value(F.struct("n", "rare", "prefix")).alias("_c")).select("set_id", "_c.*")
+    postings = classes.select(F.posexplode("prefix").alias("place", "shingle"), "n", "set_id", "rare")
+    alone = F.count(F.lit(1)).over(Window.partitionBy("shingle")) == 1
+    rare = postings.where("place < rare").withColumn("_alone", alone).where("not _alone")
+    return stored(postings.where("place >= rare").drop("rare").union(rare.drop("rare", "_alone")).select("shingle", "place", "n", "set_id"))
 
 
 def _needed(n: Column, other: Column) -> Column:
@@ -172,8 +172,12 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFram
     return stored(whole.dropDuplicates(["set_id"]))
 
 
-def _similar(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that share a prefix under each order and enough shingles."""
+    pairs = stored(pairs)
+    if pairs.isEmpty():
+        return pairs
+    whole = _whole_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
     left = whole.select([F.col(c).alias(f"a_{c}") for c in whole.columns])
     right = whole.select([F.col(c).alias(f"b_{c}") for c in whole.columns])
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
@@ -190,7 +194,6 @@ def _pairs(matched: DataFrame) -> DataFrame:
 def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for sets that are linked with another one."""
     postings = _shared_postings(sets)
-    whole = _whole_sets(docs, sets, postings.select("set_id").distinct())
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups, final = None, False
     while True:
@@ -206,7 +209,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             met = (heads.join(leaders, "shingle").where("head.set_id != leader.set_id")
                    .select(F.col("head").alias("x"), F.col("leader").alias("y")).where(_may_match("x", "y")))
-        found = stored(_similar(_pairs(met), whole))
+        found = stored(_similar(docs, sets, _pairs(met)))
         if not found.isEmpty():
             links = links.union(found)
             groups = stored(connected_components(links))
