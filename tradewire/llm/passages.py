@@ -74,10 +74,10 @@ def _matches(seeds: DataFrame) -> DataFrame:
     """Each seed of a document with the place where the first document has it."""
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("_doc", "_text", "place")).alias("_first"),
                                        F.max(F.struct("_doc", "_text")).alias("_last"))
-    shared = stored(firsts.where((F.col("_first._doc") != F.col("_last._doc")) | (F.col("_first._text") != F.col("_last._text")))
+    shared = (firsts.where((F.col("_first._doc") != F.col("_last._doc")) | (F.col("_first._text") != F.col("_last._text")))
                     .select("seed", F.col("_first._doc").alias("other_doc"), F.col("_first._text").alias("other_text"),
                             F.col("_first.place").alias("other_place")))
-    return (seeds.join(small_side(shared), "seed")
+    return (seeds.join(shared, "seed")
             .where((F.col("_doc") != F.col("other_doc")) | (F.col("_text") != F.col("other_text"))))
 
 
