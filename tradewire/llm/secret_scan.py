@@ -277,6 +277,9 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by base kind, a digest of the base spans, all spans."""
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
     base = [r.kind for r in BASE_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     digest = F.sha2(_joined(F.filter("secrets", lambda s: s["kind"].isin(base))), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
