@@ -1,6 +1,7 @@
 """Symbol directory jobs, counter jobs, frames and topic summaries against expected-result SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
 from tradewire.plans import counters, directory, frames, trade_log
@@ -71,19 +72,6 @@ def test_replay_commits_and_resumes(spark, data_dir, tmp_path):
     assert read_from_offsets(records, {0: 5}, "latest").count() == records.where("partition = 0 and offset >= 5").count()
 
 
-@pytest.mark.parametrize("subset", SETS)
-def test_symbol_search_ngram_path_equals_broadcast_path(spark, data_dir, subset):
-    from tradewire.operators.symbols import search_symbols
-    from tradewire.sources.tables import read_table
-
-    root = f"{data_dir}/{subset}"
-    requests = read_table(spark, root, "ticker_requests")
-    directory = read_table(spark, root, "symbol_directory")
-    broadcast = sorted(search_symbols(requests, directory, broadcast_rows=10**9).collect())
-    ngram = sorted(search_symbols(requests, directory).collect())
-    assert ngram == broadcast and len(broadcast) > 0
-
-
 def test_symbol_search_short_and_odd_terms(spark):
     from tradewire.operators.symbols import search_symbols
 
@@ -94,9 +82,8 @@ def test_symbol_search_short_and_odd_terms(spark):
     requests = spark.createDataFrame(
         [(1, " b "), (2, "ALPHA"), (3, None), (4, "   "), (5, "σασ"), (6, "i̇st"), (7, "ist"), (8, "Ｘ")],
         "request_id bigint, term string")
-    for limit in (100, 0):
-        got = sorted((r.request_id, r.symbol) for r in search_symbols(requests, directory, limit).collect())
-        assert got == [(1, "ABC"), (1, "ΣΑΣ"), (2, "ABC"), (5, "ΣΑΣ"), (7, "ΣΑΣ")]
+    got = sorted((r.request_id, r.symbol) for r in search_symbols(requests, directory).collect())
+    assert got == [(1, "ABC"), (1, "ΣΑΣ"), (2, "ABC"), (5, "ΣΑΣ"), (7, "ΣΑΣ")]
 
 
 def test_resume_read_records_next_offsets(spark, data_dir, tmp_path):
@@ -136,3 +123,25 @@ def test_event_time_is_exact_and_guarded(spark):
     df = spark.createDataFrame([(v,) for v in values], "t long")
     got = [r.back for r in df.select(epoch_ms(event_time(F.col("t"))).alias("back")).collect()]
     assert got == [1704067200123, -1, 0, None, None]
+
+
+def test_json_is_exactly_one_document_and_keeps_its_form(spark):
+    from tradewire.functions.columns import json_compact
+
+    # Message texts made up for the test, some deliberately malformed.
+    cases = {"17 x": None, "17,18": None, "1] x": None, " 1.0 ": "1.0", "1e2": "1e2", '{"b": 1, "a": " x  y "}': '{"b":1,"a":" x  y "}', "": None}
+    rows = spark.createDataFrame([(k,) for k in cases], "text string").select("text", json_compact(F.col("text")).alias("out")).collect()
+    assert {r.text: r.out for r in rows} == cases
+
+
+def test_replacing_the_stored_table_leaves_no_old_date_and_an_empty_one_accepts_a_merge(spark, data_dir, tmp_path):
+    from tradewire.plans import serving
+    from tradewire.sources import trades_store
+    from tradewire.sources.tables import read_table
+
+    writes = read_table(spark, f"{data_dir}/sf0.001", "trade_writes")
+    table = str(tmp_path / "table")
+    trades_store.create_table(writes.limit(50), table)
+    trades_store.create_table(writes.limit(0), table)
+    trades_store.merge_into_table(spark, table, writes)
+    assert trades_store.read_stored(spark, table).count() == serving.trades_table(spark, f"{data_dir}/sf0.001").count()

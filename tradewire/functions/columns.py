@@ -41,13 +41,26 @@ def json_encode(value: Column) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when it is not one JSON document."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when it is not exactly one JSON document.
+
+    The parser stops behind the first document, so the text is parsed as the
+    first of two array elements; the second, its hash, is there only if nothing
+    else follows the document.
+    """
+    mark = F.md5(F.encode(text, "UTF-8"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string") == mark
+    return F.when(whole, F.try_parse_json(text))
+
+
+# A JSON string, kept as group 1, or white space outside of one.
+_STRING_OR_SPACE = r"""("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+"""
 
 
 def json_compact(text: Column) -> Column:
-    """Re-encode a JSON document compactly; NULL when the text is not JSON."""
-    return F.to_json(json_value(text))
+    """A JSON document without the white space outside its strings, else as it
+    was written; NULL when the text is not JSON."""
+    return F.when(json_value(text).isNotNull(), F.regexp_replace(text, _STRING_OR_SPACE, "$1"))
 
 
 # A JSON integer, with the white space JSON allows around a value. ``\\z`` (not

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from tradewire.functions.columns import simple_lower
 
-# Substring search compares every term with every directory row only when the
-# caller allows it for a directory of at most this many distinct rows; by
-# default it always joins on a shared n-gram, which never evaluates all pairs.
-SEARCH_BROADCAST_ROWS = 0
 _GRAM = 3
 
 
@@ -77,16 +73,13 @@ def subscription(requests: DataFrame, directory: DataFrame) -> DataFrame:
     return terms.join(listed_symbols(directory), "symbol", "left_semi")
 
 
-def search_symbols(requests: DataFrame, directory: DataFrame,
-                   broadcast_rows: int = SEARCH_BROADCAST_ROWS) -> DataFrame:
+def search_symbols(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """For each request, the distinct directory symbols whose symbol or
     description contains the trimmed term, both lower-cased (simple mapping).
 
     A null or blank term matches nothing. Terms are joined to directory rows
     on a shared n-gram (the term's first n-gram, n = min(3, its length))
-    before the substring check, so no term is compared with every row. With
-    ``broadcast_rows`` > 0, a directory of at most that many distinct rows
-    (counted, not assumed) is instead broadcast and matched against each term.
+    before the substring check, so no term is compared with every row.
     """
     terms = (requests.select("request_id", "term",
                              simple_lower(F.regexp_replace("term", r"(?U)^\s+|\s+\z", "")).alias("_q"))
@@ -95,11 +88,7 @@ def search_symbols(requests: DataFrame, directory: DataFrame,
                .select("symbol", simple_lower(F.col("symbol")).alias("_s"),
                        simple_lower(F.col("description")).alias("_d")))
     found = F.col("_s").contains(F.col("_q")) | F.coalesce(F.col("_d").contains(F.col("_q")), F.lit(False))
-    if broadcast_rows > 0 and entries.count() <= broadcast_rows:
-        matched = terms.join(F.broadcast(entries), found, "inner")
-    else:
-        matched = _gram_join(terms, entries).where(found)
-    return matched.select("request_id", "term", "symbol").distinct()
+    return _gram_join(terms, entries).where(found).select("request_id", "term", "symbol").distinct()
 
 
 def _grams(text: Column, size: int) -> Column:

@@ -124,13 +124,12 @@ def partition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_trades_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The keyed trades table rebuilt from the whole topic in one batch: last
-    write per (symbol, trade_timestamp) by log position. With ``table``, the
-    result replaces whatever that folder held (a rerun never adds to it) and
-    the stored rows are returned."""
+    write per (symbol, trade_timestamp) by log position. The result
+    replaces whatever ``table`` held (by default a new folder), so a rerun never
+    adds to it, and the stored rows are returned."""
     rows = trade_log_trades(_records(spark, root), extra=["topic"])
     resolved = backfill_table(rows)
-    if table is None:
-        return resolved
+    table = table or scratch_path(spark, "trades")
     resolved.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
@@ -156,18 +155,14 @@ def validated_avg_notional(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_symbol_validation(spark: SparkSession, root: str, table: str | None = None,
                             quarantine: str | None = None) -> DataFrame:
-    """Every trade flagged ``valid`` when its symbol is listed. With output
-    folders, listed trades are stored in ``table`` and unlisted ones are set
-    aside in ``quarantine``."""
-    trades_ = _trades(spark, root)
-    directory = read_table(spark, root, "symbol_directory")
-    if table or quarantine:
-        listed, unlisted = symbols.split_listed(trades_, directory)
-        if table:
-            listed.write.mode("overwrite").parquet(table)
-        if quarantine:
-            unlisted.write.mode("overwrite").parquet(quarantine)
-    marked = symbols.mark_listed(trades_, directory)
+    """Every trade flagged ``valid`` when its symbol is listed. Listed trades
+    are stored in ``table`` and unlisted ones set aside in ``quarantine``, by default
+    new folders. The topic is decoded once."""
+    checked = scratch_path(spark, "checked-trades")
+    symbols.mark_listed(_trades(spark, root), read_table(spark, root, "symbol_directory")).write.parquet(checked)
+    marked = spark.read.parquet(checked)
+    marked.where("valid").drop("valid").write.mode("overwrite").parquet(table or scratch_path(spark, "trades"))
+    marked.where("not valid").drop("valid").write.mode("overwrite").parquet(quarantine or scratch_path(spark, "unlisted-trades"))
     return marked.select("partition", "offset", "pos", "symbol", "valid")
 
 

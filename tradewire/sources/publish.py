@@ -39,7 +39,7 @@ def with_offsets(rows: DataFrame, ends: DataFrame | None, order: list[Column | s
             .drop("_n", "_end"))
 
 
-def write_topic_files(records: DataFrame, folder: str, max_records_per_file: int | None = 1000,
+def write_topic_files(records: DataFrame, folder: str, max_records_per_file: int | None = None,
                       mode: str = "append") -> None:
     """Write topic records (Kafka record columns) as Parquet files."""
     writer = records.write.mode(mode)

@@ -18,7 +18,7 @@ RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                      starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = 1000,
+                      starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
                       min_partitions: int | None = None, **options: str) -> DataFrame:
     """Stream a Kafka topic; progress lives in the query checkpoint, so a
     restarted query resumes after the last committed batch."""

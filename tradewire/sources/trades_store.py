@@ -26,8 +26,12 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.select(*STORED_COLUMNS).withColumn(DATE_COLUMN, F.to_date("trade_timestamp"))
 
 
-def _write(df: DataFrame, table: str, mode: str) -> None:
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+def _write(df: DataFrame, table: str, replace: str) -> None:
+    """``replace``: "static" for the whole table, "dynamic" for the dates of ``df``.
+
+    A date's rows meet in a few tasks, by date and symbol, so it gets few files."""
+    (df.repartition(DATE_COLUMN, F.pmod(F.xxhash64("symbol"), F.lit(16)))
+     .write.mode("overwrite").option("partitionOverwriteMode", replace)
      .partitionBy(DATE_COLUMN).parquet(table))
 
 
@@ -38,7 +42,7 @@ def read_stored(spark: SparkSession, table: str) -> DataFrame:
 
 def create_table(resolved: DataFrame, table: str) -> None:
     """Write a resolved table (with its ordering columns), replacing any old one."""
-    _write(_dated(resolved), table, "overwrite")
+    _write(_dated(resolved), table, "static")
 
 
 def merge_into_table(spark: SparkSession, table: str, new_writes: DataFrame) -> None:
@@ -51,9 +55,10 @@ def merge_into_table(spark: SparkSession, table: str, new_writes: DataFrame) ->
     checkpoint_root(spark)
     new = _dated(new_writes)
     dates = new.select(DATE_COLUMN).distinct()
-    current = spark.read.parquet(table).join(dates, DATE_COLUMN, "left_semi")
+    current = spark.read.schema(new.schema).parquet(table)  # the table may be empty
+    current = current.join(dates, DATE_COLUMN, "left_semi")
     merged = merge_writes(current.drop(DATE_COLUMN), new.drop(DATE_COLUMN))
-    _write(_dated(merged).checkpoint(eager=True), table, "overwrite")
+    _write(_dated(merged).checkpoint(eager=True), table, "dynamic")
 
 
 def served(stored: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def frames_to_records(accepted: DataFrame, partitions: list[int], ends: DataFram
 
 def publish_frames(landed: DataFrame, topic: str, partitions: list[int],
                    existing: DataFrame | None = None, rejects: str | None = None,
-                   max_records_per_file: int = 1000) -> None:
+                   max_records_per_file: int | None = None) -> None:
     """Validate landed frames once, append each accepted frame_id once to the
     file topic ``topic`` (after the existing topic's ends, with its frame_id
     beside the record columns) and write rejected frames with their reason to
@@ -153,7 +153,7 @@ def read_topic_batches(spark: SparkSession, topic: str) -> DataFrame:
             .drop("batch_id"))
 
 
-def write_records(records: DataFrame, topic: str, max_records_per_file: int = 1000,
+def write_records(records: DataFrame, topic: str, max_records_per_file: int | None = None,
                   extra: list[str] | None = None) -> None:
     """Append published records (Kafka record columns, plus ``extra``) to a file topic."""
     write_topic_files(records.select(*TOPIC_RECORD.fieldNames(), *(extra or [])), topic,
