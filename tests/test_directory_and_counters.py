@@ -94,7 +94,8 @@ def test_resume_read_records_next_offsets(spark, data_dir, tmp_path):
     store = str(tmp_path / "offsets")
     first = trade_log.resume_read(spark, root, {0: 10, 1: 0}, "latest", store)
     committed, version = load_committed(spark, store)
-    assert version == 0 and set(committed) == {0, 1}
+    ends = {r.partition: r.max_offset + 1 for r in trade_log.partition_summary(spark, root).where("topic = 'trades'").collect()}
+    assert version == 0 and committed == ends and len(ends) > 2
     assert first.count() == first.where("partition in (0, 1)").count()
     again = trade_log.resume_read(spark, root, committed, "latest", store)
     assert again.count() == 0 and load_committed(spark, store) == (committed, 1)

@@ -113,12 +113,49 @@ def test_ordered_relay_hand_case_across_batches(spark):
     assert q.exception() is None
     emitted = read_end_topic(spark, f"{run}/end")
     assert [int(bytes(r.value)) for r in emitted.orderBy("offset").collect()] == [7, 8, 9, 9, 10, 10]
-    counter_jobs.flush_ordered_relay(spark, f"{run}/end", f"{run}/state")
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
     final = read_end_topic(spark, f"{run}/end").orderBy("offset").collect()
     assert [int(bytes(r.value)) for r in final] == [7, 8, 9, 9, 10, 10, 11, 12]
     assert [r.offset for r in final] == list(range(8))
 
 
+def test_ordered_relay_goes_on_after_flushes_and_idle_runs(spark):
+    folder, run = tempfile.mkdtemp(prefix="ordered-relay-in-"), tempfile.mkdtemp(prefix="ordered-relay-run-")
+
+    def relay():
+        q = counter_jobs.ordered_relay(read_file_topic_stream(spark, folder, max_files_per_trigger=1), f"{run}/end",
+                                       f"{run}/state", f"{run}/q", f"{run}/ck", active=[1, 2], trigger=DRAIN)
+        q.awaitTermination()
+        counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
+        return [(r.offset, int(bytes(r.value))) for r in read_end_topic(spark, f"{run}/end").orderBy("offset").collect()]
+
+    # Made-up counters; partition 2 first sends after partition 1 has gone ahead.
+    _write_counter_files(folder, [[(1, 0, "9"), (1, 1, "10")]])
+    assert relay() == relay() == [(0, 9), (1, 10)]
+    more = tempfile.mkdtemp(prefix="ordered-relay-more-")
+    _write_counter_files(more, [[(2, 0, "7"), (2, 1, "8"), (1, 2, "11")]])
+    _write_in_order(pq.read_table(f"{more}/batch-000.parquet"), f"{folder}/batch-900.parquet", 90)
+    assert relay() == list(enumerate([7, 8, 9, 10, 11]))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_relay_keeps_arrival_order_for_any_batching(spark, data_dir, parts):
+    # Each partition arrives in order, but whole partitions arrive apart.
+    table = pq.read_table(f"{data_dir}/odd/counter_log.parquet").sort_by([("partition", "ascending"), ("timestamp", "ascending")])
+    folder, run = tempfile.mkdtemp(prefix="relay-split-"), tempfile.mkdtemp(prefix="relay-run-")
+    size = math.ceil(table.num_rows / parts)
+    for i in range(parts):
+        _write_in_order(table.slice(i * size, size), f"{folder}/part-{i:03d}.parquet", i)
+    q = counter_jobs.relay_counters(read_file_topic_stream(spark, folder, max_files_per_trigger=1), f"{run}/end",
+                                    f"{run}/state", f"{run}/q", f"{run}/ck",
+                                    active=table["partition"].unique().to_pylist(), trigger=DRAIN)
+    q.awaitTermination()
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
+    out = read_end_topic(spark, f"{run}/end").orderBy("offset").collect()
+    arrival = [(r.timestamp, r.src_partition, r.src_offset) for r in out]
+    assert len(out) > 0 and arrival == sorted(arrival) and [r.offset for r in out] == list(range(len(out)))
+
+
 def test_ordered_relay_fails_on_descending_partition(spark):
     folder = tempfile.mkdtemp(prefix="ordered-relay-in-")
     run = tempfile.mkdtemp(prefix="ordered-relay-run-")
@@ -136,15 +173,16 @@ def test_relay_resumes_from_checkpoint_without_loss_or_repeats(spark):
     first = [[(1, 0, "3"), (2, 0, " 4\n")], [(1, 1, "null"), (2, 1, "{oops")]]
     _write_counter_files(folder, first)
     records = read_file_topic_stream(spark, folder, max_files_per_trigger=1)
-    q = counter_jobs.relay_counters(records, f"{run}/end", f"{run}/q", f"{run}/ck", DRAIN)
+    q = counter_jobs.relay_counters(records, f"{run}/end", f"{run}/state", f"{run}/q", f"{run}/ck", trigger=DRAIN)
     q.awaitTermination()
     # More data lands after the stop; the restarted query picks up only the new file.
     more = tempfile.mkdtemp(prefix="relay-more-")
     _write_counter_files(more, [[(1, 2, "5"), (2, 2, "17.5")]])
     _write_in_order(pq.read_table(f"{more}/batch-000.parquet"), f"{folder}/batch-900.parquet", 90)
     q = counter_jobs.relay_counters(read_file_topic_stream(spark, folder, max_files_per_trigger=1),
-                                    f"{run}/end", f"{run}/q", f"{run}/ck", DRAIN)
+                                    f"{run}/end", f"{run}/state", f"{run}/q", f"{run}/ck", trigger=DRAIN)
     q.awaitTermination()
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
     out = read_end_topic(spark, f"{run}/end").orderBy("offset").collect()
     assert [r.offset for r in out] == list(range(5))
     assert [bytes(r.value).decode() for r in out] == ["3", "4", "null", "5", "17.5"]
@@ -285,7 +323,7 @@ def test_ordered_relay_sorted_for_any_batching(spark, data_dir, parts):
     q.awaitTermination()
     assert q.exception() is None
     released_before_flush = read_end_topic(spark, f"{run}/end").count()
-    counter_jobs.flush_ordered_relay(spark, f"{run}/end", f"{run}/state")
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
     out = read_end_topic(spark, f"{run}/end").orderBy("offset").collect()
     archived = streams.counter_archive(spark, f"{data_dir}/odd").collect()
     values = [int(bytes(r.value)) for r in out]
@@ -375,6 +413,37 @@ def test_frame_publisher_across_batches(spark, data_dir):
         assert offsets == list(range(len(offsets)))
 
 
+def test_late_frames_are_published_once(spark, data_dir):
+    from tradewire.streaming import frame_jobs
+
+    # Newest frames land first, then the others (up to a week late), then all of them again.
+    landed = pq.read_table(f"{data_dir}/odd/feed_frames.parquet").sort_by([("received_at", "descending")])
+    folder, run = tempfile.mkdtemp(prefix="frames-late-"), tempfile.mkdtemp(prefix="publish-late-")
+    half = landed.num_rows // 2
+    for i, part in enumerate([landed.slice(0, half), landed.slice(half), landed]):
+        _write_in_order(part, f"{folder}/part-{i:03d}.parquet", i)
+        q = frame_jobs.publish_frames_stream(frame_jobs.read_frames_stream(spark, folder, max_files_per_trigger=1),
+                                             f"{run}/topic", f"{run}/rejects", f"{run}/ck", [0, 1], trigger=DRAIN)
+        q.awaitTermination()
+    published = frame_jobs.read_topic_batches(spark, f"{run}/topic").count()
+    rejected = spark.read.parquet(f"{run}/rejects").count()
+    assert published + rejected == len(set(landed["frame_id"].to_pylist())) and published > rejected > 0
+
+
+def test_publishing_the_same_frames_again_adds_nothing(spark, data_dir):
+    from tradewire.streaming import frame_jobs
+
+    landed = spark.read.parquet(f"{data_dir}/odd/feed_frames.parquet")
+    topic = tempfile.mkdtemp(prefix="publish-twice-") + "/topic"
+    frame_jobs.publish_frames(landed.where("frame_id % 2 = 0"), topic, [0, 1])
+    frame_jobs.publish_frames(landed, topic, [0, 1])
+    first = spark.read.parquet(topic)
+    count = first.count()
+    frame_jobs.publish_frames(landed, topic, [0, 1])
+    again = spark.read.parquet(topic)
+    assert count == again.count() == again.select("frame_id").distinct().count() == again.select("partition", "offset").distinct().count()
+
+
 def test_frame_ingest_resumes_without_loss_or_repeats(spark, data_dir):
     from tradewire.plans import frames as frame_plans
     from tradewire.streaming import frame_jobs

@@ -104,12 +104,24 @@ def market_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return stored.join(latest.select("symbol", "price_volume_multiply"), "symbol", "full")
 
 
+def _counter_partitions(spark: SparkSession, root: str) -> list[int]:
+    """Partitions of the counter topic that hold records (one row each)."""
+    return [r.partition for r in read_table(spark, root, "counter_log").select("partition").distinct().collect()]
+
+
+def _relayed(spark: SparkSession, root: str, run: str) -> str:
+    """Relay the whole counter topic; returns the folder of the end topic."""
+    run_to_end(counter_jobs.relay_counters(
+        _topic_stream(spark, root, "counter_log"), f"{run}/end", f"{run}/relay-state", f"{run}/relay-quarantine",
+        f"{run}/relay-checkpoint", _counter_partitions(spark, root), DRAIN))
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/relay-state")
+    return f"{run}/end"
+
+
 def counter_relay(spark: SparkSession, root: str) -> DataFrame:
     """Relay the counter topic into a one-partition end topic; return it."""
-    run = scratch_path(spark, "counter-relay")
-    run_to_end(counter_jobs.relay_counters(_topic_stream(spark, root, "counter_log"), f"{run}/end",
-                                           f"{run}/quarantine", f"{run}/checkpoint", DRAIN))
-    return read_end_topic(spark, f"{run}/end").select("offset", "value", "src_partition", "src_offset")
+    end = _relayed(spark, root, scratch_path(spark, "counter-relay"))
+    return read_end_topic(spark, end).select("offset", "value", "src_partition", "src_offset")
 
 
 def counter_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -123,9 +135,7 @@ def counter_archive(spark: SparkSession, root: str) -> DataFrame:
 def counter_relay_archive(spark: SparkSession, root: str) -> DataFrame:
     """Relay into the end topic, then drain the end topic into archive files."""
     run = scratch_path(spark, "counter-relay-archive")
-    run_to_end(counter_jobs.relay_counters(_topic_stream(spark, root, "counter_log"), f"{run}/end",
-                                           f"{run}/relay-quarantine", f"{run}/relay-checkpoint", DRAIN))
-    end = counter_jobs.read_end_topic_stream(spark, f"{run}/end")
+    end = counter_jobs.read_end_topic_stream(spark, _relayed(spark, root, run))
     run_to_end(counter_jobs.archive_counters(end, f"{run}/archive", f"{run}/archive-quarantine",
                                              f"{run}/archive-checkpoint", DRAIN))
     return counter_jobs.read_archive(spark, f"{run}/archive").select(
@@ -133,12 +143,14 @@ def counter_relay_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counter_ordered_relay(spark: SparkSession, root: str, active: list[int] | None = None) -> DataFrame:
-    """Relay counters in ascending value order across batches, flush, return the end topic."""
+    """Relay counters in ascending value order across batches, flush, return the end
+    topic. ``active`` partitions hold values back, by default all that have records."""
+    active = _counter_partitions(spark, root) if active is None else active
     run = scratch_path(spark, "ordered-relay")
     run_to_end(counter_jobs.ordered_relay(_topic_stream(spark, root, "counter_log"), f"{run}/end",
                                           f"{run}/state", f"{run}/quarantine", f"{run}/checkpoint",
                                           active, DRAIN))
-    counter_jobs.flush_ordered_relay(spark, f"{run}/end", f"{run}/state")
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
     return read_end_topic(spark, f"{run}/end").select(
         F.col("offset").alias("position"), json_integer(F.col("value")).alias("value"),
         F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"))

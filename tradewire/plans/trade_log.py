@@ -12,7 +12,6 @@ from tradewire.operators.ordering import running_max_before
 from tradewire.operators.upsert import resolve_writes
 from tradewire.session import checkpoint_root, scratch_path
 from tradewire.sources import topics
-from tradewire.sources.versioned import write_batch
 from tradewire.sources.avro import reencode_payloads
 from tradewire.sources.tables import read_table
 from tradewire.sources.trade_topic import TRADE_COLUMNS, decode_trade_log, trade_log_trades
@@ -103,16 +102,15 @@ def resume_read(spark: SparkSession, root: str, committed: dict[int, int] | None
                 reset: str = "earliest", store: str | None = None) -> DataFrame:
     """Records from each partition's committed offset (or per ``reset``).
 
-    The next offset per partition after this read is recorded as a new
-    version of the offsets ``store`` (a fresh one under the checkpoint root
-    when not given), where the next read can resume.
+    The records are stored first; then the next offset of every partition is
+    recorded in the offsets ``store`` (by default a new one), where the next read
+    resumes unless ``committed`` says otherwise.
     """
-    read = topics.read_from_offsets(_records(spark, root), committed, reset)
-    store = store or scratch_path(spark, "trade-log-offsets")
-    _, version = topics.load_committed(spark, store)
-    write_batch(topics.next_offsets(read, committed).select("partition", F.col("next_offset").cast("long")),
-                store, version + 1)
-    return read.select("partition", "offset", "timestamp", "value")
+    read = scratch_path(spark, "trade-records")
+    topics.replay(spark, _records(spark, root).select("partition", "offset", "timestamp", "value"),
+                  store or scratch_path(spark, "trade-log-offsets"), lambda records: records.write.parquet(read),
+                  reset, committed)
+    return spark.read.parquet(read)
 
 
 def partition_summary(spark: SparkSession, root: str) -> DataFrame:

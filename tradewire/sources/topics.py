@@ -7,7 +7,9 @@ columns, which Spark's file source streams with checkpointed progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +53,12 @@ def read_file_topic_stream(spark: SparkSession, folder: str, file_glob: str | No
     return reader.parquet(folder).select(*RECORD_COLUMNS)
 
 
+def _by_partition(offsets: dict[int, int]) -> Column:
+    """The offset given for a record's partition, or null."""
+    pairs = [x for p, o in sorted(offsets.items()) for x in (F.lit(int(p)), F.lit(int(o)))]
+    return F.element_at(F.create_map(*pairs), F.col("partition")) if pairs else F.lit(None).cast("long")
+
+
 def read_from_offsets(records: DataFrame, committed: dict[int, int] | None = None,
                       reset: str = "earliest") -> DataFrame:
     """Records at or after each partition's committed offset.
@@ -60,29 +68,11 @@ def read_from_offsets(records: DataFrame, committed: dict[int, int] | None = Non
     """
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
-    committed = committed or {}
-    if committed:
-        pairs = [x for p, o in sorted(committed.items()) for x in (F.lit(int(p)), F.lit(int(o)))]
-        start = F.element_at(F.create_map(*pairs), F.col("partition"))
-    else:
-        start = F.lit(None).cast("long")
+    start = _by_partition(committed or {})
     unset = F.lit(reset == "earliest")
     return records.where(F.when(start.isNull(), unset).otherwise(F.col("offset") >= start))
 
 
-def next_offsets(read: DataFrame, committed: dict[int, int] | None = None) -> DataFrame:
-    """Per partition, the next offset to read after ``read``: one past its
-    greatest offset, or the committed offset when nothing new was read."""
-    spark = read.sparkSession
-    seen = read.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    if not committed:
-        return seen
-    before = spark.createDataFrame([(int(p), int(o)) for p, o in committed.items()],
-                                   "partition int, committed long")
-    return (before.join(seen, "partition", "full")
-            .select("partition", F.greatest("next_offset", "committed").alias("next_offset")))
-
-
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per (topic, partition) with records: count, offset range, missing offsets
     inside that range, record time range and null values."""
@@ -115,24 +105,21 @@ def load_committed(spark: SparkSession, store: str) -> tuple[dict[int, int], int
     return {int(r.partition): int(r.next_offset) for r in rows}, int(latest)
 
 
-def replay(spark: SparkSession, records: DataFrame, store: str, consume,
-           reset: str = "earliest") -> dict[int, int]:
-    """Read the records after the reader's committed offsets, hand them to
-    ``consume`` and, once it returns, commit the next offset per partition as a
-    new version of ``store``. A failed consume commits nothing, so the same
-    records are read again (at-least-once; idempotent consumers make it exact).
-    Returns the newly committed offsets."""
-    committed, version = load_committed(spark, store)
-    batch = read_from_offsets(records, committed, reset).persist()
-    try:
-        consume(batch)
-        offsets = next_offsets(batch, committed)
-        if reset == "latest":
-            # Partitions never read still start at their end from now on.
-            ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-            offsets = (ends.join(offsets, "partition", "left")
-                       .select("partition", F.coalesce("next_offset", "_end").alias("next_offset")))
-        write_batch(offsets.select("partition", F.col("next_offset").cast("long")), store, version + 1)
-    finally:
-        batch.unpersist()
-    return load_committed(spark, store)[0]
+def replay(spark: SparkSession, records: DataFrame, store: str, consume: Callable[[DataFrame], None],
+           reset: str = "earliest", committed: dict[int, int] | None = None) -> dict[int, int]:
+    """Hand the records after the committed offsets to ``consume`` and, once it
+    returns, commit the next offset of every partition as a new version of ``store``.
+
+    The read ends where the topic ended at the start. A failed consume commits nothing,
+    so the same records are read again (at least once; idempotent consumers
+    make it exact). ``committed`` replaces the offsets found in ``store``.
+    Returns the newly committed offsets.
+    """
+    known, version = load_committed(spark, store)
+    start = known if committed is None else committed
+    # One row for each topic partition.
+    ends = {r.partition: r.end for r in records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+    consume(read_from_offsets(records, start, reset).where(F.col("offset") < _by_partition(ends)))
+    offsets = {p: max(ends.get(p, 0), start.get(p, 0)) for p in {*ends, *start}}
+    write_batch(spark.createDataFrame(sorted(offsets.items()), _COMMITTED), store, version + 1)
+    return offsets

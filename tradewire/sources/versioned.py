@@ -23,15 +23,23 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """All rows of ``table`` with their ``batch_id`` (empty when nothing was
-    written yet); only batches below ``before`` when given."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+def read_if_written(spark: SparkSession, table: str, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet rows under ``path`` (a folder or pattern within ``table``), none if there is no such path."""
     try:
-        rows = spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
+        return spark.read.schema(schema).option("basePath", table).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], full)  # no batch written yet
-    return rows if before is None else rows.where(F.col("batch_id") < before)
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows of ``table`` with their ``batch_id`` (empty when nothing was written yet)."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+    return read_if_written(spark, table, f"{table.rstrip('/')}/batch_id=*", full)
+
+
+def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows of one batch, without listing the others (empty when it was not written)."""
+    folder = batch_folder(table, batch_id)
+    return read_if_written(spark, folder, folder, schema)

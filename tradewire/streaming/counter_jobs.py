@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradewire.functions.columns import json_compact, json_integer
 from tradewire.operators.ordering import previous_in_group
-from tradewire.sources.versioned import read_batches, write_batch
-from tradewire.streaming.end_topic import (END_RECORD, append_batch, end_offset_before,
-                                           last_batch, progress_before)
+from tradewire.sources.versioned import read_batch, read_batches, write_batch
+from tradewire.streaming.end_topic import END_RECORD, append_batch, last_streamed_batch
 from tradewire.streaming.trade_jobs import Trigger
 
-ARRIVAL = ["timestamp", "partition", "offset"]
+MERGED = ["key", "timestamp", "partition", "offset"]
 
 ARCHIVE_RECORD = T.StructType([
     T.StructField("partition", T.IntegerType(), True),
@@ -30,24 +29,114 @@ class DescendingPartitionError(RuntimeError):
     """A source partition's values went down in offset order."""
 
 
-def relay_counters(records: DataFrame, end_topic: str, quarantine: str, checkpoint: str,
-                   trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Forward every JSON record to the one-partition end topic, compactly
-    re-encoded, in (timestamp, partition, offset) order within each batch.
-    Values that are not JSON are set aside in ``quarantine``."""
+# State of a relay, one version for each batch. ``key`` is what the end topic is ordered by.
+_HELD = T.StructType([
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("value", T.BinaryType(), True),
+    T.StructField("key", T.LongType(), True),
+])
+_GREATEST = T.StructType([
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("key", T.LongType(), True),
+])
+
+
+def _merge_batch(records: DataFrame, batch_id: int, end_topic: str, state: str,
+                 active: list[int] | None, with_equal: bool) -> None:
+    """Append, in ``key`` order, the held and new records that no later one can precede.
+
+    Those are the records below the frontier, the least over the active partitions
+    of each one's greatest key so far (``with_equal``: also those at the frontier).
+    The rest stay held. Nothing is released until every active partition has a record.
+    """
+    spark = records.sparkSession
+    greatest = read_batch(spark, f"{state}/greatest", _GREATEST, batch_id - 1).unionByName(
+        records.select("partition", "key")).groupBy("partition").agg(F.max("key").alias("key"))
+    write_batch(greatest, f"{state}/greatest", batch_id)
+    # One row for each topic partition.
+    seen = {r.partition: r.key for r in read_batch(spark, f"{state}/greatest", _GREATEST, batch_id).collect()}
+    wanted = set(seen if active is None else active)
+    if wanted and wanted <= set(seen):
+        frontier = F.lit(min(seen[p] for p in wanted))
+        ready = F.col("key") <= frontier if with_equal else F.col("key") < frontier
+    else:
+        ready = F.lit(False)
+    pending = read_batch(spark, f"{state}/held", _HELD, batch_id - 1).unionByName(records)
+    write_batch(pending.where(~ready), f"{state}/held", batch_id)
+    append_batch(pending.where(ready), end_topic, batch_id, MERGED)
+
+
+def flush_relay(spark: SparkSession, end_topic: str, state: str) -> int:
+    """Append every held record in order after a bounded run of a relay; returns
+    the topic's next offset.
+
+    Only the last flush counts: a relay that runs on takes the flushed records back
+    and places them anew among the later ones, so the topic stays in order.
+    """
+    last = last_streamed_batch(spark, end_topic)
+    return append_batch(read_batch(spark, f"{state}/held", _HELD, last), end_topic, last + 1, MERGED, flushed=True)
+
+
+def relay_counters(records: DataFrame, end_topic: str, state: str, quarantine: str, checkpoint: str,
+                   active: list[int] | None = None, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Forward every JSON record to the one-partition end topic, without the white
+    space around its tokens, in (timestamp, partition, offset) order.
+
+    Records wait in ``state`` until each of the ``active`` partitions (by default
+    those seen so far) has reached a later time; ``flush_relay`` releases the rest
+    after a bounded run. A record older than what its partition sent in an
+    earlier batch may come late. Values that are not JSON are set aside in ``quarantine``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_json", json_compact(F.col("value").cast("string"))).persist()
-        forwarded = (batch.where(F.col("_json").isNotNull())
-                     .select("partition", "offset", "timestamp", F.encode("_json", "UTF-8").alias("value")))
-        append_batch(forwarded, end_topic, batch_id, ARRIVAL)
         write_batch(batch.where(F.col("_json").isNull()).select("partition", "offset", "timestamp", "value"),
                     quarantine, batch_id)
+        forwarded = batch.where(F.col("_json").isNotNull()).select(
+            "partition", "offset", "timestamp", F.encode("_json", "UTF-8").alias("value"),
+            F.unix_micros("timestamp").alias("key"))
+        _merge_batch(forwarded, batch_id, end_topic, state, active, with_equal=False)
         batch.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()
 
 
+def ordered_relay(records: DataFrame, end_topic: str, state: str, quarantine: str,
+                  checkpoint: str, active: list[int] | None = None,
+                  trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Relay counters into a one-partition end topic kept in ascending value
+    order across batches. Fails if a source partition's values go down.
+
+    Values wait in ``state`` until each of the ``active`` partitions (by default
+    those seen so far) has reached them; ``flush_relay`` releases the rest after a
+    bounded run. Values that are not JSON integers are set aside in ``quarantine``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.select("partition", "offset", "timestamp",
+                               json_integer(F.col("value")).alias("key"), "value").persist()
+        write_batch(decoded.where(F.col("key").isNull()).select("partition", "offset", "timestamp", "value"),
+                    quarantine, batch_id)
+        kept = decoded.where(F.col("key").isNotNull()).withColumn(
+            "value", F.encode(F.col("key").cast("string"), "UTF-8"))
+        _require_ascent(kept, read_batch(batch.sparkSession, f"{state}/greatest", _GREATEST, batch_id - 1))
+        _merge_batch(kept, batch_id, end_topic, state, active, with_equal=True)
+        decoded.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return trigger.apply(writer).start()
+
+
+def _require_ascent(kept: DataFrame, greatest: DataFrame) -> None:
+    """Fail if a partition's keys go down, from its greatest earlier one on."""
+    carried = greatest.select("partition", F.lit(-1).cast("long").alias("offset"), "key")
+    steps = previous_in_group(kept.select("partition", "offset", "key").unionByName(carried), "partition",
+                              ["partition", "offset"], "key", "_before")
+    if not steps.where(F.col("key") < F.col("_before")).isEmpty():
+        raise DescendingPartitionError("a source partition's values decrease in offset order")
+
+
 def archive_counters(records: DataFrame, archive: str, quarantine: str, checkpoint: str,
                      trigger: Trigger = Trigger()) -> StreamingQuery:
     """Drain a counter topic into archive files, decoding JSON integers; other
@@ -83,106 +172,3 @@ def read_end_topic_stream(spark: SparkSession, end_topic: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(end_topic)
-
-
-# State of the ordered relay, versioned by batch id.
-_HELD = T.StructType([
-    T.StructField("partition", T.IntegerType(), True),
-    T.StructField("offset", T.LongType(), True),
-    T.StructField("timestamp", T.TimestampType(), True),
-    T.StructField("value", T.LongType(), True),
-])
-_MAXIMA = T.StructType([
-    T.StructField("partition", T.IntegerType(), True),
-    T.StructField("max_value", T.LongType(), True),
-])
-
-
-def _snapshot(spark: SparkSession, folder: str, schema: T.StructType, at: int) -> DataFrame:
-    """The state snapshot written by batch ``at`` (empty when ``at`` is -1)."""
-    if at < 0:
-        return spark.createDataFrame([], schema)
-    return read_batches(spark, folder, schema).where(F.col("batch_id") == at).drop("batch_id")
-
-
-def ordered_relay_batch(batch: DataFrame, batch_id: int, end_topic: str, state: str,
-                        quarantine: str, active: list[int] | None = None) -> None:
-    """One micro-batch of the ordered relay.
-
-    Releases, in ascending value order, the held and new values not above the
-    frontier (the least over active partitions of each partition's greatest
-    value so far); the rest stay held. Nothing is released until every active
-    partition has a value. Fails if a partition's values go down.
-    """
-    spark = batch.sparkSession
-    decoded = batch.select("partition", "offset", "timestamp",
-                           json_integer(F.col("value")).alias("_v"), "value").persist()
-    write_batch(decoded.where(F.col("_v").isNull()).select("partition", "offset", "timestamp", "value"),
-                quarantine, batch_id)
-    kept = decoded.where(F.col("_v").isNotNull()).select("partition", "offset", "timestamp",
-                                                         F.col("_v").alias("value"))
-    # Every batch (and the flush) writes progress, held values and maxima, so the
-    # last progress record names the snapshot to continue from.
-    previous, start = progress_before(spark, end_topic, batch_id)
-    held = _snapshot(spark, f"{state}/held", _HELD, previous)
-    maxima = _snapshot(spark, f"{state}/maxima", _MAXIMA, previous)
-
-    carried = maxima.select("partition", F.lit(-1).cast("long").alias("offset"),
-                            F.lit(None).cast("timestamp").alias("timestamp"),
-                            F.col("max_value").alias("value"))
-    steps = previous_in_group(kept.unionByName(carried), "partition", ["partition", "offset"],
-                              "value", "_prev")
-    if steps.where(F.col("value") < F.col("_prev")).limit(1).count():
-        decoded.unpersist()
-        raise DescendingPartitionError("a source partition's values decrease in offset order")
-
-    new_maxima = (maxima.unionByName(kept.groupBy("partition").agg(F.max("value").alias("max_value")))
-                  .groupBy("partition").agg(F.max("max_value").alias("max_value"))).persist()
-    scope = new_maxima if active is None else new_maxima.where(F.col("partition").isin(list(active)))
-    stats = scope.agg(F.min("max_value").alias("frontier"), F.count(F.lit(1)).alias("n")).first()
-    ready = stats.n > 0 and (active is None or stats.n == len(set(active)))
-    frontier = stats.frontier if ready else None
-
-    pending = held.unionByName(kept)
-    if frontier is None:
-        release, keep = pending.where(F.lit(False)), pending
-    else:
-        release = pending.where(F.col("value") <= frontier)
-        keep = pending.where(F.col("value") > frontier)
-    _emit(release, end_topic, batch_id, start)
-    write_batch(keep, f"{state}/held", batch_id)
-    write_batch(new_maxima, f"{state}/maxima", batch_id)
-    new_maxima.unpersist()
-    decoded.unpersist()
-
-
-def _emit(release: DataFrame, end_topic: str, batch_id: int, start: int) -> None:
-    rows = release.select("partition", "offset", "timestamp",
-                          F.encode(F.col("value").cast("string"), "UTF-8").alias("value"),
-                          F.col("value").alias("_n"))
-    append_batch(rows, end_topic, batch_id, ["_n", "timestamp", "partition", "offset"], start)
-
-
-def ordered_relay(records: DataFrame, end_topic: str, state: str, quarantine: str,
-                  checkpoint: str, active: list[int] | None = None,
-                  trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Relay counters into a one-partition end topic kept in ascending value
-    order across batches (each source partition must ascend). Call
-    ``flush_ordered_relay`` after a bounded run to release what is held."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ordered_relay_batch(batch, batch_id, end_topic, state, quarantine, active)
-
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return trigger.apply(writer).start()
-
-
-def flush_ordered_relay(spark: SparkSession, end_topic: str, state: str) -> int:
-    """Release every held value in order after a bounded run ends."""
-    previous, start = progress_before(spark, end_topic, last_batch(spark, end_topic) + 1)
-    flush_id = previous + 1
-    held = _snapshot(spark, f"{state}/held", _HELD, previous)
-    maxima = _snapshot(spark, f"{state}/maxima", _MAXIMA, previous)
-    _emit(held, end_topic, flush_id, start)
-    write_batch(held.where(F.lit(False)), f"{state}/held", flush_id)
-    write_batch(maxima, f"{state}/maxima", flush_id)
-    return end_offset_before(spark, end_topic, flush_id + 1)

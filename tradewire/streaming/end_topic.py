@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewire.operators.ordering import number_rows_counted
-from tradewire.sources.versioned import read_batches, write_batch
+from tradewire.sources.versioned import read_batch, read_batches, write_batch
 
 END_RECORD = T.StructType([
     T.StructField("partition", T.IntegerType(), True),
@@ -23,48 +23,43 @@ END_RECORD = T.StructType([
     T.StructField("src_partition", T.IntegerType(), True),
     T.StructField("src_offset", T.LongType(), True),
 ])
-_PROGRESS = T.StructType([T.StructField("next_offset", T.LongType(), False)])
+_PROGRESS = T.StructType([T.StructField("next_offset", T.LongType(), True),
+                          T.StructField("flushed", T.BooleanType(), True)])
 
 
 def _offsets(topic: str) -> str:
     return f"{topic.rstrip('/')}/_offsets"
 
 
-def progress_before(spark: SparkSession, topic: str, batch_id: int) -> tuple[int, int]:
-    """(last batch id before ``batch_id``, or -1; the next offset it left, or 0)."""
-    progress = read_batches(spark, _offsets(topic), _PROGRESS, before=batch_id)
-    last = progress.orderBy(F.col("batch_id").desc()).first()
-    return (int(last.batch_id), int(last.next_offset)) if last else (-1, 0)
-
-
-def end_offset_before(spark: SparkSession, topic: str, batch_id: int) -> int:
-    """Next offset of the topic as left by the batches before ``batch_id``."""
-    return progress_before(spark, topic, batch_id)[1]
+def end_offset(spark: SparkSession, topic: str, batch_id: int) -> int:
+    """Next offset of the topic as batch ``batch_id`` left it (0 before the first batch)."""
+    row = read_batch(spark, _offsets(topic), _PROGRESS, batch_id).first()
+    return int(row.next_offset) if row else 0
 
 
 def append_batch(rows: DataFrame, topic: str, batch_id: int, order: list[Column | str],
-                 start: int | None = None) -> int:
+                 flushed: bool = False) -> int:
     """Append ``rows`` (partition, offset, timestamp, value of the source record)
-    in ``order`` as batch ``batch_id``, from offset ``start`` (by default where
-    the earlier batches ended); returns the number of rows written."""
+    in ``order`` as batch ``batch_id``, from where the batch before it ended;
+    returns the topic's next offset. ``flushed`` marks a batch that did not come from the stream."""
     spark = rows.sparkSession
-    if start is None:
-        start = end_offset_before(spark, topic, batch_id)
+    start = end_offset(spark, topic, batch_id - 1)
     numbered, written = number_rows_counted(rows, order, "_pos")
     out = numbered.select(F.lit(0).alias("partition"), (F.lit(start) + F.col("_pos")).alias("offset"),
                           "timestamp", "value", F.col("partition").alias("src_partition"),
                           F.col("offset").alias("src_offset"))
     write_batch(out, topic, batch_id)
-    write_batch(spark.createDataFrame([(start + written,)], _PROGRESS), _offsets(topic), batch_id)
-    return written
+    write_batch(spark.createDataFrame([(start + written, flushed)], _PROGRESS), _offsets(topic), batch_id)
+    return start + written
 
 
 def read_end_topic(spark: SparkSession, topic: str) -> DataFrame:
-    """The end topic's records, one per offset."""
-    return read_batches(spark, topic, END_RECORD).dropDuplicates(["offset"]).drop("batch_id")
+    """The end topic's records."""
+    return read_batches(spark, topic, END_RECORD).drop("batch_id")
 
 
-def last_batch(spark: SparkSession, topic: str) -> int:
-    """Greatest batch id written so far, or -1."""
-    row = read_batches(spark, _offsets(topic), _PROGRESS).agg(F.max("batch_id").alias("b")).first()
+def last_streamed_batch(spark: SparkSession, topic: str) -> int:
+    """Greatest id of the batches that came from the stream, or -1."""
+    streamed = read_batches(spark, _offsets(topic), _PROGRESS).where("not flushed")
+    row = streamed.agg(F.max("batch_id").alias("b")).first()
     return -1 if row.b is None else int(row.b)
