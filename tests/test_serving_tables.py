@@ -13,6 +13,7 @@ CASES = [
     (serving.trades_table, serving.TRADES_TABLE_SQL),
     (serving.merged_trades_table, serving.TRADES_TABLE_SQL),
     (serving.trades_by_source, serving.TRADES_BY_SOURCE_SQL),
+    (serving.trade_candles, serving.TRADE_CANDLES_SQL),
     (serving.key_collisions, serving.KEY_COLLISIONS_SQL),
     (serving.time_slice, serving.TIME_SLICE_SQL),
     (serving.latest_trades, serving.LATEST_TRADES_SQL),

@@ -39,6 +39,33 @@ def avg_notional_windows(trades: DataFrame, length: str = "15 seconds",
                     F.col("w.end").alias("window_end"), "price_volume_multiply", "trades"))
 
 
+def average_history(trades: DataFrame, every: str = "5 seconds") -> DataFrame:
+    """The all-time mean of price*volume of each symbol that had new trades, at every
+    multiple of ``every`` (``ingest_timestamp``), by the time the trades were logged.
+
+    Trades are summed by symbol and interval first, so the running totals pass
+    over at most one row an interval, however many trades a symbol has.
+    """
+    sums = (trades.groupBy("symbol", F.window("log_timestamp", every).alias("w"))
+            .agg(F.sum(_notional()).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+            .select("symbol", F.col("w.end").alias("ingest_timestamp"), "_sum", "_n"))
+    so_far = Window.partitionBy("symbol").orderBy("ingest_timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    return sums.select("symbol", (F.sum("_sum").over(so_far) / F.sum("_n").over(so_far)).alias("price_volume_multiply"),
+                       "ingest_timestamp")
+
+
+def candles(writes: DataFrame, length: str = "1 minute") -> DataFrame:
+    """Open, high, low and close price, volume and trade count per symbol and ``length``.
+
+    ``writes`` holds each trade once. Trades at the same time count in the order they were written.
+    """
+    order = F.struct("trade_timestamp", "batch_id", "partition", "offset", "pos")
+    return (writes.groupBy("symbol", F.window("trade_timestamp", length).alias("w"))
+            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max_by("price", order).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
+            .select("symbol", F.col("w.start").alias("candle_start"), "open", "high", "low", "close", "volume", "trades"))
+
+
 _PIECES = "array<struct<_b:bigint,_i:bigint,_target:boolean>>"
 
 

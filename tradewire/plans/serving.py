@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewire.operators import serving, upsert
+from tradewire.operators import averages, serving, upsert
 from tradewire.session import scratch_path
 from tradewire.sources import trades_store
 from tradewire.sources.tables import read_table
@@ -45,6 +45,12 @@ def trades_by_source(spark: SparkSession, root: str) -> DataFrame:
     return upsert.resolve_by_source(_writes(spark, root))
 
 
+def trade_candles(spark: SparkSession, root: str, length: str = "1 minute") -> DataFrame:
+    """Price candles of the stored trades, colliding trades included."""
+    once = upsert.resolve_writes(_writes(spark, root), key=upsert.SOURCE_KEY, order=["batch_id"], keep_order=True)
+    return averages.candles(once, length)
+
+
 def key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Keys written by several distinct trades, and how many the key discards."""
     return upsert.key_collisions(_writes(spark, root))
@@ -105,6 +111,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset", pos
       FROM trade_writes) WHERE rn = 1
 """
 
+TRADE_CANDLES_SQL = """
+SELECT symbol, make_timestamptz(epoch_us(trade_timestamp) // 60000000 * 60000000) AS candle_start,
+       first(price ORDER BY trade_timestamp, batch_id, "partition", "offset", pos) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY trade_timestamp, batch_id, "partition", "offset", pos) AS close,
+       sum(volume) AS volume, count(*) AS trades
+FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset", pos ORDER BY batch_id DESC) AS rn
+      FROM trade_writes) WHERE rn = 1
+GROUP BY ALL
+"""
+
 KEY_COLLISIONS_SQL = f"""
 WITH counted AS (
     SELECT symbol, trade_timestamp,

@@ -20,6 +20,7 @@ from tradewire.sources.tables import read_table
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
 from tradewire.streaming.end_topic import read_end_topic
+from tradewire.streaming.topic_reader import deliver_records, starting_offsets
 from tradewire.streaming.trade_jobs import Trigger
 
 DRAIN = Trigger(available_now=True)
@@ -118,6 +119,16 @@ def _relayed(spark: SparkSession, root: str, run: str) -> str:
     return f"{run}/end"
 
 
+def trade_topic_replay(spark: SparkSession, root: str, committed: dict[int, int] | None = None,
+                       reset: str = "earliest") -> DataFrame:
+    """Stream the trades topic from ``committed`` offsets into stored records; return them."""
+    run = scratch_path(spark, "topic-replay")
+    first = starting_offsets(read_table(spark, root, "trade_log"), f"{run}/offsets", committed, reset)
+    run_to_end(deliver_records(_topic_stream(spark, root, "trade_log"), f"{run}/records", f"{run}/offsets",
+                               f"{run}/checkpoint", first, DRAIN))
+    return spark.read.parquet(f"{run}/records").select("partition", "offset", "timestamp", "value")
+
+
 def counter_relay(spark: SparkSession, root: str) -> DataFrame:
     """Relay the counter topic into a one-partition end topic; return it."""
     end = _relayed(spark, root, scratch_path(spark, "counter-relay"))

@@ -145,6 +145,16 @@ def backfill_table(rows: DataFrame) -> DataFrame:
     return resolve_writes(writes, order=["_log_ts", "partition", "offset", "pos"])
 
 
+def backfill_average_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The average history as the 5-second job would have written it while the topic
+    was logged. It replaces what ``table`` held (by default a new folder)."""
+    history = averages.average_history(_trades(spark, root))
+    rows = history.select(time_uuid(epoch_ms(F.col("ingest_timestamp")), F.col("symbol")).alias("uuid"), "*")
+    table = table or scratch_path(spark, "average-history")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
+    return spark.read.parquet(table)
+
+
 def validated_avg_notional(spark: SparkSession, root: str) -> DataFrame:
     """Mean price*volume and trade count per listed symbol."""
     listed = symbols.keep_listed(_trades(spark, root), read_table(spark, root, "symbol_directory"))

@@ -90,14 +90,14 @@ def partition_summary(records: DataFrame) -> DataFrame:
                     "min_timestamp", "max_timestamp", "null_values"))
 
 
-_COMMITTED = T.StructType([T.StructField("partition", T.IntegerType(), True),
+COMMITTED = T.StructType([T.StructField("partition", T.IntegerType(), True),
                            T.StructField("next_offset", T.LongType(), True)])
 
 
 def load_committed(spark: SparkSession, store: str) -> tuple[dict[int, int], int]:
     """Latest committed next offsets of a reader (one per topic partition) and
     their version; ``({}, -1)`` before the first commit."""
-    versions = read_batches(spark, store, _COMMITTED)
+    versions = read_batches(spark, store, COMMITTED)
     latest = versions.agg(F.max("batch_id").alias("v")).first().v
     if latest is None:
         return {}, -1
@@ -121,5 +121,5 @@ def replay(spark: SparkSession, records: DataFrame, store: str, consume: Callabl
     ends = {r.partition: r.end for r in records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
     consume(read_from_offsets(records, start, reset).where(F.col("offset") < _by_partition(ends)))
     offsets = {p: max(ends.get(p, 0), start.get(p, 0)) for p in {*ends, *start}}
-    write_batch(spark.createDataFrame(sorted(offsets.items()), _COMMITTED), store, version + 1)
+    write_batch(spark.createDataFrame(sorted(offsets.items()), COMMITTED), store, version + 1)
     return offsets
