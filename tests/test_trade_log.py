@@ -302,8 +302,8 @@ def test_ingest_latency(case):
         assert min(d) <= g.p99_delay_ms <= max(d)
 
 
-@pytest.mark.parametrize("hot_rows,bucket_ms,min_piece_ms", [(3, 60_000, 1_000), (1, 15_000, 1), (50, 20_000, 700)])
-def test_trailing_average_with_hot_buckets_split(case, hot_rows, bucket_ms, min_piece_ms):
+@pytest.mark.parametrize("bucket_ms", [60_000, 15_000, 20_000])
+def test_trailing_average_for_any_bucket(case, bucket_ms):
     from tradewire.operators.averages import avg_notional_trailing
 
     spark, root, rows, _ = case
@@ -313,7 +313,7 @@ def test_trailing_average_with_hot_buckets_split(case, hot_rows, bucket_ms, min_
     for pts in by_symbol.values():
         pts.sort()
     result = avg_notional_trailing(trade_log.trades(spark, root), ["partition", "offset", "pos"],
-                                   bucket_ms=bucket_ms, hot_rows=hot_rows, min_piece_ms=min_piece_ms)
+                                   bucket_ms=bucket_ms)
     got = {(r.partition, r.offset, r.pos): r.avg_notional_15s for r in result.collect()}
     assert len(got) == len(rows)
     for r in rows:

@@ -66,67 +66,28 @@ def candles(writes: DataFrame, length: str = "1 minute") -> DataFrame:
             .select("symbol", F.col("w.start").alias("candle_start"), "open", "high", "low", "close", "volume", "trades"))
 
 
-_PIECES = "array<struct<_b:bigint,_i:bigint,_target:boolean>>"
-
-
 def avg_notional_trailing(trades: DataFrame, keys: list[str], span_ms: int = 15_000,
-                          bucket_ms: int = 60_000, hot_rows: int = 2_000_000,
-                          min_piece_ms: int = 1_000) -> DataFrame:
+                          bucket_ms: int = 60_000) -> DataFrame:
     """For each trade, its symbol's mean price*volume over (t - span, t].
 
-    All trades at the same instant are included. The window runs per symbol
-    and time piece, never per symbol alone, so a symbol carrying a large share
-    of the trades is spread over many tasks:
-
-    - Time is cut into buckets of ``bucket_ms`` (at least ``span_ms``). A
-      bucket holding more than ``hot_rows`` trades of one symbol is cut again
-      into pieces sized to hold about ``hot_rows`` each (at least
-      ``min_piece_ms``).
-    - Every trade is a target in its own piece, and is copied, as context, into
-      every later piece whose frames can include it (pieces starting within
-      ``span_ms`` after it, in its bucket or the next).
-
-    The table of hot buckets is broadcast; it has at most (trades / hot_rows)
-    rows. Copies are only made near piece boundaries, so the extra rows are a
-    small share outside hot buckets.
+    All trades at the same instant are included, so the mean depends on symbol
+    and time only. Trades are summed by both first; the window passes over those
+    sums by symbol and bucket of ``bucket_ms`` (at least ``span_ms``), which hold at most
+    one row a millisecond however many trades there are. A sum that frames of
+    the next bucket include is copied there.
     """
     if bucket_ms < span_ms:
         raise ValueError("bucket_ms must be at least span_ms")
-    t = F.col("_t")
-    base = (trades.select(*keys, "symbol", "trade_timestamp",
-                          epoch_ms(F.col("trade_timestamp")).alias("_t"),
-                          _notional().alias("_x"))
-            .withColumn("_m", ((t - F.pmod(t, F.lit(bucket_ms))) / bucket_ms).cast("long")))
-    hot = (base.groupBy("symbol", "_m").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows)
-           .select(F.col("symbol").alias("_hs"), F.col("_m").alias("_hm"),
-                   F.greatest(F.lit(min_piece_ms), F.floor(F.lit(bucket_ms * hot_rows) / F.col("_n")))
-                   .cast("long").alias("_piece")))
-    # One broadcast of the hot table serves both lookups (this bucket, next bucket).
-    hot = F.broadcast(hot)
-    this_b, next_b = hot.alias("this_b"), hot.alias("next_b")
-    sized = (base
-             .join(this_b, (F.col("symbol") == F.col("this_b._hs")) & (F.col("_m") == F.col("this_b._hm")), "left")
-             .join(next_b, (F.col("symbol") == F.col("next_b._hs")) & (F.col("_m") + 1 == F.col("next_b._hm")), "left")
-             .select(*keys, "symbol", "trade_timestamp", "_t", "_x", "_m",
-                     F.coalesce(F.col("this_b._piece"), F.lit(bucket_ms)).alias("_piece"),
-                     F.coalesce(F.col("next_b._piece"), F.lit(bucket_ms)).alias("_next_piece")))
-    start = F.col("_m") * bucket_ms
-    reach = t + (span_ms - 1)  # the last target time whose frame includes this trade
-    first = F.floor((t - start) / F.col("_piece")).cast("long")
-    last = F.floor((F.least(reach, start + (bucket_ms - 1)) - start) / F.col("_piece")).cast("long")
-    own = F.transform(F.sequence(first, last),
-                      lambda i: F.struct(F.col("_m").alias("_b"), i.alias("_i"), (i == first).alias("_target")))
-    next_last = F.floor((reach - start - bucket_ms) / F.col("_next_piece")).cast("long")
-    spill = F.when(reach >= start + bucket_ms,
-                   F.transform(F.sequence(F.lit(0).cast("long"), next_last),
-                               lambda i: F.struct((F.col("_m") + 1).alias("_b"), i.alias("_i"),
-                                                  F.lit(False).alias("_target"))))
-    copies = F.concat(own, F.coalesce(spill, F.array().cast(_PIECES)))
-    placed = sized.select(*keys, "symbol", "trade_timestamp", "_t", "_x", F.inline(copies))
-    frame = (Window.partitionBy("symbol", "_b", "_i").orderBy("_t")
-             .rangeBetween(-(span_ms - 1), 0))
-    return (placed
-            .withColumn("avg_notional_15s", F.avg("_x").over(frame))
-            .where("_target")
-            .select(*keys, "symbol", "trade_timestamp", "avg_notional_15s"))
+    moment = ["symbol", "trade_timestamp"]
+    sums = (trades.select(*moment, _notional().alias("_x")).groupBy(*moment)
+            .agg(F.sum("_x").alias("_sum"), F.count("_x").alias("_n"))
+            .withColumn("_t", epoch_ms(F.col("trade_timestamp"))))
+    bucket = F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket_ms))
+    buckets = (F.when(F.col("_t") + span_ms <= bucket + bucket_ms, F.array(bucket))
+               .otherwise(F.array(bucket, bucket + bucket_ms)))
+    frame = Window.partitionBy("symbol", "_bucket").orderBy("_t").rangeBetween(-(span_ms - 1), 0)
+    means = (sums.withColumn("_bucket", F.explode(buckets))
+             .withColumn("avg_notional_15s", F.try_divide(F.sum("_sum").over(frame), F.sum("_n").over(frame)))
+             .where(F.col("_t") >= F.col("_bucket"))
+             .select(*moment, "avg_notional_15s"))
+    return trades.select(*keys, *moment).join(means, moment)

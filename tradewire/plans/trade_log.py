@@ -55,7 +55,7 @@ def avg_notional_sliding(spark: SparkSession, root: str) -> DataFrame:
 def avg_notional_trailing(spark: SparkSession, root: str) -> DataFrame:
     """Per trade, its symbol's mean price*volume over the trailing 15 s.
 
-    The decoded trades are read twice (hot-bucket counts, then the windows), so
+    The decoded trades are read twice (for the means, then for the trades), so
     they are materialised once in the checkpoint folder instead of decoding the
     topic twice.
     """
@@ -68,8 +68,10 @@ def avg_notional_trailing(spark: SparkSession, root: str) -> DataFrame:
 def late_trades(spark: SparkSession, root: str, delay_ms: int = 15_000) -> DataFrame:
     """Trades more than ``delay_ms`` behind the greatest trade time seen before
     them in arrival order (log_timestamp, partition, offset, pos)."""
+    checkpoint_root(spark)
+    # Ordering by range samples its input first; stored rows are decoded only once.
     rows = _trades(spark, root).select("partition", "offset", "pos", "symbol",
-                                       "trade_timestamp", "log_timestamp")
+                                       "trade_timestamp", "log_timestamp").checkpoint(eager=True)
     seen = running_max_before(rows, ["log_timestamp", "partition", "offset", "pos"],
                               "trade_timestamp", "max_seen")
     lateness = epoch_ms(F.col("max_seen")) - epoch_ms(F.col("trade_timestamp"))
