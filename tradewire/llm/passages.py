@@ -4,7 +4,9 @@ Seeds are runs of eight words, picked so that any two texts with 19 equal words
 row share one. All documents with a seed are matched with the first of them, never
 with each other. The matches of a document and such a partner are chained: in both
 texts they must move forward, gaps cost points, and a Fenwick tree finds the best
-predecessor of each match. Chains are then extended and aligned word by word.
+predecessor of each match. Every match is in one chain. Chains are then extended and
+aligned word by word; one that spans too much different text, such as the body between
+a common header and footer, is cut there and each part counts for itself.
 Stretches that several partners explain in part are joined into one passage.
 
 Defined cases: null, empty and short texts have no passages; texts of any length are
@@ -81,8 +83,8 @@ def _matches(seeds: DataFrame) -> DataFrame:
             .where((F.col("_doc") != F.col("other_doc")) | (F.col("_text") != F.col("other_text"))))
 
 
-def chain(places: list[int], others: list[int]) -> list[tuple[int, int, int, int]]:
-    """Best chains of matches sorted by place: (start, end, other start, other end) in words.
+def chain(places: list[int], others: list[int]) -> list[list[int]]:
+    """Chains of matches sorted by place, the best first; each match is in exactly one.
 
     A chain's score is the text its seeds cover less the cost of its gaps. The
     Fenwick tree holds, for every place in the other text, the best chain that ends
@@ -90,7 +92,7 @@ def chain(places: list[int], others: list[int]) -> list[tuple[int, int, int, int
     """
     ranks = sorted(set(others))
     tree = [(-1.0, -1)] * (len(ranks) + 1)
-    scores, roots, best = [], [], {}
+    scores, previous = [], []
     waiting: list[int] = []  # matches at the current place, which cannot precede each other
     for i, (place, other) in enumerate(zip(places, others)):
         if waiting and places[waiting[0]] != place:
@@ -105,19 +107,37 @@ def chain(places: list[int], others: list[int]) -> list[tuple[int, int, int, int
         while at:
             found = max(found, tree[at])
             at -= at & -at
-        score, root = float(SEED), i
+        score, before = float(SEED), -1
         if found[1] >= 0:
             last = found[1]
             gain = min(SEED, place - places[last], other - others[last])
             joined = found[0] - GAP_COST * (place + other) + gain
             if joined > score:
-                score, root = joined, roots[last]
+                score, before = joined, last
         scores.append(score)
-        roots.append(root)
+        previous.append(before)
         waiting.append(i)
-        if root not in best or score > scores[best[root]]:
-            best[root] = i
-    return [(places[r], places[e] + SEED, others[r], others[e] + SEED) for r, e in best.items()]
+    chains, free = [], [True] * len(scores)
+    for i in sorted(range(len(scores)), key=scores.__getitem__, reverse=True):
+        path = []
+        while i >= 0 and free[i]:  # what a better chain has taken stays there
+            free[i] = False
+            path.append(i)
+            i = previous[i]
+        if path:
+            chains.append(path[::-1])
+    return chains
+
+
+def _gaps(places: list[int], others: list[int], path: list[int]) -> list[int]:
+    """(end, start, other end, other start) of the text between runs of touching seeds, in one list."""
+    gaps = []
+    for i, j in zip(path, path[1:]):
+        ahead, other_ahead = places[j] - places[i], others[j] - others[i]
+        if ahead != other_ahead or ahead > SEED:
+            seed = min(SEED, ahead, other_ahead)
+            gaps += [places[i] + seed, places[j], others[i] + seed, others[j]]
+    return gaps
 
 
 def _chains(matches: DataFrame, least: int) -> DataFrame:
@@ -137,19 +157,22 @@ def _chains(matches: DataFrame, least: int) -> DataFrame:
 
     def chained(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         places, others = table["place"].to_pylist(), table["other_place"].to_pylist()
-        rows, spans = [], []
+        rows, spans, gaps = [], [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
-            for span in chain(places[a:b], others[a:b]):
-                if span[1] - span[0] >= least:
+            here, there = places[a:b], others[a:b]
+            for path in chain(here, there):
+                first, last = path[0], path[-1]
+                if here[last] + SEED - here[first] >= least:
                     rows.append(a)
-                    spans.append(span)
+                    spans.append((here[first], here[last] + SEED, there[first], there[last] + SEED))
+                    gaps.append(_gaps(here, there, path))
         numbers = np.array(spans, np.int32).reshape(-1, 4)
         keys = [table[c].take(pa.array(rows, pa.int64())).combine_chunks() for c in _PAIR]
-        return pa.RecordBatch.from_arrays([*keys, *(pa.array(numbers[:, k]) for k in range(4))],
-                                          [*_PAIR, "start", "end", "other_start", "other_end"])
+        return pa.RecordBatch.from_arrays([*keys, *(pa.array(numbers[:, k]) for k in range(4)), pa.array(gaps, pa.list_(pa.int32()))],
+                                          [*_PAIR, "start", "end", "other_start", "other_end", "gaps"])
 
     ordered = matches.select(*_PAIR, "place", "other_place").repartition(*_PAIR).sortWithinPartitions(*_PAIR, "place", "other_place")
-    return ordered.mapInArrow(read, ", ".join(f"{c} long" for c in _PAIR) + ", " + SPAN)
+    return ordered.mapInArrow(read, ", ".join(f"{c} long" for c in _PAIR) + ", " + SPAN + ", gaps array<int>")
 
 
 def _with_words(docs: DataFrame, spans: DataFrame, margin: int) -> DataFrame:
@@ -189,22 +212,62 @@ def align(a: np.ndarray, b: np.ndarray, band: int = 24) -> int:
     return head + tail + int(row[-1])
 
 
-def _aligned(least_equal: float, margin: int):
-    """Arrow function: the extended chain (start, end, other start, other end), null if the texts differ too much."""
-    def run(start: pa.Array, end: pa.Array, other_start: pa.Array, other_end: pa.Array, words: pa.Array, others: pa.Array) -> pa.Array:
+def _segments(a: np.ndarray, b: np.ndarray, runs: np.ndarray, least_equal: float) -> list[tuple[int, int, int, int]]:
+    """The parts of a chain in which enough words are equal.
+
+    ``runs`` has a row (start, end, other start, other end) for each run of equal
+    words. A part with too few equal words is cut where most of them differ, so
+    that every run ends up in one part.
+    """
+    missing, equal = [], [0]
+    for k in range(len(runs) - 1):
+        x, y = a[runs[k, 1]:runs[k + 1, 0]], b[runs[k, 3]:runs[k + 1, 2]]
+        head = _equal(x, y)
+        tail = _equal(x[head:][::-1], y[head:][::-1])
+        runs[k, [1, 3]] += head
+        runs[k + 1, [0, 2]] -= tail
+        same = align(x[head:len(x) - tail], y[head:len(y) - tail])
+        missing.append(max(len(x), len(y)) - head - tail - same)
+        equal.append(same)
+    lengths = runs[:, 1] - runs[:, 0]
+    total = np.cumsum(lengths + equal)  # equal words up to the end of each run
+    found, parts = [], [(0, len(runs) - 1)]
+    while parts:
+        first, last = parts.pop()
+        start, end, other_start, other_end = runs[first, 0], runs[last, 1], runs[first, 2], runs[last, 3]
+        if total[last] - total[first] + lengths[first] >= least_equal * max(end - start, other_end - other_start):
+            found.append((int(start), int(end), int(other_start), int(other_end)))
+        else:
+            cut = first + int(np.argmax(missing[first:last]))
+            parts += [(first, cut), (cut + 1, last)]
+    return found
+
+
+def _aligned(least_equal: float, margin: int, least: int):
+    """Arrow function: the parts (start, end, other start, other end) of the extended chain that agree, of ``least`` words or more."""
+    names = ("start", "end", "other_start", "other_end")
+
+    def run(start: pa.Array, end: pa.Array, other_start: pa.Array, other_end: pa.Array, gaps: pa.Array, words: pa.Array, others: pa.Array) -> pa.Array:
         out = []
-        for s, e, t, f, a, b in zip(*(x.to_pylist() for x in (start, end, other_start, other_end)), words, others):
+        for s, e, t, f, gap, a, b in zip(*(x.to_pylist() for x in (start, end, other_start, other_end, gaps)), words, others):
             a, b = a.values.to_numpy(), b.values.to_numpy()
             i, j = min(s, margin), min(t, margin)  # where the chain begins in both slices
             before = _equal(a[:i][::-1], b[:j][::-1])
-            i, j, k, m = i - before, j - before, i + e - s, j + f - t
-            after = _equal(a[k:], b[m:])
-            k, m = k + after, m + after
-            same = align(a[i:k], b[j:m]) >= least_equal * max(k - i, m - j)
-            out.append({"start": s - before, "end": e + after, "other_start": t - before, "other_end": f + after} if same else None)
-        return pa.array(out, pa.struct([(c, pa.int32()) for c in ("start", "end", "other_start", "other_end")]))
-
-    return F.arrow_udf(run, SPAN)
+            after = _equal(a[i + e - s:], b[j + f - t:])
+            whole = (i - before, i + e - s + after, j - before, j + f - t + after)
+            x, y = a[whole[0]:whole[1]], b[whole[2]:whole[3]]
+            if len(x) == len(y) and np.count_nonzero(x == y) >= least_equal * len(x):
+                parts = [whole]
+            else:
+                inner = np.array(gap, np.int64).reshape(-1, 4) - [s - i, s - i, t - j, t - j]
+                runs = np.stack([np.append(whole[0], inner[:, 1]), np.append(inner[:, 0], whole[1]),
+                                 np.append(whole[2], inner[:, 3]), np.append(inner[:, 2], whole[3])], 1)
+                parts = _segments(a, b, runs, least_equal)
+            out.append([dict(zip(names, (p[0] + s - i, p[1] + s - i, p[2] + t - j, p[3] + t - j)))
+                        for p in parts if p[1] - p[0] >= least])
+        return pa.array(out, pa.list_(pa.struct([(c, pa.int32()) for c in names])))
+
+    return F.arrow_udf(run, f"array<struct<{SPAN.replace(' int', ': int')}>>")
 
 
 def _equal(a: np.ndarray, b: np.ndarray) -> int:
@@ -230,8 +293,9 @@ def repeated_passages(docs: DataFrame, least: int = 50, least_equal: float = 0.8
                            F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("words").alias("other_words"))
     both = (chains.join(texts, ["_doc", "_text", "start", "end"])
             .join(partner, ["other_doc", "other_text", "other_start", "other_end"])
-            .select(*_PAIR, _aligned(least_equal, margin)("start", "end", "other_start", "other_end", "words", "other_words").alias("_s")))
-    spans = stored(both.where("_s is not null").select(*_PAIR, "_s.*"))
+            .select(*_PAIR, F.inline(_aligned(least_equal, margin, SEED + SPREAD)(
+                "start", "end", "other_start", "other_end", "gaps", "words", "other_words"))))
+    spans = stored(both)
     sides = spans.select("_doc", "_text", "start", "end", F.col("other_doc").alias("partner")).union(
         spans.select("other_doc", "other_text", "other_start", "other_end", "_doc"))
     sides = sides.groupBy("_doc", "_text", "start", "end").agg(F.min("partner").alias("partner"))
