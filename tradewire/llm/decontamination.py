@@ -5,7 +5,8 @@ sentence) and a unit of measurement behind a number each become a typed
 placeholder. Windows of template words are hashed and joined with those of the
 benchmark. A hit counts only if its slots are consistent: within the item, the
 same value must stand for the same value everywhere, as it does when a question
-was given new parameters and not when texts merely share a pattern.
+was given new parameters and not when texts merely share a pattern. Words that were
+put in or left out shift the rest of a copy, so hits at neighbouring shifts add up.
 
 Defined cases: null and empty texts contain nothing; benchmark items of fewer
 than ``min_literal + step - 1`` words are too common to search for; repeated
@@ -14,7 +15,7 @@ rows get equal answers; an empty benchmark or table gives no hits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewire.llm.storage import doc_id, row_key, small_side, stored
@@ -83,23 +84,61 @@ def _item_windows(items: DataFrame, window: int, step: int, min_literal: int) ->
             .select("item_id", "size", F.col("at").alias("item_at"), "hash"))
 
 
-def _consistent(hits: Column, item_words: Column, template: Column, doc_words: Column, shift: Column) -> Column:
-    """True if, over the slots of the hit windows, equal item values have equal document values."""
-    places = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.sequence(h["item_at"], h["item_at"] + h["size"] - 1))))
-    slots = F.filter(places, lambda i: _is_slot(F.get(template, i)))
-    pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
-        F.lower(F.get(item_words, i)).alias("item"), F.lower(F.get(doc_words, i + shift)).alias("doc"))))
-    return F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == F.size(pairs)
+def _slots(hits: Column, template: Column) -> Column:
+    """Places ``i`` in the item and ``j`` in the document of all slots in the hit windows."""
+    placed = F.flatten(F.transform(hits, lambda h: F.transform(
+        F.sequence(h["item_at"], h["item_at"] + h["size"] - 1), lambda i: F.struct(i.alias("i"), (i + h["shift"]).alias("j")))))
+    return F.filter(F.array_distinct(placed), lambda p: _is_slot(F.get(template, p["i"])))
+
+
+def _values(slots: Column, item_words: Column, doc_words: Column) -> Column:
+    """The different pairs of an item's and a document's value.
+
+    A slot that took or lost words, as by a longer name, lies at two places and has no single value.
+    """
+    clear = F.filter(slots, lambda p: F.size(F.filter(slots, lambda q: q["i"] == p["i"])) == 1)
+    return F.array_distinct(F.transform(clear, lambda p: F.struct(
+        F.lower(F.get(item_words, p["i"])).alias("item"), F.lower(F.get(doc_words, p["j"])).alias("doc"))))
+
+
+def _consistent(values: Column) -> Column:
+    """True if equal item values have equal document values."""
+    return F.size(F.array_distinct(F.transform(values, lambda p: p["item"]))) == F.size(values)
+
+
+def _add_up(shifts: DataFrame, reach: int) -> DataFrame:
+    """``hits`` of each shift alone, and those of all shifts that follow each other within ``reach`` words.
+
+    An item's window that is hit at several shifts counts at the one with most hits.
+    """
+    in_pair = Window.partitionBy("_doc", "_text", "item_id").orderBy("shift")
+    far = F.coalesce(F.col("shift") - F.lag("shift").over(in_pair) > reach, F.lit(False))
+    near = (shifts.withColumn("_far", far.cast("int")).withColumn("_near", F.sum("_far").over(in_pair))
+            .groupBy("_doc", "_text", "item_id", "_near")
+            .agg(F.sort_array(F.collect_list(F.struct(F.size("hits").alias("n"), "hits")), asc=False)["hits"].alias("_each")))
+    union = F.aggregate("_each", F.get("_each", F.lit(0)), lambda known, more: F.concat(
+        known, F.filter(more, lambda h: ~F.array_contains(known["item_at"], h["item_at"]))))
+    both = F.when(F.size("_each") == 1, F.col("_each")).otherwise(F.concat("_each", F.array(union)))
+    return near.select("_doc", "_text", "item_id", F.explode(both).alias("hits"))
+
+
+def _has_stretch(hits: Column, windows: int) -> Column:
+    """True if so many successive windows of the item follow each other in the document."""
+    run = found = F.transform(hits, lambda h: F.struct(h["item_at"].alias("at"), h["shift"].alias("shift")))
+    for n in range(1, windows):
+        run = F.array_intersect(run, F.transform(found, lambda f: F.struct((f["at"] - n).alias("at"), f["shift"].alias("shift"))))
+    return F.size(run) > 0
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 4, min_literal: int = 5,
-                       min_share: float = 0.3) -> DataFrame:
+                       min_share: float = 0.3, min_stretch: int = 11) -> DataFrame:
     """One row for each document row and benchmark item that it contains.
 
     Returns ``_doc`` and ``_text`` (the row's key), ``item_id``, ``share`` of the
     item's searchable windows found in one stretch of the document, and
-    ``verbatim``: whether the values in its slots are the item's own. A pair
-    counts from ``min_share`` on. Every stretch of ``window + step - 1`` template
+    ``verbatim``: whether the whole item stands there word for word. A pair
+    counts from ``min_share`` on, or with ``min_stretch`` successive template
+    words of the item. Every stretch of ``window + step - 1`` template
     words of an item is found: documents are first probed at every ``step``-th
     word against all windows of the benchmark, then those with a hit at all words.
     """
@@ -115,15 +154,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, s
     probed = stored(hits(keyed, step).join(small_side(windows.select("hash").distinct()), "hash", "left_semi")
                     .select("_doc", "_text").distinct())
     suspects = stored(keyed.join(small_side(probed), ["_doc", "_text"], "left_semi").dropDuplicates(["_doc", "_text"]))
-    stretches = (hits(suspects, 1).join(small_side(windows), ["size", "hash"])
-                 .groupBy("_doc", "_text", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                 .agg(F.collect_set(F.struct("item_at", "size")).alias("hits")))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    shifts = (hits(suspects, 1).join(small_side(windows), ["size", "hash"]).select("_doc", "_text", "item_id", "item_at", "size", shift)
+              .groupBy("_doc", "_text", "item_id", "shift").agg(F.collect_set(F.struct("item_at", "size", "shift")).alias("hits")))
     totals = windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("_total"))
-    checked = (stretches.join(totals, "item_id").withColumn("share", F.size("hits") / F.col("_total"))
-               .where(F.col("share") >= min_share).join(items, "item_id")
+    enough = (F.col("share") >= min_share) | _has_stretch(F.col("hits"), min_stretch - window + 1)
+    checked = (_add_up(shifts, window).join(totals, "item_id").withColumn("share", F.size("hits") / F.col("_total"))
+               .where(enough).join(items, "item_id")
                .join(suspects.select("_doc", "_text", _plain(F.col("text")).alias("_doc_words")), ["_doc", "_text"])
-               .where(_consistent(F.col("hits"), F.col("_item_words"), F.col("_template"), F.col("_doc_words"), F.col("shift"))))
-    own = F.slice("_doc_words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("_item_words"))
+               .withColumn("_slots", _slots(F.col("hits"), F.col("_template")))
+               .withColumn("_values", _values(F.col("_slots"), F.col("_item_words"), F.col("_doc_words")))
+               .where(_consistent(F.col("_values"))))
+    begin = F.get("hits", F.lit(0))["shift"]
+    own = F.slice("_doc_words", F.greatest(begin, F.lit(0)) + 1, F.size("_item_words"))
     same = F.lower(F.array_join(own, " ")) == F.lower(F.array_join("_item_words", " "))
     return (checked.groupBy("_doc", "_text", "item_id")
             .agg(F.max("share").alias("share"), F.max(same).alias("verbatim")))
