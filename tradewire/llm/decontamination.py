@@ -8,9 +8,10 @@ same value must stand for the same value everywhere, as it does when a question
 was given new parameters and not when texts merely share a pattern. Words that were
 put in or left out shift the rest of a copy, so hits at neighbouring shifts add up.
 
-Defined cases: null and empty texts contain nothing; benchmark items of fewer
-than ``min_literal + step - 1`` words are too common to search for; repeated
-rows get equal answers; an empty benchmark or table gives no hits.
+Defined cases: null and empty texts contain nothing; an item shorter than a window
+is searched whole, so one of a single word is found in every text with that word;
+windows of placeholders alone match any list of numbers or names and are not
+searched; repeated rows get equal answers; an empty benchmark or table gives no hits.
 """
 
 from __future__ import annotations
@@ -49,10 +50,9 @@ def _template(text: Column) -> Column:
     return _words(F.lower(F.when(text.rlike("[0-9]"), numbers).otherwise(F.regexp_replace(text, _NAME, " " + NAME))))
 
 
-def _windows(docs: DataFrame, words: str, sizes: list[int], step: int) -> DataFrame:
-    """``docs`` with a row for each ``step``-th position ``at`` and window ``size``, and the window's ``hash``."""
-    places = F.sequence(F.lit(0), F.greatest(F.size(words) - min(sizes), F.lit(0)), F.lit(step))
-    placed = docs.withColumn("at", F.explode(places))
+def _windows(docs: DataFrame, words: str, sizes: list[int]) -> DataFrame:
+    """``docs`` with a row for each position ``at`` and window ``size``, and the window's ``hash``."""
+    placed = docs.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - min(sizes), F.lit(0)))))
     hashes = [F.when(F.col("at") + n <= F.size(words), F.xxhash64(*[F.get(words, F.col("at") + k) for k in range(n)]))
               for n in sizes]
     if len(sizes) == 1:
@@ -72,23 +72,25 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", _plain(text).alias("_item_words"), _template(text).alias("_template")).distinct()
 
 
-def _item_windows(items: DataFrame, window: int, step: int, min_literal: int) -> DataFrame:
-    """All windows of the items that hold enough ordinary words.
+def _item_windows(items: DataFrame, window: int, min_literal: int) -> DataFrame:
+    """All windows of the items that hold an ordinary word; ``rich`` ones hold ``min_literal``.
 
-    A window is so short that a copy of the whole item holds one at every ``step``-th place.
+    An item's first word may be a name where the document goes on before it, so its first window has both forms.
     """
-    sized = items.withColumn("_size", F.least(F.size("_template") - step + 1, F.lit(window)))
-    found = _windows(sized.where(F.col("_size") >= min_literal), "_template", list(range(min_literal, window + 1)), 1)
+    sized = items.where("_template[0] != ''").withColumn("_size", F.least(F.size("_template"), F.lit(window)))
+    named = (sized.where(F.get("_item_words", F.lit(0)).rlike(r"^\p{Lu}\p{Ll}"))
+             .withColumn("_template", F.concat(F.array(F.lit(NAME)), F.slice("_template", 2, F.col("_size") - 1))))
+    found = _windows(sized.unionByName(named), "_template", list(range(1, window + 1))).where(F.col("size") == F.col("_size"))
     literal = F.size(F.filter(F.slice("_template", F.col("at") + 1, F.col("size")), lambda w: ~_is_slot(w)))
-    return (found.where((F.col("size") == F.col("_size")) & (literal >= min_literal))
-            .select("item_id", "size", F.col("at").alias("item_at"), "hash"))
+    return (found.where(literal > 0)
+            .select("item_id", "size", F.col("at").alias("item_at"), "hash", (literal >= min_literal).alias("rich")))
 
 
-def _slots(hits: Column, template: Column) -> Column:
-    """Places ``i`` in the item and ``j`` in the document of all slots in the hit windows."""
+def _places(hits: Column) -> Column:
+    """Places ``i`` in the item and ``j`` in the document of all words in the hit windows."""
     placed = F.flatten(F.transform(hits, lambda h: F.transform(
         F.sequence(h["item_at"], h["item_at"] + h["size"] - 1), lambda i: F.struct(i.alias("i"), (i + h["shift"]).alias("j")))))
-    return F.filter(F.array_distinct(placed), lambda p: _is_slot(F.get(template, p["i"])))
+    return F.array_distinct(placed)
 
 
 def _values(slots: Column, item_words: Column, doc_words: Column) -> Column:
@@ -106,6 +108,12 @@ def _consistent(values: Column) -> Column:
     return F.size(F.array_distinct(F.transform(values, lambda p: p["item"]))) == F.size(values)
 
 
+def _telling(places: Column, slots: Column, values: Column, min_literal: int) -> Column:
+    """True if the hits hold enough ordinary words, or else the item's own values."""
+    ordinary = F.size(F.array_distinct(places["i"])) - F.size(F.array_distinct(slots["i"]))
+    return (ordinary >= min_literal) | F.forall(values, lambda p: p["item"] == p["doc"])
+
+
 def _add_up(shifts: DataFrame, reach: int) -> DataFrame:
     """``hits`` of each shift alone, and those of all shifts that follow each other within ``reach`` words.
 
@@ -130,7 +138,7 @@ def _has_stretch(hits: Column, windows: int) -> Column:
     return F.size(run) > 0
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 4, min_literal: int = 5,
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_literal: int = 5,
                        min_share: float = 0.3, min_stretch: int = 11) -> DataFrame:
     """One row for each document row and benchmark item that it contains.
 
@@ -138,33 +146,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, s
     item's searchable windows found in one stretch of the document, and
     ``verbatim``: whether the whole item stands there word for word. A pair
     counts from ``min_share`` on, or with ``min_stretch`` successive template
-    words of the item. Every stretch of ``window + step - 1`` template
-    words of an item is found: documents are first probed at every ``step``-th
-    word against all windows of the benchmark, then those with a hit at all words.
+    words of the item. Hits with fewer than ``min_literal`` ordinary words count
+    only if their numbers, names and units are the item's own. Documents are
+    searched at every word, so it does not matter where in them an item begins.
     """
     items = stored(_items(benchmark))
-    windows = stored(_item_windows(items, window, step, min_literal))
+    windows = stored(_item_windows(items, window, min_literal))
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect()) or [window]  # a few numbers
     keyed = docs.select("text", *[c.alias(k) for k, c in row_key().items()])
 
-    def hits(texts: DataFrame, step: int) -> DataFrame:
-        words = texts.select("_doc", "_text", _template(F.col("text")).alias("_words"))
-        return _windows(words, "_words", sizes, step).select("_doc", "_text", "at", "size", "hash")
-
-    probed = stored(hits(keyed, step).join(small_side(windows.select("hash").distinct()), "hash", "left_semi")
-                    .select("_doc", "_text").distinct())
-    suspects = stored(keyed.join(small_side(probed), ["_doc", "_text"], "left_semi").dropDuplicates(["_doc", "_text"]))
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    shifts = (hits(suspects, 1).join(small_side(windows), ["size", "hash"]).select("_doc", "_text", "item_id", "item_at", "size", shift)
-              .groupBy("_doc", "_text", "item_id", "shift").agg(F.collect_set(F.struct("item_at", "size", "shift")).alias("hits")))
-    totals = windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("_total"))
+    words = keyed.select("_doc", "_text", _template(F.col("text")).alias("_words"))
+    shifts = stored(_windows(words, "_words", sizes).select("_doc", "_text", "at", "size", "hash")
+                    .join(small_side(windows), ["size", "hash"]).select("_doc", "_text", "item_id", "item_at", "size", "rich", shift)
+                    .groupBy("_doc", "_text", "item_id", "shift")
+                    .agg(F.collect_set(F.struct("item_at", "size", "shift", "rich")).alias("hits")))
+    totals = windows.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("_total"), F.countDistinct(F.when(F.col("rich"), F.col("item_at"))).alias("_rich"))
+    # Where numbers and names prevail, the few windows with many ordinary words may speak for the item.
+    rich = F.size(F.filter("hits", lambda h: h["rich"])) / F.greatest("_rich", F.lit(1))
+    share = F.least(F.greatest(F.size("hits") / F.col("_total"), rich), F.lit(1.0))
     enough = (F.col("share") >= min_share) | _has_stretch(F.col("hits"), min_stretch - window + 1)
-    checked = (_add_up(shifts, window).join(totals, "item_id").withColumn("share", F.size("hits") / F.col("_total"))
-               .where(enough).join(items, "item_id")
-               .join(suspects.select("_doc", "_text", _plain(F.col("text")).alias("_doc_words")), ["_doc", "_text"])
-               .withColumn("_slots", _slots(F.col("hits"), F.col("_template")))
+    likely = stored(_add_up(shifts, window).join(totals, "item_id").withColumn("share", share).where(enough))
+    texts = (keyed.join(small_side(stored(likely.select("_doc", "_text").distinct())), ["_doc", "_text"], "left_semi")
+             .dropDuplicates(["_doc", "_text"]).select("_doc", "_text", _plain(F.col("text")).alias("_doc_words")))
+    checked = (likely.join(items, "item_id").join(texts, ["_doc", "_text"])
+               .withColumn("_places", _places(F.col("hits")))
+               .withColumn("_slots", F.filter("_places", lambda p: _is_slot(F.get("_template", p["i"]))))
                .withColumn("_values", _values(F.col("_slots"), F.col("_item_words"), F.col("_doc_words")))
-               .where(_consistent(F.col("_values"))))
+               .where(_consistent(F.col("_values")) & _telling(F.col("_places"), F.col("_slots"), F.col("_values"), min_literal)))
     begin = F.get("hits", F.lit(0))["shift"]
     own = F.slice("_doc_words", F.greatest(begin, F.lit(0)) + 1, F.size("_item_words"))
     same = F.lower(F.array_join(own, " ")) == F.lower(F.array_join("_item_words", " "))
