@@ -1,7 +1,7 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries are trained: one from ordinary text, one of the same
-size whose last part is the wording that marks toxic text. A document is cut at
+Two zstandard dictionaries are made: one from passages of ordinary text, one of the
+same size whose last part is the words that mark toxic text. A document is cut at
 word starts into windows of about 100 bytes, and each window is compressed with
 both. Ordinary windows come out equally long, since both dictionaries know their
 phrases; a window that the toxic dictionary shortens by some bytes holds toxic
@@ -92,6 +92,15 @@ def _plain(text: str) -> bytes:
     return b" ".join(_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().split())
 
 
+def _passages(texts: list[bytes], size: int) -> bytes:
+    """At most ``size`` bytes from evenly spaced places of all texts, each passage beginning with a word."""
+    whole = b" ".join(texts)
+    if len(whole) <= size:
+        return whole
+    places = np.linspace(0, len(whole) - WINDOW, max(size // (WINDOW + 1), 1)).astype(int).tolist()
+    return b" ".join(whole[whole.rfind(b" ", 0, p) + 1:p + WINDOW] for p in places)[:size]
+
+
 def _marking_words(toxic: list[bytes], ordinary: list[bytes], least: int = 4, ratio: float = 15) -> list[bytes]:
     """Words of several toxic documents that are ``ratio`` times as frequent there, the surest last."""
     inside, outside = Counter(), Counter()
@@ -110,10 +119,9 @@ def train(texts: list[str], labels: list[int], dictionary_size: int = 160_000) -
     toxic, ordinary = ([p for p, y in zip(plain, labels) if y == k] for k in (1, 0))
     if not toxic or not ordinary:
         return model
-    share = max(200, dictionary_size // len(ordinary))
-    phrases = b" ".join(p[:share] for p in ordinary)
+    phrases = _passages(ordinary, dictionary_size)
     marks = b" " + b" ".join(_marking_words(toxic, ordinary)[-2000:]) + b" "
-    body = phrases[len(marks):dictionary_size]
+    body = phrases[len(marks):]
     model = ToxicityModel(body + phrases[:len(marks)].ljust(len(marks)), body + marks, model.weights, 0.0)
     x, y = model.features(pa.array(texts, pa.large_string())), np.array(labels, float)
     model.weights, model.intercept = _logistic(x, y)
