@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewire.llm.storage import stored
+from tradewire.llm.storage import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,4 +27,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if small.exceptAll(links).isEmpty():
             return small.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 small.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        discard(links)
         links = small

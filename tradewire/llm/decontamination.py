@@ -9,8 +9,8 @@ was given new parameters and not when texts merely share a pattern. Words that w
 put in or left out shift the rest of a copy, so hits at neighbouring shifts add up.
 
 Defined cases: null and empty texts contain nothing; an item shorter than a window
-is searched whole, so one of a single word is found in every text with that word;
-windows of placeholders alone match any list of numbers or names and are not
+counts only where it fills whole sentences or lines, so "Yes" is found as an answer and
+not within a sentence; windows of placeholders alone match any list of numbers or names and are not
 searched; repeated rows get equal answers; an empty benchmark or table gives no hits.
 """
 
@@ -31,7 +31,7 @@ UNITS = ("mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g k
 NUMBER, NAME, UNIT = "0", "1", "2"  # placeholders: in a template every other number is 0 as well
 _NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"
 _NAME = r" (?<=[\p{Ll}0,;:] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
-_UNIT = r"(?i)(?<=0[ -]?)(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}\p{Nd}])".replace("{L}", "{L}")
+_UNIT = r"(?i)(?<=0[ -]?)(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}\p{Nd}])"
 
 
 def _words(text: Column) -> Column:
@@ -47,7 +47,7 @@ def _plain(text: Column) -> Column:
 def _template(text: Column) -> Column:
     """The words with a placeholder for each number, name and unit."""
     numbers = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, _NUMBER, NUMBER), _NAME, " " + NAME), _UNIT, UNIT)
-    return _words(F.lower(F.when(text.rlike("[0-9]"), numbers).otherwise(F.regexp_replace(text, _NAME, " " + NAME))))
+    return _words(F.lower(F.when(text.rlike(r"\p{Nd}"), numbers).otherwise(F.regexp_replace(text, _NAME, " " + NAME))))
 
 
 def _windows(docs: DataFrame, words: str, sizes: list[int]) -> DataFrame:
@@ -138,6 +138,15 @@ def _has_stretch(hits: Column, windows: int) -> Column:
     return F.size(run) > 0
 
 
+def _stands_alone(text: Column, template: Column) -> Column:
+    """True if the template's words, in this form, begin and end a sentence or line of the text."""
+    gap, stop = r"[^\p{L}\p{M}\p{N}]", r"\n.!?:;…"
+    forms = F.transform(template, lambda w: F.when(w == NUMBER, F.lit(_NUMBER)).when(w == NAME, F.lit(r"\p{L}[\p{L}\p{M}]*"))
+                        .when(w == UNIT, F.lit(r"[\p{L}\p{M}]+")).otherwise(w))
+    return F.regexp_like(text, F.concat(F.lit(rf"(?iu)(?:^|[{stop}]){gap}*"), F.array_join(forms, f"{gap}+"),
+                                        F.lit(rf"(?:$|[^\p{{L}}\p{{M}}\p{{N}}{stop}]*(?:[{stop}]|$))")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_literal: int = 5,
                        min_share: float = 0.3, min_stretch: int = 11) -> DataFrame:
     """One row for each document row and benchmark item that it contains.
@@ -169,8 +178,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     enough = (F.col("share") >= min_share) | _has_stretch(F.col("hits"), min_stretch - window + 1)
     likely = stored(_add_up(shifts, window).join(totals, "item_id").withColumn("share", share).where(enough))
     texts = (keyed.join(small_side(stored(likely.select("_doc", "_text").distinct())), ["_doc", "_text"], "left_semi")
-             .dropDuplicates(["_doc", "_text"]).select("_doc", "_text", _plain(F.col("text")).alias("_doc_words")))
+             .dropDuplicates(["_doc", "_text"]).select("_doc", "_text", "text", _plain(F.col("text")).alias("_doc_words")))
     checked = (likely.join(items, "item_id").join(texts, ["_doc", "_text"])
+               .where((F.size("_template") >= window) | _stands_alone(F.col("text"), F.col("_template")))
                .withColumn("_places", _places(F.col("hits")))
                .withColumn("_slots", F.filter("_places", lambda p: _is_slot(F.get("_template", p["i"]))))
                .withColumn("_values", _values(F.col("_slots"), F.col("_item_words"), F.col("_doc_words")))

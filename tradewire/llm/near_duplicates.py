@@ -20,6 +20,7 @@ table gives an empty result. Shingles and sets are known by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tradewire.llm.components import connected_components
-from tradewire.llm.storage import doc_id, row_key, small_side, stored
+from tradewire.llm.storage import discard, doc_id, row_key, small_side, stored
 from tradewire.llm.words import mix, span_hashes, text_blocks, window_hashes, word_bounds
 from tradewire.sources.tables import read_table
 
@@ -71,6 +72,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
                                          _signed(flat)).cast(pa.list_(pa.int64()))
 
 
+def _short_lists(arrays: list[np.ndarray]) -> pa.Array:
+    """As ``_lists``, with the lower 32 bits of each value."""
+    flat = np.concatenate([np.zeros(0, np.uint64), *arrays]).astype(np.uint32).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(flat))
+
+
 def common_shingles(docs: DataFrame, most: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` frequent shingles and about how many documents have them.
 
@@ -155,52 +162,82 @@ def _may_match(a: str, b: str) -> Column:
 
 
 def _whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles, second, third) of the wanted sets, read again from one document of each."""
-    rows = (sets.select("set_id", "_doc", "_text").join(wanted, "set_id", "left_semi")
-            .groupBy("set_id").agg(F.min(F.struct("_doc", "_text")).alias("_row")).select("set_id", "_row.*"))
+    """(set_id, shingles, second, third) of the wanted sets, read again from one document of each.
+
+    ``second`` and ``third`` are the prefixes under the other orders, shortened to 32 bits.
+    """
+    rows = stored(sets.select("set_id", "_doc", "_text").join(wanted, "set_id", "left_semi")
+                  .groupBy("set_id").agg(F.min(F.struct("_doc", "_text")).alias("_row")).select("set_id", "_row.*"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch["text"]))
             prefixes = [[s[_prefix(s, seed)] for s in found] for seed in _ORDERS[1:]]
-            yield pa.RecordBatch.from_arrays([batch["set_id"], _lists(found), *map(_lists, prefixes)],
+            yield pa.RecordBatch.from_arrays([batch["set_id"], _lists(found), *[_short_lists(p) for p in prefixes]],
                                              ["set_id", "shingles", "second", "third"])
 
-    chosen = docs.select("text", *[c.alias(k) for k, c in row_key().items()]).join(small_side(stored(rows)), ["_doc", "_text"])
-    whole = chosen.select("set_id", "text").mapInArrow(
-        read, "set_id long, shingles array<long>, second array<long>, third array<long>")
-    return stored(whole.dropDuplicates(["set_id"]))
+    chosen = docs.select("text", *[c.alias(k) for k, c in row_key().items()]).join(small_side(rows), ["_doc", "_text"])
+    whole = stored(chosen.select("set_id", "text").mapInArrow(
+        read, "set_id long, shingles array<long>, second array<int>, third array<int>"))
+    if not whole.groupBy("set_id").count().where("count > 1").isEmpty():  # rows that repeat wholly
+        repeated, whole = whole, stored(whole.dropDuplicates(["set_id"]))
+        discard(repeated)
+    discard(rows)
+    return whole
+
 
+class _SimilarPairs:
+    """Compares pairs of sets; each set is read at most once."""
 
-def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that share a prefix under each order and enough shingles."""
-    pairs = stored(pairs)
-    if pairs.isEmpty():
+    def __init__(self, docs: DataFrame, sets: DataFrame) -> None:
+        self.docs, self.sets, self.read = docs, sets, []
+
+    def _whole(self) -> DataFrame:
+        return reduce(DataFrame.union, self.read)
+
+    def _beside(self, pairs: DataFrame, columns: list[str]) -> DataFrame:
+        """``pairs`` with the given columns of both sets, as a_... and b_...."""
+        for side in ("a", "b"):
+            one = self._whole().select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+            pairs = pairs.join(one, side)
         return pairs
-    whole = _whole_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    left = whole.select([F.col(c).alias(f"a_{c}") for c in whole.columns])
-    right = whole.select([F.col(c).alias(f"b_{c}") for c in whole.columns])
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (pairs.join(left, F.col("a") == F.col("a_set_id")).join(right, F.col("b") == F.col("b_set_id"))
-            .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-            .where(common >= _needed(F.size("a_shingles"), F.size("b_shingles"))).select("a", "b"))
+
+    def among(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b, ...) that share a prefix under each order, and then enough shingles."""
+        pairs = stored(pairs)
+        if pairs.isEmpty():
+            return pairs
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        if self.read:
+            wanted = wanted.join(self._whole().select("set_id"), "set_id", "left_anti")
+        self.read.append(_whole_sets(self.docs, self.sets, wanted))
+        left = self._beside(pairs, ["second", "third"]).where(
+            F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")).select(*pairs.columns)
+        common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+        similar = stored(self._beside(left, ["shingles"]).where(
+            common >= _needed(F.size("a_shingles"), F.size("b_shingles"))).select(*pairs.columns))
+        discard(pairs)
+        return similar
 
 
 def _pairs(matched: DataFrame) -> DataFrame:
-    a, b = F.col("x.set_id"), F.col("y.set_id")
-    return matched.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    """(a, b, a_root, b_root): the different pairs of sets whose postings x and y met."""
+    x, y = (F.struct(F.col(f"{p}.set_id").alias("set_id"), F.col(f"{p}.root").alias("root")) for p in "xy")
+    return matched.select(F.least(x, y).alias("_a"), F.greatest(x, y).alias("_b")).distinct().select(
+        F.col("_a.set_id").alias("a"), F.col("_b.set_id").alias("b"), F.col("_a.root").alias("a_root"), F.col("_b.root").alias("b_root"))
 
 
 def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for sets that are linked with another one."""
     postings = _shared_postings(sets)
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    groups, final = None, False
+    similar = _SimilarPairs(docs, sets)
+    groups = stored(docs.sparkSession.createDataFrame([], "node long, root long"))
+    final = False
     while True:
-        grouped = postings.withColumn("root", F.col("set_id")) if groups is None else (
-            postings.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node"))
+        grouped = (postings.join(groups, F.col("set_id") == F.col("node"), "left")
+                   .select("shingle", "place", "n", "set_id", F.coalesce("root", "set_id").alias("root")))
         # For each shingle, the foremost posting of each group that has it.
-        heads = stored(grouped.groupBy("shingle", "root").agg(F.min(F.struct("place", "n", "set_id")).alias("head")))
+        heads = stored(grouped.groupBy("shingle", "root").agg(F.min(F.struct("place", "n", "set_id", "root")).alias("head")))
         leaders = heads.groupBy("shingle").agg(F.min("head").alias("leader"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
         if final:
             apart = grouped.join(leaders.select("shingle"), "shingle", "left_semi")
@@ -209,15 +246,25 @@ def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             met = (heads.join(leaders, "shingle").where("head.set_id != leader.set_id")
                    .select(F.col("head").alias("x"), F.col("leader").alias("y")).where(_may_match("x", "y")))
-        found = stored(_similar(docs, sets, _pairs(met)))
+        found = similar.among(_pairs(met))
+        discard(heads)
         if not found.isEmpty():
-            links = links.union(found)
-            groups = stored(connected_components(links))
+            older, groups = groups, _merged(groups, found)
+            discard(older, found)
         elif not final:
             final = True
             continue
         if final:
-            return groups if groups is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            discard(postings, *similar.read)
+            return groups
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, root) after ``links`` between their roots, or between sets that had no group yet."""
+    moved = connected_components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    older = groups.join(moved.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left").select(
+        "node", F.coalesce("to", "root").alias("root"))
+    return stored(older.union(moved.join(groups, "node", "left_anti").select("node", "root")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewire.llm.training import held_out, labelled_sample
+from tradewire.llm.training import fitted, held_out
 from tradewire.llm.words import text_blocks
 from tradewire.sources.tables import read_table
 
 WIDTH, FILTERS, CHUNK = 5, 16, 256
+PIECE = 1024 * CHUNK  # bytes of a long text in memory at once
 
 
 @dataclass
@@ -60,13 +61,25 @@ class ByteNetwork:
         features[full, FILTERS:] = np.add.reduceat(chunks, first[full]) / counts[full, None]
         return chunks, starts, doc, features
 
+    def long_text(self, data: np.ndarray) -> np.ndarray:
+        """The features of one text, read in pieces of whole chunks that overlap by a filter's width."""
+        greatest, total = np.zeros(FILTERS, np.float32), np.zeros(FILTERS, np.float64)
+        for at in range(0, len(data), PIECE):
+            piece = data[at:at + PIECE + WIDTH - 1]
+            responses = self.respond(piece, np.array([0, len(piece)]))[:PIECE]
+            chunks = np.maximum.reduceat(responses, np.arange(0, len(responses), CHUNK))
+            greatest = np.maximum(greatest, chunks.max(0))
+            total += chunks.sum(0)
+        return np.concatenate([greatest, total / -(-len(data) // CHUNK)])[None].astype(np.float32)
+
     def probability(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.intercept, -30, 30).astype(np.float64)))
 
     def score(self, column: pa.Array) -> pa.Array:
         parts = [np.zeros(0)]
         for _, data, offsets in text_blocks(column, 1 << 15):
-            parts.append(self.probability(self.pool(self.respond(data, offsets), offsets)[3]))
+            features = self.long_text(data) if len(data) > PIECE else self.pool(self.respond(data, offsets), offsets)[3]
+            parts.append(self.probability(features))
         return pa.array(np.concatenate(parts))
 
 
@@ -119,7 +132,7 @@ def _gradients(net: ByteNetwork, data: np.ndarray, offsets: np.ndarray, truth: n
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ByteNetwork:
     """Learns ``labels.quality`` from at most ``per_class`` documents of each class."""
-    return train(*labelled_sample(docs, labels, "quality", per_class))
+    return fitted(docs, labels, "quality", per_class, train)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:

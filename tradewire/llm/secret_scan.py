@@ -252,8 +252,11 @@ def secrets_in(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, in
     found = sorted(find_matches(data, rules))
     if len(data) == len(text):
         return [(rules[rule].kind, start, end) for start, rule, end in found]
-    return [(rules[rule].kind, len(data[:start].decode("utf-8", "surrogatepass")),
-             len(data[:end].decode("utf-8", "surrogatepass"))) for start, rule, end in found]
+    points, at, before = {}, 0, 0  # characters before each place, each byte decoded once
+    for place in sorted({place for start, _, end in found for place in (start, end)}):
+        before += len(data[at:place].decode("utf-8", "surrogatepass"))
+        points[place], at = before, place
+    return [(rules[rule].kind, points[start], points[end]) for start, rule, end in found]
 
 
 def _scan(rules: tuple[Rule, ...]):

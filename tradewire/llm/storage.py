@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.session import scratch_path
 
 BROADCAST_ROWS = 500_000
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables made in this run
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -15,7 +18,17 @@ def stored(df: DataFrame) -> DataFrame:
     that later steps neither repeat it nor depend on the executors that made it."""
     path = scratch_path(df.sparkSession, "llm")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that ``stored`` made in this run. Whatever was read from them must be stored by now."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewire.llm.training import held_out, labelled_sample
+from tradewire.llm.training import fitted, held_out
 from tradewire.llm.words import text_blocks, word_bounds
 from tradewire.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 3
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> ToxicityModel:
     """Learns ``labels.toxic`` from at most ``per_class`` documents of each class."""
-    return train(*labelled_sample(docs, labels, "toxic", per_class))
+    return fitted(docs, labels, "toxic", per_class, train)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PIECE = 1 << 21
 WHITE = " \t\n\x0b\f\r"
 
 _SPACE = np.zeros(256, bool)
@@ -88,12 +89,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """64-bit hash of the bytes of each span (a word, a line), with A-Z lower-cased unless told otherwise."""
-    n = len(data)
-    letters = _LETTER[_LOWER[data] if lower else data]
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(letters * _power("up", n)[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power("down", n)[starts])
+    """64-bit hash of the bytes of each span (a word, a line), with A-Z lower-cased unless told otherwise.
+
+    Spans come in order. Long texts are hashed in pieces of about ``PIECE`` bytes, cut between spans.
+    """
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        end = max(first + 1, int(np.searchsorted(ends, starts[first] + PIECE, "right")))
+        begin, n = starts[first], int(ends[end - 1] - starts[first])
+        piece = data[begin:begin + n]
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum(_LETTER[_LOWER[piece] if lower else piece] * _power("up", n)[:n], out=total[1:])
+        at = starts[first:end] - begin
+        out[first:end] = mix((total[ends[first:end] - begin] - total[at]) * _power("down", n)[at])
+        first = end
+    return out
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
