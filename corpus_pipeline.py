@@ -6,7 +6,7 @@ tables, and returns the documents that the next one works on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.llm.decontamination import remove_contaminated
@@ -18,15 +18,30 @@ from tradewire.llm.storage import stored
 from tradewire.sources.tables import read_table
 
 
+_USED = ("doc_id", "text", "source")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that operators use, and all others in one, so that none clashes with an operator's own."""
+    return docs.select(*_USED, F.struct(F.lit(True).alias("_"), *[c for c in docs.columns if c not in _USED]).alias("_others"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, from a table that ``_packed`` made of it."""
+    return [F.col(c) if c in _USED else F.col("_others")[c].alias(c) for c in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier gives a score of 0.3 or more."""
     network = fit_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return score_quality(docs, network).where("score >= 0.3").select(*docs.columns)
+    return score_quality(_packed(docs), network).where("score >= 0.3").select(*_columns(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, each line that several share kept in the first of them only."""
-    kept = drop_repeated_lines(docs).select(*docs.columns)
+    kept = drop_repeated_lines(_packed(docs)).select(*_columns(docs))
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -41,9 +56,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered by ``copy`` from 1."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Each document as often as the mix takes it, numbered from 1 by ``copy`` (``copy_`` beside a column of that name)."""
+    number = "copy"
+    while number in docs.columns:
+        number += "_"
+    mixed = mix_sources(_packed(docs)).where("copies > 0")
+    return mixed.select(*_columns(docs), F.explode(F.sequence(F.lit(1), "copies")).alias(number))
 
 
 STAGES = [
