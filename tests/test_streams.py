@@ -14,7 +14,7 @@ from tradewire.functions.avro_codec import DatumCodec
 from tradewire.plans import streams, trade_log
 from tradewire.schemas import TRADE_ENVELOPE_AVSC
 from tradewire.sources.topics import read_file_topic_stream
-from tradewire.streaming import counter_jobs, trade_jobs
+from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
 from tradewire.streaming.end_topic import read_end_topic
 from tradewire.streaming.trade_jobs import Trigger
 
@@ -489,3 +489,47 @@ def test_archive_resumes_without_loss_or_repeats(spark, data_dir):
     got = sorted((r.partition, r.offset, r.value) for r in counter_jobs.read_archive(spark, f"{run}/archive").collect())
     want = sorted((r.partition, r.offset, r.value) for r in streams.counter_archive(spark, f"{data_dir}/odd").collect())
     assert got == want
+
+
+def test_relay_flush_and_archive_twice_leave_one_record_per_offset(spark):
+    folder, run = tempfile.mkdtemp(prefix="relay-in-"), tempfile.mkdtemp(prefix="relay-run-")
+
+    def relay_and_archive() -> tuple[dict[int, int], dict[int, int]]:
+        """Offsets and values that are final, and all that the archive holds."""
+        q = counter_jobs.ordered_relay(read_file_topic_stream(spark, folder, max_files_per_trigger=1), f"{run}/end",
+                                       f"{run}/state", f"{run}/q", f"{run}/ck", active=[1, 2], trigger=DRAIN)
+        q.awaitTermination()
+        final = {r.offset: int(bytes(r.value)) for r in read_end_topic(spark, f"{run}/end").collect()}
+        counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
+        q = counter_jobs.archive_counters(counter_jobs.read_end_topic_stream(spark, f"{run}/end"), f"{run}/archive", f"{run}/aq", f"{run}/ack", DRAIN)
+        q.awaitTermination()
+        counter_jobs.archive_tail(spark, f"{run}/end", f"{run}/archive", f"{run}/aq")
+        rows = counter_jobs.read_archive(spark, f"{run}/archive", f"{run}/end").collect()
+        assert len({r.offset for r in rows}) == len(rows)
+        return final, {r.offset: r.value for r in rows}
+
+    # Made-up counters.
+    _write_counter_files(folder, [[(1, 0, "5"), (1, 1, "9"), (2, 0, "6")]])
+    final, archived = relay_and_archive()
+    assert final == {0: 5, 1: 6} and archived == dict(enumerate([5, 6, 9]))
+    more = tempfile.mkdtemp(prefix="relay-more-")
+    _write_counter_files(more, [[(2, 1, "7"), (2, 2, "8"), (1, 2, "10")]])
+    _write_in_order(pq.read_table(f"{more}/batch-000.parquet"), f"{folder}/batch-900.parquet", 90)
+    later, archived = relay_and_archive()
+    assert final.items() <= later.items() and archived == dict(enumerate([5, 6, 7, 8, 9, 10]))
+
+
+def test_repeated_field_names_are_accepted_and_forwarded(spark):
+    # Made-up frame and counters.
+    folder, run = tempfile.mkdtemp(prefix="repeated-in-"), tempfile.mkdtemp(prefix="repeated-run-")
+    body = '{"data":[{"p":1,"s":"A","t":5,"v":2.5}],"x":1,"x":2,"type":"trade"}'
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    landed = spark.createDataFrame([(1, None, body)], "frame_id long, received_at timestamp, body string")
+    landed.write.parquet(f"{folder}/frames")
+    frame_jobs.ingest_frames(frame_jobs.read_frames_stream(spark, f"{folder}/frames"), f"{run}/trades", f"{run}/rejects", f"{run}/fck", DRAIN).awaitTermination()
+    assert frame_jobs.read_frame_trades(spark, f"{run}/trades").count() == 1
+    _write_counter_files(f"{folder}", [[(1, 0, '{"a": 1, "a": 2}'), (1, 1, "17 x"), (1, 2, "17")]])
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    counter_jobs.relay_counters(read_file_topic_stream(spark, folder, file_glob="batch*"), f"{run}/end", f"{run}/state", f"{run}/q", f"{run}/ck", trigger=DRAIN).awaitTermination()
+    counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
+    assert [bytes(r.value) for r in read_end_topic(spark, f"{run}/end").orderBy("offset").collect()] == [b'{"a":1,"a":2}', b"17"]

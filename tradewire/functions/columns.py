@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest epoch-millisecond magnitude whose microsecond timestamp fits 64 bits.
@@ -40,17 +40,26 @@ def json_encode(value: Column) -> Column:
     return F.encode(wrapped.substr(F.lit(2), F.length(wrapped) - 2), "UTF-8")
 
 
+def accept_repeated_fields(rows: DataFrame) -> DataFrame:
+    """``rows``, with their session set to parse JSON objects that repeat a field name.
+
+    A streaming batch has a session of its own, so jobs call this for each batch.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def json_value(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL when it is not exactly one JSON document.
 
     The parser stops behind the first document, so the text is parsed as the
     first of two array elements; the second, its hash, is there only if nothing
-    else follows the document.
+    else follows the document. Objects may repeat a field name if the rows come from
+    ``accept_repeated_fields``; the last value counts.
     """
     mark = F.md5(F.encode(text, "UTF-8"))
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    whole = F.try_variant_get(parsed, "$[1]", "string") == mark
-    return F.when(whole, F.try_parse_json(text))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == mark, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 # A JSON string, kept as group 1, or white space outside of one.

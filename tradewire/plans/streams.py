@@ -146,10 +146,11 @@ def counter_archive(spark: SparkSession, root: str) -> DataFrame:
 def counter_relay_archive(spark: SparkSession, root: str) -> DataFrame:
     """Relay into the end topic, then drain the end topic into archive files."""
     run = scratch_path(spark, "counter-relay-archive")
-    end = counter_jobs.read_end_topic_stream(spark, _relayed(spark, root, run))
-    run_to_end(counter_jobs.archive_counters(end, f"{run}/archive", f"{run}/archive-quarantine",
-                                             f"{run}/archive-checkpoint", DRAIN))
-    return counter_jobs.read_archive(spark, f"{run}/archive").select(
+    end = _relayed(spark, root, run)
+    run_to_end(counter_jobs.archive_counters(counter_jobs.read_end_topic_stream(spark, end), f"{run}/archive",
+                                             f"{run}/archive-quarantine", f"{run}/archive-checkpoint", DRAIN))
+    counter_jobs.archive_tail(spark, end, f"{run}/archive", f"{run}/archive-quarantine")
+    return counter_jobs.read_archive(spark, f"{run}/archive", end).select(
         F.col("offset").alias("end_offset"), "value", "src_partition", "src_offset")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewire.functions.columns import json_value
+from tradewire.functions.columns import accept_repeated_fields, json_value
 from tradewire.operators.partitioning import spread
 from tradewire.schemas import ENVELOPE
 
@@ -79,7 +79,7 @@ def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
     Each body is parsed once and each trade element is checked and typed in
     one pass; the three projections keep Catalyst from repeating the work.
     """
-    parsed = spread(frames).withColumn("_v", json_value(F.col(body_col)))
+    parsed = spread(accept_repeated_fields(frames)).withColumn("_v", json_value(F.col(body_col)))
     v = F.col("_v")
     staged = parsed.withColumn("_is_object", _as_object(v).isNotNull()) \
         .withColumn("_elements", _as_array(v, "$.data")) \

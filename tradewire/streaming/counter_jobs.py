@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tradewire.functions.columns import json_compact, json_integer
+from tradewire.functions.columns import accept_repeated_fields, json_compact, json_integer
 from tradewire.operators.ordering import previous_in_group
 from tradewire.sources.versioned import read_batch, read_batches, write_batch
-from tradewire.streaming.end_topic import END_RECORD, append_batch, last_streamed_batch
+from tradewire.streaming.end_topic import END_RECORD, append_batch, last_batch, read_tail, write_tail
 from tradewire.streaming.trade_jobs import Trigger
 
 MERGED = ["key", "timestamp", "partition", "offset"]
@@ -69,14 +69,13 @@ def _merge_batch(records: DataFrame, batch_id: int, end_topic: str, state: str,
 
 
 def flush_relay(spark: SparkSession, end_topic: str, state: str) -> int:
-    """Append every held record in order after a bounded run of a relay; returns
+    """Show every held record in order after a bounded run of a relay; returns
     the topic's next offset.
 
-    Only the last flush counts: a relay that runs on takes the flushed records back
-    and places them anew among the later ones, so the topic stays in order.
+    The flushed records are provisional: a relay that runs on places them among the later
+    ones. No offset of a released record ever changes.
     """
-    last = last_streamed_batch(spark, end_topic)
-    return append_batch(read_batch(spark, f"{state}/held", _HELD, last), end_topic, last + 1, MERGED, flushed=True)
+    return write_tail(read_batch(spark, f"{state}/held", _HELD, last_batch(spark, end_topic)), end_topic, MERGED)
 
 
 def relay_counters(records: DataFrame, end_topic: str, state: str, quarantine: str, checkpoint: str,
@@ -90,7 +89,7 @@ def relay_counters(records: DataFrame, end_topic: str, state: str, quarantine: s
     earlier batch may come late. Values that are not JSON are set aside in ``quarantine``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_json", json_compact(F.col("value").cast("string"))).persist()
+        batch = accept_repeated_fields(batch).withColumn("_json", json_compact(F.col("value").cast("string"))).persist()
         write_batch(batch.where(F.col("_json").isNull()).select("partition", "offset", "timestamp", "value"),
                     quarantine, batch_id)
         forwarded = batch.where(F.col("_json").isNotNull()).select(
@@ -137,37 +136,49 @@ def _require_ascent(kept: DataFrame, greatest: DataFrame) -> None:
         raise DescendingPartitionError("a source partition's values decrease in offset order")
 
 
+def _archived(records: DataFrame) -> DataFrame:
+    """Archive rows of topic records; ``value`` is NULL where it is no JSON integer."""
+    src = [F.col(c) if c in records.columns else F.lit(None).cast(ARCHIVE_RECORD[c].dataType).alias(c) for c in ("src_partition", "src_offset")]
+    return records.select("partition", "offset", "timestamp", json_integer(F.col("value")).alias("value"), *src, F.col("value").alias("_raw"))
+
+
+def _store_archived(records: DataFrame, archive: str, quarantine: str, batch_id: int) -> None:
+    decoded = _archived(records).persist()
+    write_batch(decoded.where(F.col("value").isNotNull()).drop("_raw"), archive, batch_id)
+    write_batch(decoded.where(F.col("value").isNull()).select("partition", "offset", "timestamp", F.col("_raw").alias("value")),
+                quarantine, batch_id)
+    decoded.unpersist()
+
+
 def archive_counters(records: DataFrame, archive: str, quarantine: str, checkpoint: str,
                      trigger: Trigger = Trigger()) -> StreamingQuery:
     """Drain a counter topic into archive files, decoding JSON integers; other
     values are set aside in ``quarantine``. Source columns ``src_partition`` and
     ``src_offset`` are carried when the topic has them (an end topic)."""
-    src = [c for c in ("src_partition", "src_offset") if c in records.columns]
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: _store_archived(batch, archive, quarantine, batch_id))
+    return trigger.apply(writer).start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.withColumn("_v", json_integer(F.col("value"))).persist()
-        kept = decoded.where(F.col("_v").isNotNull()).select(
-            "partition", "offset", "timestamp", F.col("_v").alias("value"),
-            *[F.col(c) for c in src],
-            *[F.lit(None).cast(ARCHIVE_RECORD[c].dataType).alias(c)
-              for c in ("src_partition", "src_offset") if c not in src])
-        write_batch(kept, archive, batch_id)
-        write_batch(decoded.where(F.col("_v").isNull()).select("partition", "offset", "timestamp", "value"),
-                    quarantine, batch_id)
-        decoded.unpersist()
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return trigger.apply(writer).start()
+def archive_tail(spark: SparkSession, end_topic: str, archive: str, quarantine: str) -> None:
+    """Archive what an end topic holds behind its final records, beside the drained ones, until its next batch."""
+    _store_archived(read_tail(spark, end_topic), f"{archive}/_tail", f"{quarantine}/_tail", last_batch(spark, end_topic) + 1)
+
 
+def read_archive(spark: SparkSession, archive: str, end_topic: str | None = None) -> DataFrame:
+    """Archived records, one per source position (a re-read record counts once).
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Archived records, one per source position (a re-read record counts once)."""
-    return read_batches(spark, archive, ARCHIVE_RECORD).dropDuplicates(["partition", "offset"]).drop("batch_id")
+    With the ``end_topic`` that was archived, its archived tail follows if no batch came since.
+    """
+    final = read_batches(spark, archive, ARCHIVE_RECORD).dropDuplicates(["partition", "offset"]).drop("batch_id")
+    if end_topic is None:
+        return final
+    return final.unionByName(read_batch(spark, f"{archive}/_tail", ARCHIVE_RECORD, last_batch(spark, end_topic) + 1))
 
 
 def read_end_topic_stream(spark: SparkSession, end_topic: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream an end topic written by ``relay_counters`` from its first record."""
+    """Stream the final records of an end topic written by a relay, from the first one."""
     reader = spark.readStream.schema(END_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
