@@ -17,6 +17,7 @@ from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators import averages
 from tradewire.plans import trade_log
 from tradewire.schemas import TRADE_ENVELOPE_AVSC
+from tradewire.sources import shared_table
 
 SETS = ["sf0.01", "odd"]
 T0 = 1704067200000  # 2024-01-01T00:00:00Z in epoch milliseconds
@@ -283,7 +284,7 @@ def test_backfill_rerun_replaces_table_and_validation_splits(spark, data_dir, tm
     assert trade_log.backfill_trades_table(spark, root, table).count() == first
     flagged = trade_log.trade_symbol_validation(spark, root, str(tmp_path / "valid"), str(tmp_path / "unlisted"))
     valid = flagged.where("valid").count()
-    assert spark.read.parquet(str(tmp_path / "valid")).count() == valid
+    assert shared_table.read_writes(spark, str(tmp_path / "valid")).count() == valid
     assert spark.read.parquet(str(tmp_path / "unlisted")).count() == flagged.count() - valid
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.functions.columns import epoch_ms
@@ -11,7 +11,7 @@ from tradewire.operators import averages, symbols
 from tradewire.operators.ordering import running_max_before
 from tradewire.operators.upsert import resolve_writes
 from tradewire.session import checkpoint_root, scratch_path
-from tradewire.sources import topics
+from tradewire.sources import shared_table, topics
 from tradewire.sources.avro import reencode_payloads
 from tradewire.sources.tables import read_table
 from tradewire.sources.trade_topic import TRADE_COLUMNS, decode_trade_log, trade_log_trades
@@ -137,14 +137,18 @@ def backfill_trades_table(spark: SparkSession, root: str, table: str | None = No
 def backfill_table(rows: DataFrame) -> DataFrame:
     """Resolve flattened topic trades (with ``topic``) into the keyed table,
     stamping each row with the job's processing time and a version-1 id."""
+    return resolve_writes(_stamped(rows, F.col("topic")), order=["sequence", "partition", "offset", "pos"])
+
+
+def _stamped(rows: DataFrame, topic: Column) -> DataFrame:
+    """Writes of flattened topic trades, ordered by record time (``sequence``) and place in the topic."""
     now = F.current_timestamp()
-    key = log_position_key(F.col("topic"), F.col("partition"), F.col("offset"), F.col("pos"))
-    writes = rows.select(
+    key = log_position_key(topic, F.col("partition"), F.col("offset"), F.col("pos"))
+    return rows.select(
         time_uuid(epoch_ms(now), key).alias("uuid"),
         "symbol", "trade_conditions", "price", "volume", "trade_timestamp",
         now.alias("ingest_timestamp"),
-        F.col("log_timestamp").alias("_log_ts"), "partition", "offset", "pos")
-    return resolve_writes(writes, order=["_log_ts", "partition", "offset", "pos"])
+        F.unix_micros("log_timestamp").alias("sequence"), "partition", "offset", "pos")
 
 
 def backfill_average_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -166,12 +170,12 @@ def validated_avg_notional(spark: SparkSession, root: str) -> DataFrame:
 def trade_symbol_validation(spark: SparkSession, root: str, table: str | None = None,
                             quarantine: str | None = None) -> DataFrame:
     """Every trade flagged ``valid`` when its symbol is listed. Listed trades
-    are stored in ``table`` and unlisted ones set aside in ``quarantine``, by default
-    new folders. The topic is decoded once."""
+    go to the keyed ``table`` that all writers share and unlisted ones are set aside in
+    ``quarantine``, by default new folders. A rerun replaces its earlier writes. The topic is decoded once."""
     checked = scratch_path(spark, "checked-trades")
     symbols.mark_listed(_trades(spark, root), read_table(spark, root, "symbol_directory")).write.parquet(checked)
     marked = spark.read.parquet(checked)
-    marked.where("valid").drop("valid").write.mode("overwrite").parquet(table or scratch_path(spark, "trades"))
+    shared_table.write_batch(_stamped(marked.where("valid"), F.lit("trades")), table or scratch_path(spark, "trades"), "symbol validation", 0)
     marked.where("not valid").drop("valid").write.mode("overwrite").parquet(quarantine or scratch_path(spark, "unlisted-trades"))
     return marked.select("partition", "offset", "pos", "symbol", "valid")
 

@@ -20,6 +20,7 @@ from tradewire.operators.averages import avg_notional_windows
 from tradewire.operators.trades import flatten_envelopes
 from tradewire.operators.upsert import resolve_writes
 from tradewire.schemas import AVERAGE_HISTORY, TRADE_ENVELOPE_AVSC, TRADE_WRITE
+from tradewire.sources import shared_table
 from tradewire.sources.avro import decode_payloads
 from tradewire.sources.versioned import read_batches, write_batch
 
@@ -101,6 +102,27 @@ def read_trades_table(spark: SparkSession, table: str) -> DataFrame:
     return resolve_writes(read_trade_writes(spark, table))
 
 
+def load_shared_table(records: DataFrame, table: str, writer: str, quarantine: str, checkpoint: str,
+                      trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Load the trades topic into the table that all writers share (``sources.shared_table``).
+
+    The trade with the greatest (record time, partition, offset, pos) wins among those of the topic,
+    and all of them over the writes of earlier writers. A stream that resumes from its checkpoint keeps
+    its ``writer`` name; a topic that is loaded anew gets another one.
+    """
+    generation = shared_table.writer_generation(records.sparkSession, table, writer)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        writes = stamped_trades(batch).withColumn("sequence", F.unix_micros("timestamp"))
+        shared_table.write_batch(writes, table, writer, batch_id, generation)
+        write_batch(batch.where("not ok").select("partition", "offset", "timestamp", "value"), quarantine, batch_id)
+        batch.unpersist()
+
+    stream = decoded_stream(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return trigger.apply(stream).start()
+
+
 def running_averages(records: DataFrame, watermark: str = "15 seconds") -> DataFrame:
     """Update stream of all-time mean price*volume for the symbols each batch touched.
 
