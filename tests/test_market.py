@@ -88,3 +88,11 @@ def test_market_feed_publishes_once(spark, data_dir, tmp_path):
     assert all(got[3] == pytest.approx(exp[3]) for got, exp in zip(first, want))
     assert sorted(map(tuple, market.market_feed_job(spark, root, str(tmp_path)).collect())) == first
     assert spark.read.parquet(f"{tmp_path}/topic").count() == records
+
+
+@pytest.mark.parametrize("subset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [(serving.trades_against_average, serving.TRADES_AGAINST_AVERAGE_SQL),
+                                      (serving.market_overview, serving.MARKET_OVERVIEW_SQL)])
+def test_trades_beside_averages_equal_sql(spark, data_dir, subset, job, sql):
+    root = f"{data_dir}/{subset}"
+    assert_matches_sql(job(spark, root), root, sql)

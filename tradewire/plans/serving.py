@@ -3,10 +3,14 @@ and the average history (``avg_history``)."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewire.functions.columns import trade_notional
 from tradewire.operators import averages, serving, upsert
+from tradewire.operators.as_of import join_latest_before
 from tradewire.session import scratch_path
 from tradewire.sources import trades_store
 from tradewire.sources.tables import read_table
@@ -51,6 +55,45 @@ def trade_candles(spark: SparkSession, root: str, length: str = "1 minute") -> D
     return averages.candles(once, length)
 
 
+def _newest_at_each_time(history: DataFrame) -> DataFrame:
+    """One history row for each symbol and emission time: that with the least uuid."""
+    least = F.min(F.struct("uuid", "price_volume_multiply")).alias("_row")
+    return history.groupBy("symbol", "ingest_timestamp").agg(least).select("symbol", "ingest_timestamp", "_row.*")
+
+
+def trades_against_average(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored trade beside its symbol's running average at the time of the trade, to find unusually large ones.
+
+    ``ratio`` is the traded value over that average; NULL where none was known yet or it was 0."""
+    trades = upsert.resolve_by_source(_writes(spark, root)).select(
+        "partition", "offset", "pos", "symbol", "trade_timestamp", trade_notional(F.col("price"), F.col("volume")).alias("notional"))
+    joined = join_latest_before(trades, _newest_at_each_time(_history(spark, root)), "symbol", "trade_timestamp", "ingest_timestamp", "_average")
+    average = F.col("_average.price_volume_multiply")
+    return joined.select(*trades.columns, F.col("_average.uuid").alias("average_uuid"), average.alias("price_volume_multiply"),
+                         F.when(average != 0, F.col("notional") / average).alias("ratio"))
+
+
+def market_overview(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Each listed symbol's last price and newest average, and its change, range, volume and trades over the 24 hours
+    up to ``as_of`` (by default the time of the last trade). Later trades and averages are ignored."""
+    trades = upsert.resolve_writes(_writes(spark, root), key=upsert.SOURCE_KEY, order=["batch_id"], keep_order=True)
+    now = F.lit(as_of or trades.agg(F.max("trade_timestamp")).first()[0]).cast("timestamp")
+    day_ago = now - F.expr("INTERVAL 24 HOURS")
+    listed = read_table(spark, root, "symbol_directory").select("symbol").distinct()
+    place = F.struct("trade_timestamp", "batch_id", "partition", "offset", "pos")
+    recent = F.col("trade_timestamp") > day_ago
+    market = trades.where(F.col("trade_timestamp") <= now).groupBy("symbol").agg(
+        F.max_by("price", place).alias("last_price"), F.max("trade_timestamp").alias("last_trade_at"),
+        F.max_by("price", F.when(~recent, place)).alias("_before"),
+        F.max(F.when(recent, F.col("price"))).alias("high"), F.min(F.when(recent, F.col("price"))).alias("low"),
+        F.coalesce(F.sum(F.when(recent, F.col("volume"))), F.lit(0.0)).alias("volume"), F.count_if(recent).alias("trades"))
+    averages_ = _newest_at_each_time(_history(spark, root).where(F.col("ingest_timestamp") <= now)).groupBy("symbol").agg(
+        F.max_by("price_volume_multiply", "ingest_timestamp").alias("price_volume_multiply"))
+    return market.join(listed, "symbol", "left_semi").join(averages_, "symbol", "left").select(
+        "symbol", "last_price", "last_trade_at", (F.col("last_price") - F.col("_before")).alias("change"),
+        "high", "low", "volume", "trades", "price_volume_multiply")
+
+
 def key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Keys written by several distinct trades, and how many the key discards."""
     return upsert.key_collisions(_writes(spark, root))
@@ -174,3 +217,36 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ingest_timestamp
       FROM (SELECT DISTINCT uuid, symbol, price_volume_multiply, ingest_timestamp FROM avg_history))
 WHERE rnk <= 10
 """
+
+_NEWEST_AT_EACH_TIME = """
+    SELECT symbol, ingest_timestamp, min(uuid) AS uuid, arg_min(price_volume_multiply, uuid) AS price_volume_multiply
+    FROM avg_history GROUP BY symbol, ingest_timestamp
+"""
+
+TRADES_AGAINST_AVERAGE_SQL = f"""
+SELECT t."partition", t."offset", t.pos, t.symbol, t.trade_timestamp, t.price * t.volume AS notional,
+       h.uuid AS average_uuid, h.price_volume_multiply,
+       CASE WHEN h.price_volume_multiply <> 0 THEN t.price * t.volume / h.price_volume_multiply END AS ratio
+FROM ({TRADES_BY_SOURCE_SQL}) t ASOF LEFT JOIN ({_NEWEST_AT_EACH_TIME}) h
+  ON t.symbol = h.symbol AND t.trade_timestamp >= h.ingest_timestamp
+"""
+
+MARKET_OVERVIEW_SQL = f"""
+WITH once AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset", pos ORDER BY batch_id DESC) AS rn
+                   FROM trade_writes) WHERE rn = 1),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_timestamp, batch_id, "partition", "offset", pos) AS place,
+           trade_timestamp > (SELECT max(trade_timestamp) FROM once) - INTERVAL 24 HOURS AS recent
+    FROM once),
+newest AS (
+    SELECT symbol, arg_max(price_volume_multiply, ingest_timestamp) AS price_volume_multiply FROM ({_NEWEST_AT_EACH_TIME})
+    WHERE ingest_timestamp <= (SELECT max(trade_timestamp) FROM once) GROUP BY symbol)
+SELECT p.symbol, arg_max(price, place) AS last_price, max(trade_timestamp) AS last_trade_at,
+       arg_max(price, place) - arg_max(price, place) FILTER (WHERE NOT recent) AS change,
+       max(price) FILTER (WHERE recent) AS high, min(price) FILTER (WHERE recent) AS low,
+       coalesce(sum(volume) FILTER (WHERE recent), 0) AS volume, count(*) FILTER (WHERE recent) AS trades,
+       any_value(n.price_volume_multiply) AS price_volume_multiply
+FROM placed p LEFT JOIN newest n ON p.symbol = n.symbol
+WHERE p.symbol IN (SELECT symbol FROM symbol_directory) GROUP BY p.symbol
+"""
