@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests.conftest import assert_matches_sql
+from tradewire.plans import frames as plans
 from tradewire.plans.frames import frame_trades
 from tradewire.sources import frames
 
@@ -109,3 +111,13 @@ def test_envelopes_match_python_json(spark, data_dir, subset):
     got = {r.frame_id: ([(t.c, t.p, t.s, t.t, t.v) for t in r.data], r.type)
            for r in frame_plans.envelopes(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("subset", ["sf0.01", "odd"])
+def test_recovered_trades(spark, data_dir, tmp_path, subset):
+    root = f"{data_dir}/{subset}"
+    for _ in range(2):  # a rerun replaces what the first one wrote
+        assert_matches_sql(plans.recovered_trades(spark, root, f"{tmp_path}/sound", f"{tmp_path}/aside"), root, plans.RECOVERED_TRADES_SQL)
+    sound, aside = spark.read.parquet(f"{tmp_path}/sound"), spark.read.parquet(f"{tmp_path}/aside")
+    assert sound.count() > 0 < aside.count() and sound.join(aside, ["frame_id", "pos"]).isEmpty()
+    assert sound.join(plans.frame_trades(spark.read.parquet(f"{root}/feed_frames.parquet")), "frame_id", "left_semi").isEmpty()

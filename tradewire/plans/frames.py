@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewire.operators import averages
 from tradewire.operators.trades import flatten_envelopes
+from tradewire.session import scratch_path
 from tradewire.sources import frames
 from tradewire.sources.tables import read_table
 
@@ -41,6 +42,24 @@ def avg_notional_from_frames(spark: SparkSession, root: str) -> DataFrame:
     return averages.avg_notional_by_symbol(frame_trades(_frames(spark, root)))
 
 
+def recovered_trades(spark: SparkSession, root: str, table: str | None = None, aside: str | None = None) -> DataFrame:
+    """The sound trades of frames that were rejected because of another trade in them.
+
+    They are written to ``table``, and frame_id and pos of the unsound ones to ``aside``, by default new
+    folders. A rerun replaces both. Unsound trades are not repaired.
+    """
+    parts = flatten_envelopes(frames.partly_sound_frames(_frames(spark, root)), keep=["frame_id", "type"]).distinct()
+    examined = scratch_path(spark, "examined-trades")
+    parts.write.parquet(examined)
+    stored = spark.read.parquet(examined)
+    table = table or scratch_path(spark, "recovered-trades")
+    sound = F.col("symbol").isNotNull()  # every sound trade has one
+    stored.where(sound).select("frame_id", "pos", "type", "symbol", "price", "volume", "trade_timestamp", "trade_conditions").write.mode(
+        "overwrite").parquet(table)
+    stored.where(~sound).select("frame_id", "pos").write.mode("overwrite").parquet(aside or scratch_path(spark, "unsound-trades"))
+    return spark.read.parquet(table)
+
+
 # Expected-result SQL (DuckDB dialect) over ``feed_frames`` registered as a view.
 # JSON value types decide acceptance: numbers for p and v, a string s, an
 # integer t within 64 bits, and c absent, null or a list of strings and nulls.
@@ -103,3 +122,15 @@ SELECT frame_id, count(*) AS copies, min(received_at) AS first_received_at,
        epoch_ms(max(received_at)) - epoch_ms(min(received_at)) AS span_ms
 FROM feed_frames GROUP BY frame_id HAVING count(*) > 1
 """
+
+RECOVERED_TRADES_SQL = f"""
+WITH elements AS (
+    SELECT frame_id, json_extract_string(body, '$.type') AS type, unnest(elems) AS e, unnest(range(len(elems))) AS pos
+    FROM (SELECT frame_id, body, CAST(json_extract(body, '$.data[*]') AS JSON[]) AS elems
+          FROM ({CHECKED_FRAMES_SQL}) WHERE reason = 'bad_trade'))
+SELECT frame_id, CAST(pos AS INTEGER) AS pos, type, json_extract_string(e, '$.s') AS symbol,
+       CAST(json_extract(e, '$.p') AS DOUBLE) AS price, CAST(json_extract(e, '$.v') AS DOUBLE) AS volume,
+       make_timestamptz(CAST(json_extract(e, '$.t') AS BIGINT) * 1000) AS trade_timestamp,
+       CASE WHEN json_type(e, '$.c') = 'ARRAY' THEN CAST(json(json_extract(e, '$.c')) AS VARCHAR) END AS trade_conditions
+FROM elements WHERE {_TRADE_OK}
+"""

@@ -74,7 +74,18 @@ def _trade_struct(e: Column) -> Column:
 
 def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
     """All frame columns plus ``reason`` (NULL when accepted) and, for accepted
-    frames, the typed envelope as ``data`` and ``type``.
+    frames, the typed envelope as ``data`` and ``type``."""
+    return _with_envelope(_examined(frames, body_col), F.col("reason").isNull())
+
+
+def partly_sound_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
+    """As ``check_frames``, with an envelope for the frames that were rejected for a bad trade
+    alone. In their ``data`` each unsound element is NULL, whatever it held."""
+    return _with_envelope(_examined(frames, body_col), F.coalesce(F.col("reason") == "bad_trade", F.lit(False)))
+
+
+def _examined(frames: DataFrame, body_col: str) -> DataFrame:
+    """All frame columns plus ``reason``, the parsed body ``_v`` and its elements ``_trades`` (ok, trade).
 
     Each body is parsed once and each trade element is checked and typed in
     one pass; the three projections keep Catalyst from repeating the work.
@@ -91,13 +102,16 @@ def check_frames(frames: DataFrame, body_col: str = "body") -> DataFrame:
               .when(F.col("_elements").isNull(), F.lit("no_data"))
               .when(~F.col("_type_ok"), F.lit("no_type"))
               .when(~F.forall("_trades", lambda x: x["ok"]), F.lit("bad_trade")))
-    with_reason = checked.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    return (with_reason
-            .withColumn("data", F.when(accepted, F.transform("_trades", lambda x: x["trade"]))
+    return checked.withColumn("reason", reason).drop("_is_object", "_elements", "_type_ok")
+
+
+def _with_envelope(examined: DataFrame, wanted: Column) -> DataFrame:
+    """``data`` and ``type`` of the ``wanted`` frames, NULL for the others."""
+    return (examined
+            .withColumn("data", F.when(wanted, F.transform("_trades", lambda x: F.when(x["ok"], x["trade"])))
                         .cast(ENVELOPE["data"].dataType))
-            .withColumn("type", F.when(accepted, F.try_variant_get(v, "$.type", "string")))
-            .drop("_v", "_is_object", "_elements", "_type_ok", "_trades"))
+            .withColumn("type", F.when(wanted, F.try_variant_get("_v", "$.type", "string")))
+            .drop("_v", "_trades"))
 
 
 def rejects_of(checked: DataFrame) -> DataFrame:
