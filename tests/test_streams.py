@@ -9,10 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests import plain_envelopes
 from tests.conftest import assert_matches_sql
-from tradewire.functions.avro_codec import DatumCodec
 from tradewire.plans import streams, trade_log
-from tradewire.schemas import TRADE_ENVELOPE_AVSC
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
 from tradewire.streaming.end_topic import read_end_topic
@@ -191,8 +190,7 @@ def test_relay_resumes_from_checkpoint_without_loss_or_repeats(spark):
 def _trade_records(rows):
     """Made-up trades as topic records, one record per trade:
     (symbol, seconds after T0, price, volume)."""
-    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
-    values = [codec.encode({"data": [{"c": None, "p": float(p), "s": s, "t": T0 + sec * 1000,
+    values = [plain_envelopes.encode({"data": [{"c": None, "p": float(p), "s": s, "t": T0 + sec * 1000,
                                       "v": float(v)}], "type": "trade"})
               for s, sec, p, v in rows]
     return values
@@ -404,10 +402,9 @@ def test_frame_publisher_across_batches(spark, data_dir):
     q.awaitTermination()
     assert q.exception() is None
     records = frame_jobs.read_topic_batches(spark, f"{run}/topic").collect()
-    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
     accepted = {r.frame_id: r for r in frame_plans.envelopes(spark, f"{data_dir}/odd").collect()}
     assert len(records) == len(accepted)
-    assert sorted(codec.decode(bytes(r.value))["type"] for r in records) == sorted(e.type for e in accepted.values())
+    assert sorted(plain_envelopes.decode(bytes(r.value))["type"] for r in records) == sorted(e.type for e in accepted.values())
     for p in {r.partition for r in records}:
         offsets = sorted(r.offset for r in records if r.partition == p)
         assert offsets == list(range(len(offsets)))

@@ -12,11 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tradewire.functions.avro_codec import AvroDecodeError, DatumCodec
+from tests import plain_envelopes
 from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators import averages
 from tradewire.plans import trade_log
-from tradewire.schemas import TRADE_ENVELOPE_AVSC
 from tradewire.sources import shared_table
 
 SETS = ["sf0.01", "odd"]
@@ -38,14 +37,10 @@ def _micros(ts) -> int:
 
 
 def brute_trades(root):
-    """Decode every record with the codec alone and flatten in Python."""
-    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
+    """Decode every record one by one and flatten in Python."""
     out, bad = [], 0
     for r in pq.read_table(f"{root}/trade_log.parquet").to_pylist():
-        try:
-            env = codec.decode(r["value"]) if r["value"] is not None else None
-        except AvroDecodeError:
-            env = None
+        env = plain_envelopes.decode(r["value"])
         if env is None:
             bad += 1
             continue
@@ -169,14 +164,13 @@ def test_time_uuid_known_answer(spark):
 
 def test_avro_round_trip(case):
     spark, root, rows, bad = case
-    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
     result = trade_log.avro_round_trip(spark, root).collect()
     total = pq.read_table(f"{root}/trade_log.parquet").num_rows
     assert len(result) == total - bad
     originals = {(r["partition"], r["offset"]): r["value"]
                  for r in pq.read_table(f"{root}/trade_log.parquet").to_pylist()}
     for r in result:
-        assert codec.decode(bytes(r.reencoded)) == codec.decode(originals[(r.partition, r.offset)])
+        assert plain_envelopes.decode(bytes(r.reencoded)) == plain_envelopes.decode(originals[(r.partition, r.offset)])
         assert r.same == (bytes(r.reencoded) == originals[(r.partition, r.offset)])
 
 
@@ -254,13 +248,12 @@ def test_published_frames_decode_to_accepted_envelopes(spark, data_dir):
     from tradewire.plans import streams
 
     root = f"{data_dir}/odd"
-    codec = DatumCodec(TRADE_ENVELOPE_AVSC)
     published = streams.feed_to_trade_topic(spark, root).collect()
     envelopes = {r.frame_id: r for r in frame_plans.envelopes(spark, root).collect()}
     assert sorted(r.frame_id for r in published) == sorted(envelopes)
     for r in published:
         env = envelopes[r.frame_id]
-        decoded = codec.decode(bytes(r.value))
+        decoded = plain_envelopes.decode(bytes(r.value))
         assert decoded["type"] == env.type
         assert decoded["data"] == [t.asDict() for t in env.data]
     log = pq.read_table(f"{root}/trade_log.parquet").to_pylist()

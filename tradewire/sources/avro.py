@@ -1,157 +1,64 @@
-"""Binary Avro payloads as DataFrame columns.
+"""Trade envelopes in topic records: binary Avro values as DataFrame columns.
 
-The deployment's topics carry bare Avro datums (no container header and no
-schema id), so the reader must hold the writer schema. Decoding and encoding run
-inside Spark tasks on Arrow record batches (``mapInArrow``): Spark partitions,
-schedules and retries the work, and each task compiles the codec once and
-applies it to its batch of records.
+The topics carry bare Avro datums (no container header and no schema id). Spark
+partitions and retries the work; its tasks decode or encode a whole Arrow batch
+at once (``tradewire.functions.envelopes``).
 """
 
 from __future__ import annotations
 
-import json
-from typing import Any
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tradewire.functions.avro_codec import AvroDecodeError, DatumCodec
+from tradewire.functions.envelopes import decode, encode
 from tradewire.operators.partitioning import spread
-from tradewire.schemas import TRADE_ENVELOPE_AVSC
-
-_PRIMITIVES = {
-    "boolean": T.BooleanType(), "int": T.IntegerType(), "long": T.LongType(),
-    "float": T.FloatType(), "double": T.DoubleType(), "bytes": T.BinaryType(),
-    "string": T.StringType(), "enum": T.StringType(), "fixed": T.BinaryType(),
-}
-
-
-def avro_to_spark(schema: Any, names: dict[str, Any] | None = None) -> T.DataType:
-    """Spark type of an Avro schema; unions with null become nullable."""
-    names = {} if names is None else names
-    if isinstance(schema, str) and schema in names:
-        return names[schema]
-    if isinstance(schema, list):
-        others = [s for s in schema if s != "null"]
-        if len(others) != 1:
-            raise ValueError("only unions of one type and null map to a Spark type")
-        return avro_to_spark(others[0], names)
-    kind = schema["type"] if isinstance(schema, dict) else schema
-    if isinstance(kind, (dict, list)):
-        return avro_to_spark(kind, names)
-    if kind in _PRIMITIVES:
-        return _PRIMITIVES[kind]
-    if kind == "array":
-        return T.ArrayType(avro_to_spark(schema["items"], names), True)
-    if kind == "map":
-        return T.MapType(T.StringType(), avro_to_spark(schema["values"], names), True)
-    if kind == "record":
-        struct = T.StructType([T.StructField(f["name"], avro_to_spark(f["type"], names), True)
-                               for f in schema["fields"]])
-        names[schema["name"]] = struct
-        return struct
-    raise ValueError(f"unsupported Avro type {kind!r}")
-
-
-def decode_payloads(records: DataFrame, keep: list[str], value_col: str = "value",
-                    schema_json: str = TRADE_ENVELOPE_AVSC, ok_col: str = "ok") -> DataFrame:
-    """Decode ``value_col`` of every record under the writer schema.
+from tradewire.schemas import ENVELOPE
 
-    Returns ``keep`` columns, ``ok_col`` (true when the value is non-null and
-    exactly one datum with all bytes consumed) and one column per top-level
-    field of the record schema, null when the record does not decode.
-    """
-    record_type = avro_to_spark(json.loads(schema_json))
-    if not isinstance(record_type, T.StructType):
-        raise ValueError("the writer schema must be a record")
-    out_schema = T.StructType([records.schema[c] for c in keep]
-                              + [T.StructField(ok_col, T.BooleanType(), False)]
-                              + list(record_type.fields))
-    field_names = record_type.fieldNames()
-
-    def decode_batches(batches):
-        codec = DatumCodec(schema_json)
-        arrow_schema = to_arrow_schema(out_schema)
+
+def _mapped(rows: DataFrame, used: list[str], keep: list[str], added: list[T.StructField], columns) -> DataFrame:
+    """``keep`` and the columns that ``columns`` makes of a batch; it also says which rows stay (None: all)."""
+    schema = T.StructType([rows.schema[c] for c in keep] + added)
+
+    def run(batches):
+        arrow_schema = to_arrow_schema(schema)
         for batch in batches:
-            oks = []
-            columns: dict[str, list[Any]] = {name: [] for name in field_names}
-            for datum in batch.column(value_col).to_pylist():
-                record = None
-                if datum is not None:
-                    try:
-                        record = codec.decode(datum)
-                    except AvroDecodeError:
-                        record = None
-                oks.append(record is not None)
-                for name in field_names:
-                    columns[name].append(None if record is None else record[name])
-            arrays = ([batch.column(c) for c in keep] + [pa.array(oks, pa.bool_())]
-                      + [pa.array(columns[name], type=arrow_schema.field(name).type)
-                         for name in field_names])
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    columns = records.select(*dict.fromkeys(keep + [value_col]))
-    return spread(columns).mapInArrow(decode_batches, out_schema)
-
-
-def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value",
-                    schema_json: str = TRADE_ENVELOPE_AVSC) -> DataFrame:
-    """Encode each row's record fields as one binary datum in ``value_col``.
-
-    ``rows`` must hold a column per top-level field of the record schema.
-    Non-empty arrays are written as one block.
+            made, picked = columns(batch)
+            kept = batch if picked is None else batch.filter(picked)
+            yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in keep), *made], schema=arrow_schema)
+
+    return spread(rows.select(*dict.fromkeys(keep + used))).mapInArrow(run, schema)
+
+
+def decode_payloads(records: DataFrame, keep: list[str], value_col: str = "value", ok_col: str = "ok") -> DataFrame:
+    """Decode ``value_col`` of every record.
+
+    Returns ``keep`` columns, ``ok_col`` (true when the value is non-null and
+    exactly one envelope with all bytes consumed), ``data`` and ``type``, both
+    null when the record does not decode.
     """
-    record_type = avro_to_spark(json.loads(schema_json))
-    field_names = record_type.fieldNames()
-    out_schema = T.StructType([rows.schema[c] for c in keep]
-                              + [T.StructField(value_col, T.BinaryType(), True)])
-
-    def encode_batches(batches):
-        codec = DatumCodec(schema_json)
-        arrow_schema = to_arrow_schema(out_schema)
-        for batch in batches:
-            records = batch.select(field_names).to_pylist()
-            values = [codec.encode(record) for record in records]
-            arrays = [batch.column(c) for c in keep] + [pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+    added = [T.StructField(ok_col, T.BooleanType(), False), *ENVELOPE.fields]
+    return _mapped(records, [value_col], keep, added, lambda batch: (decode(batch.column(value_col)), None))
+
 
-    columns = rows.select(*dict.fromkeys(keep + field_names))
-    return spread(columns).mapInArrow(encode_batches, out_schema)
+def encode_payloads(rows: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
+    """Encode ``data`` and ``type`` of each row as one binary datum in ``value_col``."""
+    return _mapped(rows, ["data", "type"], keep, [T.StructField(value_col, T.BinaryType(), True)],
+                   lambda batch: ([encode(batch.column("data"), batch.column("type"))], None))
 
 
-def reencode_payloads(records: DataFrame, keep: list[str], value_col: str = "value",
-                      out_col: str = "reencoded", schema_json: str = TRADE_ENVELOPE_AVSC) -> DataFrame:
-    """Decode each value and encode the decoded record again, in one pass.
+def reencode_payloads(records: DataFrame, keep: list[str], value_col: str = "value", out_col: str = "reencoded") -> DataFrame:
+    """Decode each value and encode the envelope again, in one pass.
 
     Returns ``keep`` columns, ``out_col`` (the datum written back, non-empty
     arrays as one block) and ``same`` (byte-equal to the original). Values
     that do not decode give no row.
     """
-    out_schema = T.StructType([records.schema[c] for c in keep]
-                              + [T.StructField(out_col, T.BinaryType(), True),
-                                 T.StructField("same", T.BooleanType(), True)])
+    def columns(batch: pa.RecordBatch):
+        ok, data, kind = decode(batch.column(value_col))
+        again = encode(data.filter(ok), kind.filter(ok))
+        return [again, pc.equal(again, batch.column(value_col).filter(ok))], ok
 
-    def reencode_batches(batches):
-        codec = DatumCodec(schema_json)
-        arrow_schema = to_arrow_schema(out_schema)
-        for batch in batches:
-            rows, again, same = [], [], []
-            for i, datum in enumerate(batch.column(value_col).to_pylist()):
-                if datum is None:
-                    continue
-                try:
-                    encoded = codec.encode(codec.decode(datum))
-                except AvroDecodeError:
-                    continue
-                rows.append(i)
-                again.append(encoded)
-                same.append(encoded == datum)
-            picked = batch.take(pa.array(rows, pa.int64()))
-            arrays = ([picked.column(c) for c in keep] + [pa.array(again, pa.binary()),
-                                                          pa.array(same, pa.bool_())])
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    columns = records.select(*dict.fromkeys(keep + [value_col]))
-    return spread(columns).mapInArrow(reencode_batches, out_schema)
+    return _mapped(records, [value_col], keep, [T.StructField(out_col, T.BinaryType(), True), T.StructField("same", T.BooleanType(), True)], columns)

@@ -19,7 +19,7 @@ from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators.averages import avg_notional_windows
 from tradewire.operators.trades import flatten_envelopes
 from tradewire.operators.upsert import resolve_writes
-from tradewire.schemas import AVERAGE_HISTORY, TRADE_ENVELOPE_AVSC, TRADE_WRITE
+from tradewire.schemas import AVERAGE_HISTORY, TRADE_WRITE
 from tradewire.sources import shared_table
 from tradewire.sources.avro import decode_payloads
 from tradewire.sources.versioned import read_batches, write_batch
@@ -43,9 +43,9 @@ class Trigger:
         return writer
 
 
-def decoded_stream(records: DataFrame, schema_json: str = TRADE_ENVELOPE_AVSC) -> DataFrame:
-    """Topic records decoded under the writer schema, stamped with the batch time."""
-    decoded = decode_payloads(records, keep=RECORD_KEEP, schema_json=schema_json)
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Topic records decoded and stamped with the batch time."""
+    decoded = decode_payloads(records, keep=RECORD_KEEP)
     return decoded.withColumn("ingest_timestamp", F.current_timestamp())
 
 
