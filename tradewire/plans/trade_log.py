@@ -15,6 +15,7 @@ from tradewire.sources import shared_table, topics
 from tradewire.sources.avro import reencode_payloads
 from tradewire.sources.tables import read_table
 from tradewire.sources.trade_topic import TRADE_COLUMNS, decode_trade_log, trade_log_trades
+from tradewire.sources.trade_totals import update_totals
 
 DEFAULT_SUBSCRIPTION = ["ORBIX:ZQNUSDT"]
 
@@ -42,6 +43,16 @@ def avg_notional_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return averages.avg_notional_by_symbol(_trades(spark, root))
 
 
+def resumable_averages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All-time mean price*volume and trade count per symbol, from totals kept in ``store``.
+
+    Only records that came since the last run with the same ``store`` are read;
+    a new one (the default) covers the whole topic.
+    """
+    totals = update_totals(_records(spark, root), store or scratch_path(spark, "totals"))
+    return totals.select("symbol", (F.col("notional") / F.col("trades")).alias("price_volume_multiply"), "trades")
+
+
 def avg_notional_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Mean price*volume per symbol per fixed 15 s event-time window."""
     return averages.avg_notional_windows(_trades(spark, root), "15 seconds")
