@@ -9,6 +9,10 @@ aligned word by word; one that spans too much different text, such as the body b
 a common header and footer, is cut there and each part counts for itself.
 Stretches that several partners explain in part are joined into one passage.
 
+The first document with a seed may share no more than a short phrase. Seeds whose chain
+is too short are therefore matched once more, in pairs that span 20 words: whichever
+document is the first with such a pair shares enough for a chain.
+
 Defined cases: null, empty and short texts have no passages; texts of any length are
 read whole; repeated rows are one document, which does not repeat itself; a passage
 that occurs twice within one document only is none; an empty table gives none.
@@ -140,8 +144,19 @@ def _gaps(places: list[int], others: list[int], path: list[int]) -> list[int]:
     return gaps
 
 
+def _pairs(seeds: DataFrame, left: DataFrame) -> DataFrame:
+    """Matches of those seeds that are in ``left``, by pairs of them at the same distance instead of one by one."""
+    ahead = Window.partitionBy("_doc", "_text").orderBy("place").rangeBetween(SPREAD, 2 * SPREAD - 1)
+    pairs = (seeds.join(small_side(left), "seed", "left_semi")
+             .withColumn("_next", F.first(F.struct("seed", "place")).over(ahead)).where("_next is not null")
+             .withColumn("_apart", F.col("_next.place") - F.col("place"))
+             .select(F.xxhash64("seed", "_next.seed", "_apart").alias("seed"), "_doc", "_text", "place", "_apart"))
+    both = _matches(pairs).withColumn("_on", F.explode(F.array(F.lit(0), "_apart")))
+    return both.withColumns({"place": F.col("place") + F.col("_on"), "other_place": F.col("other_place") + F.col("_on")})
+
+
 def _chains(matches: DataFrame, least: int) -> DataFrame:
-    """Chains of at least ``least`` words for each document and partner."""
+    """All chains for each document and partner; those below ``least`` words have their seeds in ``left``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -157,22 +172,25 @@ def _chains(matches: DataFrame, least: int) -> DataFrame:
 
     def chained(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         places, others = table["place"].to_pylist(), table["other_place"].to_pylist()
-        rows, spans, gaps = [], [], []
+        seeds = table["seed"].to_numpy()
+        rows, spans, gaps, left = [], [], [], []
         for a, b in zip(bounds[:-1], bounds[1:]):
             here, there = places[a:b], others[a:b]
             for path in chain(here, there):
                 first, last = path[0], path[-1]
-                if here[last] + SEED - here[first] >= least:
-                    rows.append(a)
-                    spans.append((here[first], here[last] + SEED, there[first], there[last] + SEED))
-                    gaps.append(_gaps(here, there, path))
+                enough = here[last] + SEED - here[first] >= least
+                rows.append(a)
+                spans.append((here[first], here[last] + SEED, there[first], there[last] + SEED))
+                gaps.append(_gaps(here, there, path) if enough else None)
+                left.append(None if enough else seeds[a + np.array(path)])
         numbers = np.array(spans, np.int32).reshape(-1, 4)
         keys = [table[c].take(pa.array(rows, pa.int64())).combine_chunks() for c in _PAIR]
-        return pa.RecordBatch.from_arrays([*keys, *(pa.array(numbers[:, k]) for k in range(4)), pa.array(gaps, pa.list_(pa.int32()))],
-                                          [*_PAIR, "start", "end", "other_start", "other_end", "gaps"])
+        return pa.RecordBatch.from_arrays([*keys, *(pa.array(numbers[:, k]) for k in range(4)), pa.array(gaps, pa.list_(pa.int32())),
+                                           pa.array(left, pa.list_(pa.int64()))],
+                                          [*_PAIR, "start", "end", "other_start", "other_end", "gaps", "left"])
 
-    ordered = matches.select(*_PAIR, "place", "other_place").repartition(*_PAIR).sortWithinPartitions(*_PAIR, "place", "other_place")
-    return ordered.mapInArrow(read, ", ".join(f"{c} long" for c in _PAIR) + ", " + SPAN + ", gaps array<int>")
+    ordered = matches.select(*_PAIR, "place", "other_place", "seed").repartition(*_PAIR).sortWithinPartitions(*_PAIR, "place", "other_place")
+    return ordered.mapInArrow(read, ", ".join(f"{c} long" for c in _PAIR) + ", " + SPAN + ", gaps array<int>, left array<long>")
 
 
 def _with_words(docs: DataFrame, spans: DataFrame, margin: int) -> DataFrame:
@@ -284,7 +302,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, least_equal: float = 0.8
     alignment must have.
     """
     margin = SEED + SPREAD
-    chains = stored(_chains(_matches(stored(_seed_table(docs))), SEED + SPREAD))
+    seeds = stored(_seed_table(docs))
+    first = stored(_chains(_matches(seeds), SEED + SPREAD))
+    left = stored(first.select(F.explode("left").alias("seed")).distinct())
+    second = stored(_chains(_pairs(seeds, left), SEED + SPREAD))
+    chains = first.union(second).where("left is null").drop("left")
     own = chains.select("_doc", "_text", "start", "end").distinct()
     other = chains.select(F.col("other_doc").alias("_doc"), F.col("other_text").alias("_text"),
                           F.col("other_start").alias("start"), F.col("other_end").alias("end")).distinct()
