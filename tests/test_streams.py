@@ -530,3 +530,11 @@ def test_repeated_field_names_are_accepted_and_forwarded(spark):
     counter_jobs.relay_counters(read_file_topic_stream(spark, folder, file_glob="batch*"), f"{run}/end", f"{run}/state", f"{run}/q", f"{run}/ck", trigger=DRAIN).awaitTermination()
     counter_jobs.flush_relay(spark, f"{run}/end", f"{run}/state")
     assert [bytes(r.value) for r in read_end_topic(spark, f"{run}/end").orderBy("offset").collect()] == [b'{"a":1,"a":2}', b"17"]
+
+
+def test_frames_stored_as_a_folder_fill_the_trades_table(spark, data_dir, tmp_path):
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/feed_frames.parquet")
+    frames.repartition(3).write.parquet(f"{tmp_path}/feed_frames.parquet")
+    keys = [sorted(streams.feed_to_trades_table(spark, root).select("symbol", "trade_timestamp").collect())
+            for root in (str(tmp_path), f"{data_dir}/sf0.001")]
+    assert keys[0] == keys[1] != []

@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over the stored tables.
 
 Each function streams a table from its first record (Spark's file source over
-the table's folder, one table selected by file name), drains it with an
-``availableNow`` trigger into fresh folders under the shared checkpoint root,
-and returns what the job's sink holds afterwards.
+the table's file or folder), drains it with an ``availableNow`` trigger into
+fresh folders under the shared checkpoint root, and returns what the job's sink
+holds afterwards.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tradewire.functions.columns import json_integer
 from tradewire.plans.frames import CHECKED_FRAMES_SQL
 from tradewire.schemas import TOPIC_RECORD
 from tradewire.session import scratch_path
-from tradewire.sources.tables import read_table
+from tradewire.sources.tables import read_table, stream_path
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
 from tradewire.streaming.end_topic import read_end_topic
@@ -171,7 +171,7 @@ def counter_ordered_relay(spark: SparkSession, root: str, active: list[int] | No
 def frames_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed frames, quarantine bad frames, return the ingested trades."""
     run = scratch_path(spark, "frames-ingest")
-    landed = frame_jobs.read_frames_stream(spark, root, file_glob="feed_frames.parquet")
+    landed = frame_jobs.read_frames_stream(spark, stream_path(root, "feed_frames"))
     run_to_end(frame_jobs.ingest_frames(landed, f"{run}/trades", f"{run}/rejects",
                                         f"{run}/checkpoint", DRAIN))
     return frame_jobs.read_frame_trades(spark, f"{run}/trades")
@@ -193,7 +193,7 @@ def feed_to_trade_topic(spark: SparkSession, root: str) -> DataFrame:
 def feed_to_trades_table(spark: SparkSession, root: str, partitions: int = 5) -> DataFrame:
     """Frames to the trades topic to the keyed trades table, as two streams."""
     run = scratch_path(spark, "feed-to-table")
-    landed = frame_jobs.read_frames_stream(spark, root, file_glob="feed_frames.parquet")
+    landed = frame_jobs.read_frames_stream(spark, stream_path(root, "feed_frames"))
     run_to_end(frame_jobs.publish_frames_stream(landed, f"{run}/topic", f"{run}/rejects",
                                                 f"{run}/publish-checkpoint", list(range(partitions)),
                                                 trigger=DRAIN))
