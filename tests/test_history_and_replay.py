@@ -3,7 +3,7 @@
 import math
 
 from tradewire.operators.averages import average_history
-from tradewire.plans import trade_log
+from tradewire.plans import streams, trade_log
 from tradewire.sources.tables import read_table
 from tradewire.sources.topics import load_committed, read_file_topic_stream
 from tradewire.streaming.topic_reader import deliver_records, starting_offsets
@@ -44,3 +44,10 @@ def test_reader_resumes_and_delivers_each_record_once(spark, data_dir, tmp_path)
         assert read(None, reset) == want == read(None, reset)
         ends = trade_log.partition_summary(spark, f"{data_dir}/sf0.001").where("topic = 'trades'").collect()
         assert load_committed(spark, f"{run}-{reset}/offsets")[0] == {r.partition: r.max_offset + 1 for r in ends}
+
+
+def test_replay_reads_a_topic_stored_as_a_folder(spark, data_dir, tmp_path):
+    topic = read_table(spark, f"{data_dir}/sf0.001", "trade_log")
+    topic.repartition(3).write.parquet(f"{tmp_path}/trade_log.parquet")
+    read = streams.trade_topic_replay(spark, str(tmp_path)).select("partition", "offset")
+    assert sorted(read.collect()) == sorted(topic.select("partition", "offset").collect())

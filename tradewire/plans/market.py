@@ -11,7 +11,7 @@ from tradewire.plans.serving import DEFAULT_MERGE_CUT
 from tradewire.plans.streams import DRAIN, run_to_end
 from tradewire.session import scratch_path
 from tradewire.sources import shared_table
-from tradewire.sources.tables import read_table
+from tradewire.sources.tables import read_table, stream_path
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.sources.versioned import read_if_written
 from tradewire.streaming import frame_jobs, trade_jobs
@@ -37,7 +37,7 @@ def shared_trades_table(spark: SparkSession, root: str, home: str | None = None,
     if shared_table.writer_generation(spark, table, EARLIER_RUN) and shared_table.read_writes(spark, table).isEmpty():
         shared_table.write_batches(_earlier_writes(spark, root), table, EARLIER_RUN)
     run_to_end(trade_jobs.load_shared_table(
-        read_file_topic_stream(spark, root, file_glob="trade_log.parquet"), table, load, f"{home}/{load}-quarantine", f"{home}/{load}-checkpoint", DRAIN))
+        read_file_topic_stream(spark, stream_path(root, "trade_log")), table, load, f"{home}/{load}-quarantine", f"{home}/{load}-checkpoint", DRAIN))
     return shared_table.read_table(spark, table)
 
 

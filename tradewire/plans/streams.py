@@ -36,7 +36,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _topic_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_file_topic_stream(spark, root, file_glob=f"{table}.parquet")
+    return read_file_topic_stream(spark, stream_path(root, table))
 
 
 def trade_table_load(spark: SparkSession, root: str) -> DataFrame:
