@@ -79,3 +79,19 @@ def test_in_place_merge_rewrites_only_touched_dates_and_is_idempotent(spark, dat
     assert once == sorted(full.collect())
     trades_store.merge_into_table(spark, table, newer)
     assert sorted(trades_store.served(trades_store.read_stored(spark, table)).collect()) == once
+
+
+def test_merge_leaves_stored_rows_where_they_are_to_find_their_dates(spark, tmp_path):
+    from tradewire.sources import trades_store
+
+    rows = spark.sql("select id, date_add(date'2024-01-01', cast(id % 3 as int)) as trade_date from range(30)")
+    rows.write.parquet(str(tmp_path / "stored"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the new writes were many
+    try:
+        touched = trades_store._touched(spark.read.parquet(str(tmp_path / "stored")), rows.where("id % 3 = 1"))
+        plan = touched._jdf.queryExecution().executedPlan().toString()
+        assert touched.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -45,6 +45,15 @@ def create_table(resolved: DataFrame, table: str) -> None:
     _write(_dated(resolved), table, "static")
 
 
+def _touched(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows of the trade dates in ``new``.
+
+    The few dates go to all tasks. A join that moved the stored rows by date would
+    gather a whole date in one task.
+    """
+    return stored.join(F.broadcast(new.select(DATE_COLUMN).distinct()), DATE_COLUMN, "left_semi")
+
+
 def merge_into_table(spark: SparkSession, table: str, new_writes: DataFrame) -> None:
     """Merge ``new_writes`` into the stored table in place.
 
@@ -54,9 +63,7 @@ def merge_into_table(spark: SparkSession, table: str, new_writes: DataFrame) ->
     """
     checkpoint_root(spark)
     new = _dated(new_writes)
-    dates = new.select(DATE_COLUMN).distinct()
-    current = spark.read.schema(new.schema).parquet(table)  # the table may be empty
-    current = current.join(dates, DATE_COLUMN, "left_semi")
+    current = _touched(spark.read.schema(new.schema).parquet(table), new)  # the table may be empty
     merged = merge_writes(current.drop(DATE_COLUMN), new.drop(DATE_COLUMN))
     _write(_dated(merged).checkpoint(eager=True), table, "dynamic")
 
