@@ -8,10 +8,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_envelopes
 from tests.conftest import assert_matches_sql
 from tradewire.plans import streams, trade_log
+from tradewire.sources.publish import write_topic_shares
 from tradewire.sources.topics import read_file_topic_stream
 from tradewire.streaming import counter_jobs, frame_jobs, trade_jobs
 from tradewire.streaming.end_topic import read_end_topic
@@ -306,6 +308,20 @@ def test_landing_resumes_exactly_once(spark, data_dir):
     assert landed.count() == total == landed.select("partition", "offset").distinct().count()
 
 
+def test_shares_of_a_topic_land_side_by_side_exactly_once(spark, data_dir, tmp_path):
+    topic = spark.read.parquet(f"{data_dir}/sf0.01/trade_log.parquet")
+    write_topic_shares(topic, f"{tmp_path}/topic", F.col("partition") % 2, 100)
+    files = [pq.read_table(f, partitioning=None) for f in tmp_path.glob("topic/*/*.parquet")]
+    assert max(f.num_rows for f in files) <= 100
+
+    for _ in range(2):  # the second run finds nothing new
+        trade_jobs.land_shares({k: read_file_topic_stream(spark, f"{tmp_path}/topic/share={k}", max_files_per_trigger=3) for k in (0, 1)},
+                               f"{tmp_path}/landed", f"{tmp_path}/ck", DRAIN)
+        landed = trade_jobs.read_landed_shares(spark, f"{tmp_path}/landed", [0, 1])
+        assert sorted(landed.select("partition", "offset").collect()) == sorted(topic.select("partition", "offset").collect())
+        assert landed.exceptAll(topic.select(landed.columns)).isEmpty()
+
+
 @pytest.mark.parametrize("parts", [3, 5])
 def test_ordered_relay_sorted_for_any_batching(spark, data_dir, parts):
     # A topic delivers each partition in offset order; the stored copy is

@@ -46,3 +46,13 @@ def write_topic_files(records: DataFrame, folder: str, max_records_per_file: int
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(folder)
+
+
+def write_topic_shares(records: DataFrame, folder: str, share: Column, max_records_per_file: int) -> None:
+    """Deal topic records into the folders ``share=<n>`` by ``share``, for readers that work side by side.
+
+    Each share keeps the offset order of a partition.
+    """
+    (records.withColumn("share", share).repartition("share", "partition")
+     .sortWithinPartitions("share", "partition", "offset")
+     .write.option("maxRecordsPerFile", str(max_records_per_file)).partitionBy("share").parquet(folder))

@@ -7,7 +7,9 @@ in the checkpoint, so a retried batch gets the same stamps and ids.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from tradewire.functions.ids import log_position_key, time_uuid
 from tradewire.operators.averages import avg_notional_windows
 from tradewire.operators.trades import flatten_envelopes
 from tradewire.operators.upsert import resolve_writes
-from tradewire.schemas import AVERAGE_HISTORY, TRADE_WRITE
+from tradewire.schemas import AVERAGE_HISTORY, TOPIC_RECORD, TRADE_WRITE
 from tradewire.sources import shared_table
 from tradewire.sources.avro import decode_payloads
 from tradewire.sources.versioned import read_batches, write_batch
@@ -70,6 +72,29 @@ def land_topic(records: DataFrame, folder: str, checkpoint: str,
     return trigger.apply(writer).start(folder)
 
 
+def land_shares(shares: dict[int, DataFrame], folder: str, checkpoint: str,
+                trigger: Trigger = Trigger(available_now=True)) -> None:
+    """Land the shares of one topic at the same time, each as ``land_topic`` does, with its own
+    folder and checkpoint. Ends when all have ended; if one fails, the others are stopped."""
+    queries = []
+    try:
+        for share, records in shares.items():
+            queries.append(land_topic(records, f"{folder}/share={share}", f"{checkpoint}/share={share}", trigger))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
+def read_landed_shares(spark: SparkSession, folder: str, shares: Iterable[int]) -> DataFrame:
+    """The records of ``shares``. Each folder is read by itself, so that its sink's log tells which files count."""
+    landed = T.StructType([TOPIC_RECORD[c] for c in ("partition", "offset", "timestamp", "value")])
+    tables = [spark.read.schema(landed).parquet(f"{folder}/share={share}") for share in shares]
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], landed)
+
+
 def load_trades_table(records: DataFrame, table: str, quarantine: str, checkpoint: str,
                       trigger: Trigger = Trigger()) -> StreamingQuery:
     """Keep the keyed trades table: each batch's trades go to the table's write
