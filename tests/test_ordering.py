@@ -1,6 +1,7 @@
 """Global-order helpers against plain Python, with groups split over chunks."""
 
 import random
+import re
 
 import pytest
 
@@ -41,6 +42,19 @@ def test_number_rows_within(df, rows, chunks):
     assert got == expected
 
 
+def test_numbering_within_groups_on_odd_rows(spark):
+    # Made-up rows for the test: a repeated row, a row without a place in the order and one without a group.
+    odd = spark.createDataFrame([(1, 5), (1, 5), (1, None), (2, 9), (None, 4)], "grp int, seq long")
+    got = sorted(map(tuple, number_rows_within(odd, "grp", ["seq"], "n", 3).select("grp", "n", "seq").collect()))
+    assert got == [(1, 0, None), (1, 1, 5), (1, 2, 5), (2, 0, 9)]
+    assert number_rows_within(odd.where("seq > 9"), "grp", ["seq"], "n", 3).isEmpty()
+
+
+def test_numbering_within_groups_moves_no_row_after_the_chunks(df):
+    plan = number_rows_within(df, "grp", ["seq"], "n", 3)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange (hash|range|Single)|Window", plan)
+
+
 @pytest.mark.parametrize("chunks", [1, 3, 7])
 def test_running_max_before(df, rows, chunks):
     got = {(r.grp, r.seq): r.m for r in running_max_before(df, ["seq"], "val", "m", chunks).collect()}

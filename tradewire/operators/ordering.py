@@ -29,6 +29,11 @@ def chunk_count(df: DataFrame, chunks: int | None = None) -> int:
                spark.sparkContext.defaultParallelism)
 
 
+def computed_once(few: DataFrame) -> DataFrame:
+    """The rows of a small summary, computed now, so that plans that use it several times don't repeat its work."""
+    return few.sparkSession.createDataFrame(few.toArrow(), few.schema)
+
+
 def range_chunks(df: DataFrame, order: list[Column | str], chunks: int | None = None) -> DataFrame:
     """Rows of ``df`` with ``_chunk`` and ``_idx`` giving their place in ``order``.
 
@@ -116,13 +121,13 @@ def number_rows_within(df: DataFrame, group: str, order: list[Column | str], nam
     """Add ``name``: 0-based position of each row within its ``group`` in ``order``.
 
     A group larger than a chunk spans several chunks; each piece starts after
-    the rows of the group's earlier pieces.
+    the rows of the group's earlier pieces. Within a chunk the rows of a group
+    follow each other, so their ``_idx`` needs only a shift, one for each piece.
     """
     ck = range_chunks(df, [group, *order], chunks)
-    sizes = ck.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    pieces = ck.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group, "_chunk").orderBy("_idx")
-    return (ck.join(F.broadcast(starts), [group, "_chunk"])
-            .withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
-            .drop("_chunk", "_idx", "_start"))
+    shifts = pieces.select(group, "_chunk", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (ck.join(F.broadcast(computed_once(shifts)), [group, "_chunk"])
+            .withColumn(name, F.col("_idx") + F.col("_shift"))
+            .drop("_chunk", "_idx", "_shift"))

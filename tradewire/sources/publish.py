@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewire.operators.ordering import number_rows_within
+from tradewire.operators.ordering import computed_once, number_rows_within
 
 
 def topic_ends(records: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ def assign_partitions(rows: DataFrame, partitions: list[int], by: Column) -> Dat
 
 def with_offsets(rows: DataFrame, ends: DataFrame | None, order: list[Column | str]) -> DataFrame:
     """Give rows (with ``partition``) offsets continuing each partition's end,
-    rising in ``order`` within a partition."""
+    rising in ``order`` within a partition. ``ends`` has one row for each partition."""
     numbered = number_rows_within(rows, "partition", order, "_n")
     if ends is None:
         return numbered.withColumnRenamed("_n", "offset")
-    return (numbered.join(F.broadcast(ends), "partition", "left")
+    return (numbered.join(F.broadcast(computed_once(ends)), "partition", "left")
             .withColumn("offset", F.coalesce(F.col("_end"), F.lit(0)) + F.col("_n"))
             .drop("_n", "_end"))
 
