@@ -96,3 +96,20 @@ def test_market_feed_publishes_once(spark, data_dir, tmp_path):
 def test_trades_beside_averages_equal_sql(spark, data_dir, subset, job, sql):
     root = f"{data_dir}/{subset}"
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_latest_row_before_on_odd_rows(spark):
+    from tradewire.operators.as_of import join_latest_before
+
+    # Made-up rows for the test, some without a key or time: minutes after midnight, a span is an hour.
+    def table(rows: list[tuple], at: str):
+        return spark.createDataFrame(rows, "k string, minute int, id int").select(
+            "k", F.expr("timestamp'2024-06-03' + make_interval(0, 0, 0, 0, 0, minute)").alias(at), "id")
+
+    rows = table([("a", 5, 1), ("a", 10, 2), ("a", 10, 2), ("a", 70, 3), ("a", 600, 4), ("b", 600, 5), (None, 30, 6), (None, 90, 7), ("a", None, 8), ("c", 0, 9)], "at")
+    others = table([("a", 10, 10), ("a", 80, 11), ("a", 130, 12), ("b", 601, 13), (None, 20, 14), ("a", None, 15), ("d", 0, 16)], "since")
+    want = [(1, None), (2, 10), (2, 10), (3, 10), (4, 12), (5, None), (6, 14), (7, None), (8, 15), (9, None)]
+    for times in ({}, {"times": rows.unionByName(table([("a", 200, 17), ("e", 0, 18)], "at"))}):
+        joined = join_latest_before(rows, others, "k", "at", "since", "found", **times)
+        assert joined.columns == ["k", "at", "id", "found"]
+        assert sorted(map(tuple, joined.select("id", "found.id").collect()), key=str) == sorted(want, key=str)

@@ -53,3 +53,8 @@ def test_trailing_window_is_partitioned_by_symbol_and_bucket(spark, data_dir):
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(serving.latest_averages(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_trades_against_average_resolves_the_writes_once(spark, data_dir):
+    plan = _plan(serving.trades_against_average(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"WindowGroupLimit .* Final", plan)) == 1

trades_against_average resolves the write log once and moves fewer columns

Symptom: the job wrote 233 MB of shuffle for 0.07 GB of input and sorted all stored trades twice before joining them with the averages.
Evidence: to carry an average over from earlier hours, the join needs the hours in which each symbol traded. It took them from the resolved trades, so the plan read, shuffled and resolved the write log, and grouped the average history, a second time.
Fix: the hours now come from the unresolved writes, where an hour too many does no harm and each task sends an hour once. The average carried over is sorted in as the first row of its hour, so a join goes away and the grouped history is used for both purposes. Price and volume are multiplied before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 727 -> 530 s, shuffle 2.31 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2494 -> 1593 s, shuffle 14.01 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.17 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 657 -> 534 s, shuffle 1.99 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.54 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 HOUR_US = 3_600_000_000
 
 
-def join_latest_before(rows: DataFrame, others: DataFrame, key: str, at: str, other_at: str, name: str, span_us: int = HOUR_US) -> DataFrame:
+def join_latest_before(rows: DataFrame, others: DataFrame, key: str, at: str, other_at: str, name: str, span_us: int = HOUR_US,
+                       times: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``name``: the row of ``others`` of the same ``key`` with the greatest ``other_at`` at or
     before ``at``, as a struct; NULL if there is none. ``others`` has one row for each key and time.
 
-    Both tables are sorted together by key and time span, so a busy key is spread over
-    many tasks; what was the latest row before each span comes from one row for each key and span.
+    Both tables are sorted together by key and time span, so a busy key is spread over many tasks. Each span
+    of a key starts with the latest row before it, which is found among one row for each key and span.
+    ``times`` has ``key`` and ``at`` of all ``rows``, if a table that is cheaper to compute does; it may have more.
     """
-    value = F.struct(*others.columns)
-    left = rows.select(key, F.unix_micros(at).alias("_at"), F.lit(None).cast(others.select(value.alias("v")).schema["v"].dataType).alias("_other"),
-                       F.struct(*rows.columns).alias("_row"))
-    right = others.select(key, F.unix_micros(other_at).alias("_at"), value.alias("_other"), F.lit(None).cast(left.schema["_row"].dataType).alias("_row"))
-    both = left.unionByName(right).withColumn("_span", F.floor(F.col("_at") / span_us))
-    # At equal times the other table's rows come first.
-    in_span = Window.partitionBy(key, "_span").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("_latest", F.last("_other", ignorenulls=True).over(in_span)).where("_row is not null")
-    spans = both.groupBy(key, "_span").agg(F.max_by("_other", F.when(F.col("_other").isNotNull(), F.col("_at"))).alias("_last"))
-    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    before = spans.select(key, "_span", F.last("_last", ignorenulls=True).over(earlier).alias("_before")).where("_before is not null")
-    return found.join(before, [key, "_span"], "left").select("_row.*", F.coalesce("_latest", "_before").alias(name))
+    span = F.floor(F.unix_micros(at) / span_us).alias("_span")
+    known = others.select(key, F.col(other_at).alias(at), F.struct(*others.columns).alias("_other")).select("*", span)
+    latest = known.groupBy(key, "_span").agg(F.max_by("_other", at).alias("_other"))
+    asked = (rows if times is None else times).select(key, span).distinct()
+    # In a span that both have, the row of ``asked`` comes first and so finds earlier spans only.
+    earlier = Window.partitionBy(key).orderBy("_span", F.col("_other").isNotNull())
+    of_key = F.when(F.col(key).isNotNull(), F.col("_other"))
+    before = (latest.unionByName(asked, allowMissingColumns=True).withColumn("_before", F.last(of_key, ignorenulls=True).over(earlier))
+              .where("_other is null and _before is not null").select(key, "_span", F.col("_before").alias("_other")))
+    both = (rows.select("*", span, F.lit(True).alias("_asks")).unionByName(known, allowMissingColumns=True)
+            .unionByName(before, allowMissingColumns=True))
+    # Rows of ``before`` have no time and so come first; at equal times the other table's rows do.
+    in_span = Window.partitionBy(key, "_span").orderBy(at, F.col("_asks").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn(name, F.last("_other", ignorenulls=True).over(in_span)).where("_asks").select(*rows.columns, name)

@@ -43,11 +43,12 @@ def merge_writes(table: DataFrame, new_writes: DataFrame) -> DataFrame:
                           keep_order=True)
 
 
-def resolve_by_source(writes: DataFrame) -> DataFrame:
+def resolve_by_source(writes: DataFrame, columns: list[str] = TRADES_TABLE_COLUMNS) -> DataFrame:
     """Key widened to the source trade (partition, offset, pos): colliding trades
-    all stay, only retried writes of one trade collapse (greatest batch wins)."""
+    all stay, only retried writes of one trade collapse (greatest batch wins).
+    Returns ``columns`` and the key."""
     won = resolve_writes(writes, key=SOURCE_KEY, order=["batch_id"], keep_order=True)
-    return won.select(*TRADES_TABLE_COLUMNS, *SOURCE_KEY)
+    return won.select(*columns, *SOURCE_KEY)
 
 
 def key_collisions(writes: DataFrame) -> DataFrame:

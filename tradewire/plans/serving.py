@@ -65,9 +65,11 @@ def trades_against_average(spark: SparkSession, root: str) -> DataFrame:
     """Every stored trade beside its symbol's running average at the time of the trade, to find unusually large ones.
 
     ``ratio`` is the traded value over that average; NULL where none was known yet or it was 0."""
-    trades = upsert.resolve_by_source(_writes(spark, root)).select(
-        "partition", "offset", "pos", "symbol", "trade_timestamp", trade_notional(F.col("price"), F.col("volume")).alias("notional"))
-    joined = join_latest_before(trades, _newest_at_each_time(_history(spark, root)), "symbol", "trade_timestamp", "ingest_timestamp", "_average")
+    writes = _writes(spark, root).withColumn("notional", trade_notional(F.col("price"), F.col("volume")))
+    trades = upsert.resolve_by_source(writes, ["symbol", "trade_timestamp", "notional"]).select(
+        "partition", "offset", "pos", "symbol", "trade_timestamp", "notional")
+    joined = join_latest_before(trades, _newest_at_each_time(_history(spark, root)), "symbol", "trade_timestamp", "ingest_timestamp", "_average",
+                                times=writes)
     average = F.col("_average.price_volume_multiply")
     return joined.select(*trades.columns, F.col("_average.uuid").alias("average_uuid"), average.alias("price_volume_multiply"),
                          F.when(average != 0, F.col("notional") / average).alias("ratio"))
