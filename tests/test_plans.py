@@ -58,3 +58,9 @@ def test_top_k_limits_before_the_shuffle(spark, data_dir):
 def test_trades_against_average_resolves_the_writes_once(spark, data_dir):
     plan = _plan(serving.trades_against_average(spark, f"{data_dir}/sf0.001"))
     assert len(re.findall(r"WindowGroupLimit .* Final", plan)) == 1
+
+
+def test_candles_take_neighbouring_records_together(spark, data_dir):
+    plan = _plan(serving.trade_candles(spark, f"{data_dir}/sf0.001"))
+    assert [x.split("#")[0] for x in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)] == ["symbol", "partition"]
+    assert re.search(r"Exchange hashpartitioning\(partition#\d+, _run#\d+L, \d+\)", plan)

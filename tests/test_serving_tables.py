@@ -64,6 +64,17 @@ def test_resolution_is_idempotent_and_merge_equals_full(spark):
         assert sorted(twice.select("uuid").collect()) == sorted(full.select("uuid").collect())
 
 
+def test_latest_write_of_each_source_trade_on_odd_rows(spark):
+    edge = upsert.RUN
+    writes = _writes(spark, [("A", 0, 1.0, 0, 0, edge - 1, 0), ("A", 0, 1.0, 0, 0, edge, 0), ("A", 0, 2.0, 1, 0, edge, 0), ("A", 0, 3.0, 0, 1, edge, 0),
+                             ("B", 9, 4.0, 2, 0, edge, 0), (None, None, 5.0, 0, 0, edge, 1), ("A", 0, 6.0, 0, 0, None, 0), ("A", 0, 7.0, 1, 0, None, 0)])
+    twice = writes.union(writes)
+    latest = upsert.latest_by_source(twice)
+    assert latest.columns == writes.columns
+    assert sorted(r.price for r in latest.collect()) == [1.0, 3.0, 4.0, 5.0, 7.0]
+    assert upsert.latest_by_source(writes.where("pos > 1")).isEmpty()
+
+
 def test_in_place_merge_rewrites_only_touched_dates_and_is_idempotent(spark, data_dir, tmp_path):
     from tradewire.sources import trades_store
     from tradewire.sources.tables import read_table

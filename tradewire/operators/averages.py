trade_candles keeps neighbouring records of the topic together

Symptom: the job wrote 162 MB of shuffle for 0.06 GB of stored trades, more for the candles than for the trades themselves.
Evidence: retried writes are dropped after a shuffle by topic position. Its hash scattered the trades of each minute over all tasks, so the partial candles of a task held 1.4 trades each: 1,143,168 wide rows for 455,507 candles.
Fix: that shuffle now sends runs of 256 neighbouring records to one task, where most trades of a minute meet. Candles are grouped by their start alone, without the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 439 -> 412 s, shuffle 1.55 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1388 -> 1032 s, shuffle 10.15 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 302 -> 470 MB; with hot keys, at 1 GB of input CPU 485 -> 386 s, shuffle 1.32 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -60,10 +60,9 @@ def candles(writes: DataFrame, length: str = "1 minute") -> DataFrame:
     ``writes`` holds each trade once. Trades at the same time count in the order they were written.
     """
     order = F.struct("trade_timestamp", "batch_id", "partition", "offset", "pos")
-    return (writes.groupBy("symbol", F.window("trade_timestamp", length).alias("w"))
+    return (writes.groupBy("symbol", F.window("trade_timestamp", length)["start"].alias("candle_start"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-                 F.max_by("price", order).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
-            .select("symbol", F.col("w.start").alias("candle_start"), "open", "high", "low", "close", "volume", "trades"))
+                 F.max_by("price", order).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades")))
 
 
 def avg_notional_trailing(trades: DataFrame, keys: list[str], span_ms: int = 15_000,

@@ -15,6 +15,7 @@ from tradewire.schemas import TRADES_TABLE_COLUMNS, WRITE_ORDER_COLUMNS
 
 TABLE_KEY = ["symbol", "trade_timestamp"]
 SOURCE_KEY = ["partition", "offset", "pos"]
+RUN = 256  # neighbouring records that one task gets together; few, so that tasks get equal shares
 
 
 def resolve_writes(writes: DataFrame, key: list[str] = TABLE_KEY,
@@ -43,6 +44,17 @@ def merge_writes(table: DataFrame, new_writes: DataFrame) -> DataFrame:
                           keep_order=True)
 
 
+def latest_by_source(writes: DataFrame) -> DataFrame:
+    """The write of the greatest batch for each source trade (partition, offset, pos), all its columns kept.
+
+    Each run of neighbouring records goes to one task. A topic is written in order of time, so
+    a later aggregation by symbol and time finds most rows of a group together and
+    shuffles few partial results. In any other order it shuffles no more than usual.
+    """
+    runs = writes.withColumn("_run", F.floor(F.col("offset") / RUN)).repartition("partition", "_run")
+    return resolve_writes(runs, key=["_run", *SOURCE_KEY], order=["batch_id"], keep_order=True).drop("_run")
+
+
 def resolve_by_source(writes: DataFrame, columns: list[str] = TRADES_TABLE_COLUMNS) -> DataFrame:
     """Key widened to the source trade (partition, offset, pos): colliding trades
     all stay, only retried writes of one trade collapse (greatest batch wins).

@@ -51,8 +51,7 @@ def trades_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_candles(spark: SparkSession, root: str, length: str = "1 minute") -> DataFrame:
     """Price candles of the stored trades, colliding trades included."""
-    once = upsert.resolve_writes(_writes(spark, root), key=upsert.SOURCE_KEY, order=["batch_id"], keep_order=True)
-    return averages.candles(once, length)
+    return averages.candles(upsert.latest_by_source(_writes(spark, root)), length)
 
 
 def _newest_at_each_time(history: DataFrame) -> DataFrame:
