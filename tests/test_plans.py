@@ -64,3 +64,8 @@ def test_candles_take_neighbouring_records_together(spark, data_dir):
     plan = _plan(serving.trade_candles(spark, f"{data_dir}/sf0.001"))
     assert [x.split("#")[0] for x in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)] == ["symbol", "partition"]
     assert re.search(r"Exchange hashpartitioning\(partition#\d+, _run#\d+L, \d+\)", plan)
+
+
+def test_trades_by_source_take_neighbouring_records_together(spark, data_dir):
+    plan = _plan(serving.trades_by_source(spark, f"{data_dir}/sf0.001"))
+    assert [x.split("#")[0] for x in re.findall(r"Exchange hashpartitioning\(partition#\d+, (.*)\)", plan)] == ["_run"]

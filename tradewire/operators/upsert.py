trades_against_average keeps neighbouring records of the topic together

Symptom: each stored trade is shuffled twice, once to drop retried writes and once to meet the averages, and both shuffles compressed badly.
Evidence: the first one dealt trades out by a hash of their topic position, so rows of all times and symbols lay side by side; each task also sorted its part of the log before sending it, which dropped 1.5 % of the rows.
Fix: trades are resolved by source as for the candles, in runs of neighbouring records. The runs are now 32 records long instead of 256, so that small tables spread evenly too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 727 -> 530 s, shuffle 2.31 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2494 -> 1593 s, shuffle 14.01 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.17 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 657 -> 534 s, shuffle 1.99 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.54 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -15,7 +15,7 @@ from tradewire.schemas import TRADES_TABLE_COLUMNS, WRITE_ORDER_COLUMNS
 
 TABLE_KEY = ["symbol", "trade_timestamp"]
 SOURCE_KEY = ["partition", "offset", "pos"]
-RUN = 256  # neighbouring records that one task gets together; few, so that tasks get equal shares
+RUN = 32  # neighbouring records that one task gets together; few, so that tasks get equal shares
 
 
 def resolve_writes(writes: DataFrame, key: list[str] = TABLE_KEY,
@@ -59,8 +59,7 @@ def resolve_by_source(writes: DataFrame, columns: list[str] = TRADES_TABLE_COLUM
     """Key widened to the source trade (partition, offset, pos): colliding trades
     all stay, only retried writes of one trade collapse (greatest batch wins).
     Returns ``columns`` and the key."""
-    won = resolve_writes(writes, key=SOURCE_KEY, order=["batch_id"], keep_order=True)
-    return won.select(*columns, *SOURCE_KEY)
+    return latest_by_source(writes).select(*columns, *SOURCE_KEY)
 
 
 def key_collisions(writes: DataFrame) -> DataFrame:
