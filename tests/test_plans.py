@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tradewire.plans import counters, directory, serving, trade_log
+from tradewire.sources.versioned import read_if_written
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInArrow|MapInPandas|FlatMapGroupsInPandas")
 
@@ -69,3 +70,10 @@ def test_candles_take_neighbouring_records_together(spark, data_dir):
 def test_trades_by_source_take_neighbouring_records_together(spark, data_dir):
     plan = _plan(serving.trades_by_source(spark, f"{data_dir}/sf0.001"))
     assert [x.split("#")[0] for x in re.findall(r"Exchange hashpartitioning\(partition#\d+, (.*)\)", plan)] == ["_run"]
+
+
+def test_join_with_an_unwritten_table_moves_no_rows(spark, tmp_path):
+    rows = spark.range(9).withColumnRenamed("id", "offset")
+    unwritten = read_if_written(spark, f"{tmp_path}/none", f"{tmp_path}/none", rows.schema)
+    new = rows.join(unwritten, "offset", "left_anti")
+    assert "Exchange" not in _plan(new) and new.count() == 9 and unwritten.schema == rows.schema

@@ -24,13 +24,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_if_written(spark: SparkSession, table: str, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet rows under ``path`` (a folder or pattern within ``table``), none if there is no such path."""
+    """The Parquet rows under ``path`` (a folder or pattern within ``table``), none if there is no such path.
+
+    Of a missing path the plan says that it has no rows, so that joins with it move nothing."""
     try:
         return spark.read.schema(schema).option("basePath", table).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
